@@ -1,0 +1,14 @@
+-- Daily balance started from the opening stock count (appended to fct_inventory_balance_daily's CTEs).
+, balance AS (
+    SELECT product_id, store_id, CAST(strftime(date, '%Y%m%d') AS INTEGER) AS date_id,
+           CAST(qty_in AS BIGINT) AS qty_in, CAST(qty_out AS BIGINT) AS qty_out,
+           SUM(qty_in - qty_out) OVER (PARTITION BY product_id, store_id ORDER BY date ASC NULLS LAST) AS on_hand
+    FROM combined
+), opening AS (
+    SELECT store, brand, max(on_hand) AS counted FROM opening_stock
+    WHERE store IS NOT NULL AND brand IS NOT NULL GROUP BY store, brand
+)
+SELECT b.product_id, b.store_id, b.date_id, b.qty_in, b.qty_out,
+       CAST(coalesce(o.counted, 0) AS BIGINT) AS opening_quantity,
+       CAST(coalesce(o.counted, 0) + b.on_hand AS BIGINT) AS on_hand_quantity
+FROM balance b LEFT JOIN opening o ON b.store_id = o.store AND b.product_id = o.brand

@@ -1,0 +1,10 @@
+-- Per store, dated rows with a negative running balance (appended to fct_inventory_balance_daily's CTEs).
+, balance AS (
+    SELECT product_id, store_id, date,
+           SUM(qty_in - qty_out) OVER (PARTITION BY product_id, store_id ORDER BY date ASC NULLS LAST) AS on_hand
+    FROM combined
+)
+SELECT store_id, count(*) AS negative_days, count(DISTINCT product_id) AS products_affected,
+       CAST(min(on_hand) AS BIGINT) AS min_balance
+FROM balance WHERE date IS NOT NULL AND on_hand < 0
+GROUP BY store_id
