@@ -14,7 +14,16 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockmart.plans import diagnostics, dimensions, estimates, facts, history, quality, reports
+from stockmart.plans import (
+    diagnostics,
+    dimensions,
+    estimates,
+    facts,
+    forecasting,
+    history,
+    quality,
+    reports,
+)
 from stockmart.plans.loads import BASE_TABLES, BaseLoads
 from stockmart.plans.mart import STAGING, Mart, staging_view
 from stockmart.session import fresh_workdir
@@ -344,3 +353,48 @@ def lead_time_percentiles(spark: SparkSession, root: str) -> DataFrame:
 
 def sales_heavy_hitters(spark: SparkSession, root: str) -> DataFrame:
     return estimates.sales_heavy_hitters(_loads(spark, root).sale_rows)
+
+
+# --------------------------------------------------------------------------- replenishment analytics
+
+
+def _items_with_headers(loads: BaseLoads) -> DataFrame:
+    headers = loads.purchases.select("purchase_id", "vendor_id", "po_date")
+    return loads.purchase_items.join(headers, "purchase_id")
+
+
+def lead_time_model(spark: SparkSession, root: str) -> DataFrame:
+    """Train on orders before November 2016, predict the rest; save the model and its error."""
+    from pyspark.sql import functions as F
+
+    mart = _mart(spark, root, "lead-time-model")
+    # Written once so that fitting, predicting and scoring do not rebuild the ids.
+    examples = mart.warehouse.write_side(
+        "lead_time_examples", forecasting.lead_time_examples(_items_with_headers(mart.loads))
+    )
+    train = examples.where(F.col("po_date") < F.lit(forecasting.TRAIN_BEFORE))
+    test = examples.where(F.col("po_date") >= F.lit(forecasting.TRAIN_BEFORE))
+    model = forecasting.MedianLeadTimeModel.fit(train)
+    model.save(f"{mart.warehouse.root}/trained/lead_time_model")
+    predictions = mart.warehouse.write_side("lead_time_predictions", model.predict(test))
+    baseline = forecasting.vendor_mean_baseline(train, test)
+    error = spark.createDataFrame(
+        [(forecasting.mean_absolute_error(predictions), forecasting.mean_absolute_error(baseline))],
+        "model_mae double, vendor_mean_mae double",
+    )
+    mart.warehouse.write_side("lead_time_test_error", error)
+    return predictions
+
+
+def demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return forecasting.demand_forecast(_loads(spark, root).sale_rows)
+
+
+def reorder_suggestions(spark: SparkSession, root: str) -> DataFrame:
+    loads = _loads(spark, root)
+    balance = reports.balance_with_opening_stock(_balance(loads), loads.extracts.opening_stock)
+    return forecasting.reorder_suggestions(balance, loads.sale_rows, loads.receipts)
+
+
+def sales_anomaly_flags(spark: SparkSession, root: str) -> DataFrame:
+    return forecasting.sales_anomaly_flags(_loads(spark, root).sale_rows)
