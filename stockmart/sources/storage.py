@@ -161,6 +161,16 @@ class Warehouse:
         self._append_log("model", name, seq, path)
         return self.spark.read.parquet(path)
 
+    def write_version(self, name: str, df: DataFrame, seq: int) -> str:
+        """Write a version of model ``name`` to a new folder without making it current."""
+        path = f"{self.root}/models/{name}/v-{seq:06d}-{uuid.uuid4().hex[:8]}"
+        df.write.parquet(path)
+        return path
+
+    def record_version(self, name: str, seq: int, path: str) -> None:
+        """Make a written version the current one."""
+        self._append_log("model", name, seq, path)
+
     def publish_alias(self, name: str, source: str) -> DataFrame:
         """Make ``name`` point at the current data of ``source`` without copying it."""
         latest = self._latest("model", source)
