@@ -3,9 +3,10 @@
 These use Spark's mergeable sketches, which combine map-side and keep a fixed
 memory per group however large the group is:
 
-* distinct counts: HyperLogLog++ (``approx_count_distinct``) at 2% relative
-  standard deviation, which keeps estimates within 5% for nearly all groups
-  and is exact for small groups;
+* distinct counts: the DataSketches HyperLogLog sketch (``hll_sketch_agg``)
+  with 2^14 buckets, a relative standard error near 0.8%, so estimates stay
+  well within 5%; it starts in a compact list mode, so small groups are cheap
+  and exact;
 * percentiles: the Greenwald-Khanna quantile summary (``percentile_approx``)
   with accuracy 10,000, a rank error of at most 0.01% of the group.
 
@@ -17,15 +18,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-DISTINCT_RSD = 0.02
+HLL_LG_K = 14
 PERCENTILE_ACCURACY = 10_000
 
 
 def approx_stores_supplied(receipts: DataFrame) -> DataFrame:
     """Estimated distinct stores and exact line count per vendor, product and order date."""
     return receipts.groupBy("vendor_id", "product_id", "po_date").agg(
-        F.approx_count_distinct("store_id", DISTINCT_RSD).cast("double").alias("stores_estimate"),
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("store_id", HLL_LG_K)), F.lit(0))
+        .cast("double").alias("stores_estimate"),
         F.count(F.lit(1)).alias("lines"),
     )
 
@@ -72,10 +75,20 @@ def sales_heavy_hitters(sales: DataFrame, share: float = 0.01) -> DataFrame:
     )
 
 
+def _sketchable(df: DataFrame, c: str):
+    """Integers and text go into the sketch as they are; other types as their text form."""
+    kind = df.schema[c].dataType
+    if isinstance(kind, (T.IntegerType, T.LongType, T.StringType)):
+        return F.col(c)
+    return F.col(c).cast("string")
+
+
 def distinct_profile(table_name: str, df: DataFrame) -> DataFrame:
     """Estimated distinct non-NULL values per column and the exact row count, in one scan."""
     aggs = [F.count(F.lit(1)).alias("_rows")] + [
-        F.approx_count_distinct(F.col(c), DISTINCT_RSD).alias(f"d_{c}") for c in df.columns
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(_sketchable(df, c), HLL_LG_K)), F.lit(0))
+        .alias(f"d_{c}")
+        for c in df.columns
     ]
     rows = F.array(
         *[F.struct(F.lit(c).alias("column_name"), F.col(f"d_{c}").alias("d")) for c in df.columns]

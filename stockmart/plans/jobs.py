@@ -44,11 +44,23 @@ def _mart(spark: SparkSession, root: str, label: str) -> Mart:
 # --------------------------------------------------------------------------- loads
 
 
+# The base tables each load reads keys from.
+LOAD_NEEDS = {
+    "products": (),
+    "vendors": (),
+    "stores": (),
+    "purchases": ("vendors",),
+    "purchase_items": ("products", "vendors", "stores", "purchases"),
+    "sales": (),
+}
+
+
 def _load_through(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Run the loads up to and including ``name`` into a new warehouse; return that table."""
+    """Run ``name``'s load, after the loads it depends on, into a new warehouse."""
     mart = _mart(spark, root, f"load-{name}")
-    for table in BASE_TABLES[: BASE_TABLES.index(name) + 1]:
-        mart.load(table)
+    for table in BASE_TABLES:
+        if table == name or table in LOAD_NEEDS[name]:
+            mart.load(table)
     return mart.base(name)
 
 

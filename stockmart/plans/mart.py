@@ -178,7 +178,7 @@ class Mart:
         self.build_models()
         self.quality()
         counts = self.published_counts()
-        self.warehouse._append_log("refresh", "mart", len(done) + 1, "", run_time)
+        self.warehouse.record("refresh", "mart", len(done) + 1, run_time)
         return counts
 
     def published_counts(self) -> DataFrame:

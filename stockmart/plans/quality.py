@@ -110,9 +110,33 @@ def _failures(model: Callable[[str], DataFrame], assertion) -> DataFrame:
 def quality_report(model: Callable[[str], DataFrame]) -> DataFrame:
     """One row per assertion: model, column_name, check, failures, passed.
 
-    ``model(name)`` returns the published model of that name.
+    ``model(name)`` returns the published model of that name. All not_null
+    assertions of a model share one scan; unique, relationship and
+    accepted-values assertions are one aggregation each.
     """
-    parts = [_failures(model, a) for a in ASSERTIONS]
+    parts = []
+    not_null: dict[str, list[str]] = {}
+    for a in ASSERTIONS:
+        if a[2] == "not_null":
+            not_null.setdefault(a[0], []).append(a[1])
+        else:
+            parts.append(_failures(model, a))
+    for name, cols in not_null.items():
+        counts = model(name).agg(
+            *[F.count_if(F.col(c).isNull()).alias(f"n{i}") for i, c in enumerate(cols)]
+        )
+        rows = F.array(*[
+            F.struct(F.lit(c).alias("column_name"), F.col(f"n{i}").alias("failures"))
+            for i, c in enumerate(cols)
+        ])
+        parts.append(
+            counts.select(F.explode(rows).alias("r")).select(
+                F.lit(name).alias("model"),
+                "r.column_name",
+                F.lit("not_null").alias("check"),
+                F.col("r.failures").cast("bigint").alias("failures"),
+            )
+        )
     report = parts[0]
     for p in parts[1:]:
         report = report.unionByName(p)

@@ -1,52 +1,98 @@
 """Table storage for the mart: base tables, published models, history runs.
 
-Everything lives under one warehouse root as Parquet. Nothing is ever deleted
-or overwritten in place; instead each write goes to a new folder and a small
-append-only log records which folder is current:
-
-* ``base/<generation>/<table>``: the six base tables. A fresh reload starts a
-  new generation, so readers never see a half-emptied table and a stopped
-  reload can simply be run again.
-* ``models/<name>/<publication>``: published views and tables (dimensions,
-  facts, reports). The latest publication of a name is the current one.
+Everything lives under one warehouse root as Parquet. Nothing is overwritten
+in place; each write goes to a new folder and a small append-only log records
+which folder is current:
+
+* ``base/<generation>/<table>/batch-*``: the six base tables. Each appended
+  batch is one folder. A fresh reload starts a new generation, so readers
+  never see a half-emptied table and a stopped reload can simply run again.
+* ``models/<name>/<version>``: published views and tables (dimensions,
+  facts, reports). The latest version of a name is the current one.
 * ``history/<name>/<run>``: every run of a type-2 history writes the whole
   history to a new folder; the last completed run is the current history.
 
-The logs hold one row per generation, publication or run, so reading them is
-cheap and they are the only thing collected to the driver.
+The log is a folder of one small JSON file per entry, written and read with
+the Hadoop file-system API of the session (local disk, HDFS or an object
+store), so recording a version costs no Spark job. A single writer per
+warehouse is assumed.
+
+Keyed appends write the batch once, to a hidden staging folder inside the
+table (names starting with ``_`` are invisible to readers), check its keys
+against the stored ones from those files, and commit by renaming the folder
+into view; a rejected batch's staging folder is removed again.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_LOG_SCHEMA = T.StructType(
-    [
-        T.StructField("kind", T.StringType()),
-        T.StructField("name", T.StringType()),
-        T.StructField("seq", T.LongType()),
-        T.StructField("path", T.StringType()),
-        T.StructField("run_time", T.TimestampNTZType()),
-        T.StructField("logged_at", T.TimestampType()),
-    ]
-)
-
 
 class KeyViolation(RuntimeError):
     """A batch with a NULL, repeated or already stored key; the batch was not written."""
 
 
+class FileSystem:
+    """The few file operations the warehouse needs, through Hadoop's API."""
+
+    def __init__(self, spark: SparkSession):
+        self._jvm = spark.sparkContext._jvm
+        self._conf = spark.sparkContext._jsc.hadoopConfiguration()
+
+    def _fs(self, path: str):
+        p = self._jvm.org.apache.hadoop.fs.Path(path)
+        return p.getFileSystem(self._conf), p
+
+    def exists(self, path: str) -> bool:
+        fs, p = self._fs(path)
+        return bool(fs.exists(p))
+
+    def mkdirs(self, path: str) -> None:
+        fs, p = self._fs(path)
+        fs.mkdirs(p)
+
+    def write_text(self, path: str, text: str) -> None:
+        fs, p = self._fs(path)
+        out = fs.create(p, False)
+        try:
+            out.write(bytearray(text.encode("utf-8")))
+        finally:
+            out.close()
+
+    def read_text(self, path: str) -> str:
+        fs, p = self._fs(path)
+        stream = fs.open(p)
+        try:
+            return self._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+
+    def list_names(self, path: str) -> list[str]:
+        fs, p = self._fs(path)
+        if not fs.exists(p):
+            return []
+        return [s.getPath().getName() for s in fs.listStatus(p)]
+
+    def rename(self, src: str, dst: str) -> None:
+        fs, s = self._fs(src)
+        _, d = self._fs(dst)
+        if not fs.rename(s, d):
+            raise OSError(f"could not rename {src} to {dst}")
+
+    def remove_own(self, path: str) -> None:
+        """Remove a folder this process created moments ago (a rejected staging folder)."""
+        fs, p = self._fs(path)
+        fs.delete(p, True)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists, on any Hadoop-compatible file system."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
+    return FileSystem(spark).exists(path)
 
 
 def key_problems(batch: DataFrame, keys: list[str], stored: DataFrame | None) -> DataFrame:
@@ -67,46 +113,64 @@ def key_problems(batch: DataFrame, keys: list[str], stored: DataFrame | None) ->
     )
 
 
+def _stamp() -> str:
+    return uuid.uuid4().hex[:8]
+
+
 class Warehouse:
-    """The folders and logs of one mart."""
+    """The folders and the log of one mart."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._log_path = f"{self.root}/_log"
-        self._cached: list | None = None
+        self.fs = FileSystem(spark)
+        self._log_dir = f"{self.root}/_log"
+        self._cached: list[dict] | None = None
 
     # ------------------------------------------------------------------ log
 
-    def _log(self) -> list:
-        # One writer per warehouse is assumed, so the log is read once and
-        # kept in step with this object's own appends.
+    def _log(self) -> list[dict]:
         if self._cached is None:
-            if path_exists(self.spark, self._log_path):
-                rows = self.spark.read.schema(_LOG_SCHEMA).parquet(self._log_path).collect()
-                self._cached = [r.asDict() for r in rows]
-            else:
-                self._cached = []
+            entries = []
+            for name in sorted(self.fs.list_names(self._log_dir)):
+                if name.endswith(".json"):
+                    entry = json.loads(self.fs.read_text(f"{self._log_dir}/{name}"))
+                    if entry.get("run_time"):
+                        entry["run_time"] = dt.datetime.fromisoformat(entry["run_time"])
+                    entries.append(entry)
+            self._cached = entries
         return self._cached
 
     def _append_log(self, kind: str, name: str, seq: int, path: str, run_time=None) -> None:
-        row = (kind, name, seq, path, run_time, dt.datetime.now(dt.timezone.utc))
+        entry = {
+            "kind": kind,
+            "name": name,
+            "seq": seq,
+            "path": path,
+            "run_time": run_time.isoformat() if run_time else None,
+            "logged_at": dt.datetime.now(dt.timezone.utc).isoformat(),
+        }
         log = self._log()
-        self.spark.createDataFrame([row], _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
-            self._log_path
+        self.fs.write_text(
+            f"{self._log_dir}/{kind}.{name}.{seq:09d}.{_stamp()}.json", json.dumps(entry)
         )
-        log.append(dict(zip(_LOG_SCHEMA.fieldNames(), row)))
+        entry["run_time"] = run_time
+        log.append(entry)
 
     def _latest(self, kind: str, name: str):
-        rows = [r for r in self._log() if r["kind"] == kind and r["name"] == name]
-        return max(rows, key=lambda r: r["seq"]) if rows else None
+        rows = self.entries(kind, name)
+        return rows[-1] if rows else None
 
-    def entries(self, kind: str, name: str) -> list:
+    def entries(self, kind: str, name: str) -> list[dict]:
         return sorted(
             (r for r in self._log() if r["kind"] == kind and r["name"] == name),
-            key=lambda r: r["seq"],
+            key=lambda r: (r["seq"], r["logged_at"]),
         )
 
+    def record(self, kind: str, name: str, seq: int, run_time=None) -> None:
+        """Record a completed step (such as a refresh) with its run time."""
+        self._append_log(kind, name, seq, "", run_time)
+
     # ------------------------------------------------------------------ base tables
 
     def generation(self) -> str:
@@ -120,7 +184,7 @@ class Warehouse:
         """Start an empty generation of base tables (a fresh reload)."""
         latest = self._latest("generation", "base")
         seq = 1 if latest is None else latest["seq"] + 1
-        path = f"{self.root}/base/gen-{seq:06d}-{uuid.uuid4().hex[:8]}"
+        path = f"{self.root}/base/gen-{seq:06d}-{_stamp()}"
         self._append_log("generation", "base", seq, path)
         return path
 
@@ -128,42 +192,43 @@ class Warehouse:
         return f"{self.generation()}/{table}"
 
     def base_exists(self, table: str) -> bool:
-        return path_exists(self.spark, self.base_path(table))
+        return self.fs.exists(self.base_path(table))
 
     def create_base(self, table: str, schema: T.StructType) -> None:
         """Create an empty base table unless it exists."""
         if not self.base_exists(table):
-            self.spark.createDataFrame([], schema).write.parquet(self.base_path(table))
+            self.fs.mkdirs(self.base_path(table))
 
     def read_base(self, table: str, schema: T.StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(self.base_path(table))
+        path = self.base_path(table)
+        if not any(n.startswith("batch-") for n in self.fs.list_names(path)):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(path)
 
     def validated_append(
         self, table: str, batch: DataFrame, keys: list[str], schema: T.StructType
     ) -> None:
         """Append ``batch`` only if no key is NULL, repeated, or already stored."""
-        stored = self.read_base(table, schema) if self.base_exists(table) else None
-        bad = key_problems(batch, keys, stored).limit(5).collect()
+        base = self.base_path(table)
+        stamp = _stamp()
+        staging = f"{base}/_staging-{stamp}"
+        batch.select(*schema.fieldNames()).write.parquet(staging)
+        staged = self.spark.read.schema(schema).parquet(staging)
+        stored = self.read_base(table, schema)
+        bad = key_problems(staged, keys, stored).limit(5).collect()
         if bad:
-            raise KeyViolation(f"{table}: rejected batch, bad keys {[tuple(r)[:len(keys)] for r in bad]}")
-        batch.select(*[f.name for f in schema.fields]).write.mode("append").parquet(
-            self.base_path(table)
-        )
+            self.fs.remove_own(staging)
+            raise KeyViolation(
+                f"{table}: rejected batch, bad keys {[tuple(r)[:len(keys)] for r in bad]}"
+            )
+        seq = sum(1 for n in self.fs.list_names(base) if n.startswith("batch-")) + 1
+        self.fs.rename(staging, f"{base}/batch-{seq:06d}-{stamp}")
 
     # ------------------------------------------------------------------ published models
 
-    def publish(self, name: str, df: DataFrame, kind: str = "table") -> DataFrame:
-        """Write ``df`` as the new current version of model ``name`` and return it read back."""
-        latest = self._latest("model", name)
-        seq = 1 if latest is None else latest["seq"] + 1
-        path = f"{self.root}/models/{name}/v-{seq:06d}-{uuid.uuid4().hex[:8]}"
-        df.write.parquet(path)
-        self._append_log("model", name, seq, path)
-        return self.spark.read.parquet(path)
-
     def write_version(self, name: str, df: DataFrame, seq: int) -> str:
         """Write a version of model ``name`` to a new folder without making it current."""
-        path = f"{self.root}/models/{name}/v-{seq:06d}-{uuid.uuid4().hex[:8]}"
+        path = f"{self.root}/models/{name}/v-{seq:06d}-{_stamp()}"
         df.write.parquet(path)
         return path
 
@@ -171,6 +236,14 @@ class Warehouse:
         """Make a written version the current one."""
         self._append_log("model", name, seq, path)
 
+    def publish(self, name: str, df: DataFrame) -> DataFrame:
+        """Write ``df`` as the new current version of model ``name`` and return it read back."""
+        latest = self._latest("model", name)
+        seq = 1 if latest is None else latest["seq"] + 1
+        path = self.write_version(name, df, seq)
+        self.record_version(name, seq, path)
+        return self.spark.read.parquet(path)
+
     def publish_alias(self, name: str, source: str) -> DataFrame:
         """Make ``name`` point at the current data of ``source`` without copying it."""
         latest = self._latest("model", source)
@@ -191,7 +264,7 @@ class Warehouse:
 
     # ------------------------------------------------------------------ history runs
 
-    def history_runs(self, name: str) -> list:
+    def history_runs(self, name: str) -> list[dict]:
         return self.entries("history", name)
 
     def history(self, name: str, schema: T.StructType) -> DataFrame | None:
@@ -205,7 +278,7 @@ class Warehouse:
         """Write a run's whole history to a new folder, then record it as the current one."""
         latest = self._latest("history", name)
         seq = 1 if latest is None else latest["seq"] + 1
-        path = f"{self.root}/history/{name}/run-{seq:06d}-{uuid.uuid4().hex[:8]}"
+        path = f"{self.root}/history/{name}/run-{seq:06d}-{_stamp()}"
         df.write.parquet(path)
         self._append_log("history", name, seq, path, run_time)
         return self.spark.read.parquet(path)
@@ -214,4 +287,4 @@ class Warehouse:
 
     def write_side(self, name: str, df: DataFrame) -> DataFrame:
         """Write a quarantine or report table to a new folder and return it read back."""
-        return self.publish(name, df, kind="side")
+        return self.publish(name, df)
