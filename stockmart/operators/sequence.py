@@ -2,11 +2,12 @@
 
 A global ``row_number()`` moves every row into one task. Instead:
 
-1. One aggregation computes approximate quantiles of the leading order column;
-   they become fixed range boundaries (at most ``ranges - 1`` values).
+1. One aggregation computes the count, bounds and approximate quantiles of
+   the leading order column; they fix the ranges (a few million rows each).
 2. Each row's range is a pure function of its leading key (a binary search
-   over the boundaries written as nested ``CASE``), so every evaluation of the
-   plan assigns the same range to the same row.
+   over quantile boundaries written as nested ``CASE``, or equal-width
+   arithmetic when there are many ranges), so every evaluation of the plan
+   assigns the same range to the same row.
 3. Rows are numbered within their range by ``row_number()`` over a window
    partitioned by the range, and shifted by the number of rows in all earlier
    ranges. The per-range counts come from a map-side combined aggregate; the
@@ -32,8 +33,8 @@ _NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.D
             T.DecimalType)
 
 
-def _default_ranges(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+ROWS_PER_RANGE = 4_000_000
+MAX_QUANTILE_RANGES = 256
 
 
 def _range_expr(key: Column, bounds: list, nulls_last: bool) -> Column:
@@ -51,29 +52,49 @@ def _range_expr(key: Column, bounds: list, nulls_last: bool) -> Column:
     return F.when(key.isNull(), null_range).otherwise(found)
 
 
-def range_boundaries(df: DataFrame, key: str, ranges: int) -> list:
-    """Up to ``ranges - 1`` distinct quantiles of ``key`` (one small aggregation)."""
-    if ranges <= 1 or not isinstance(df.schema[key].dataType, _NUMERIC):
-        return []
-    probs = [i / ranges for i in range(1, ranges)]
-    row = df.select(F.percentile_approx(F.col(key), probs, 10_000).alias("q")).first()
-    values = row["q"] if row is not None and row["q"] is not None else []
-    return sorted(set(v for v in values if v is not None))
+def range_assignment(df: DataFrame, key: str, rows_per_range: int = ROWS_PER_RANGE) -> Column:
+    """A deterministic range index for each row, from one small aggregation over ``key``.
+
+    The number of ranges follows the row count (about ``rows_per_range`` rows
+    each). Up to 256 ranges use quantile boundaries, robust to skewed keys;
+    beyond that, equal-width ranges over [min, max], a plain arithmetic
+    expression however many ranges there are. A non-numeric key gets one range.
+    """
+    if not isinstance(df.schema[key].dataType, _NUMERIC):
+        return F.lit(0)
+    probs = [i / MAX_QUANTILE_RANGES for i in range(1, MAX_QUANTILE_RANGES)]
+    stats = df.agg(
+        F.count(F.col(key)).alias("n"),
+        F.min(key).alias("lo"),
+        F.max(key).alias("hi"),
+        F.percentile_approx(F.col(key), probs, 10_000).alias("q"),
+    ).first()
+    n = stats["n"] or 0
+    ranges = max(1, -(-n // rows_per_range))
+    if ranges == 1:
+        return F.when(F.col(key).isNull(), F.lit(1)).otherwise(F.lit(0))
+    if ranges <= MAX_QUANTILE_RANGES:
+        step = MAX_QUANTILE_RANGES / ranges
+        picked = [stats["q"][int(round(step * i)) - 1] for i in range(1, ranges)]
+        bounds = sorted(set(v for v in picked if v is not None))
+        return _range_expr(F.col(key), bounds, nulls_last=True)
+    width = -(-(int(stats["hi"]) - int(stats["lo"]) + 1) // ranges)
+    bucket = F.floor((F.col(key) - F.lit(stats["lo"])) / F.lit(width)).cast("long")
+    return F.when(F.col(key).isNull(), F.lit(ranges + 1)).otherwise(bucket)
 
 
 def with_sequence(
     df: DataFrame,
     id_col: str,
     order: Sequence[str],
-    ranges: int | None = None,
+    rows_per_range: int = ROWS_PER_RANGE,
 ) -> DataFrame:
     """Add ``id_col`` (BIGINT) numbering the rows 1..N by ``order`` (ascending, NULLs last)."""
-    n = ranges or _default_ranges(df)
-    bounds = range_boundaries(df, order[0], n)
     sort = [F.col(c).asc_nulls_last() for c in order]
-    keyed = df.withColumn(_RANGE, _range_expr(F.col(order[0]), bounds, nulls_last=True))
-    # One row per range with the number of rows before it: at most n + 1 rows,
-    # so the unpartitioned window and the broadcast are bounded by n.
+    keyed = df.withColumn(_RANGE, range_assignment(df, order[0], rows_per_range))
+    # One row per range with the number of rows before it: about one row per
+    # few million input rows, so the unpartitioned window and the broadcast
+    # stay small.
     offsets = (
         keyed.groupBy(_RANGE)
         .agg(F.count(F.lit(1)).alias("_seq_n"))

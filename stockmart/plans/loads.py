@@ -102,6 +102,13 @@ def _columns(name: str) -> list[str]:
     return [f.name for f in BASE_SCHEMAS[name].fields]
 
 
+def required_key(col: str, table: str) -> Column:
+    """The key column, failing the job when a row has a NULL key."""
+    return F.when(
+        F.col(col).isNull(), F.raise_error(F.lit(f"{table}: NULL key {col}"))
+    ).otherwise(F.col(col))
+
+
 def _first_by_line(df: DataFrame, key: str, cols: list[str]) -> DataFrame:
     """One row per ``key``: the whole row with the smallest ``line_no``."""
     picked = df.groupBy(key).agg(F.min_by(F.struct(*cols), F.col("line_no")).alias("_first"))
@@ -131,7 +138,7 @@ def products_rows(price_list: DataFrame, extract_date: dt.date | str | None = No
 def product_columns() -> list[Column]:
     """The typed products columns from one price-list row."""
     return [
-        F.col("brand").cast("int").alias("product_id"),
+        required_key("brand", "products").cast("int").alias("product_id"),
         null_token_to_null("description").alias("description"),
         null_token_to_null("size").alias("size"),
         plain_number_to_int("volume").alias("volume"),
@@ -146,7 +153,7 @@ def vendors_rows(purchase_lines: DataFrame) -> DataFrame:
     """One vendor per vendor number, named as on its first purchase line, untrimmed."""
     first = _first_by_line(purchase_lines, "vendor_number", ["vendor_name"])
     return first.select(
-        F.col("vendor_number").cast("int").alias("vendor_id"),
+        required_key("vendor_number", "vendors").cast("int").alias("vendor_id"),
         null_token_to_null("vendor_name").alias("vendor_name"),
     )
 

@@ -24,12 +24,12 @@ def loads(spark):
     return BaseLoads(Extracts(spark, data("sf0.01")))
 
 
-@pytest.mark.parametrize("partitions,ranges", [(1, 1), (7, 3), (13, 16)])
-def test_sequence_is_gap_free_in_order_under_any_partitioning(spark, partitions, ranges):
+@pytest.mark.parametrize("partitions,per_range", [(1, 1000), (7, 60), (13, 7), (3, 1)])
+def test_sequence_is_gap_free_in_order_under_any_partitioning(spark, partitions, per_range):
     # keys with gaps, ties broken by a second column, and NULLs that must come last
     rows = [(k % 97 if k % 11 else None, k) for k in range(500)]
     df = spark.createDataFrame(rows, "a int, b int").repartition(partitions)
-    got = with_sequence(df, "id", ["a", "b"], ranges=ranges).orderBy("id").collect()
+    got = with_sequence(df, "id", ["a", "b"], rows_per_range=per_range).orderBy("id").collect()
     assert [r.id for r in got] == list(range(1, 501))
     expected = sorted(rows, key=lambda r: (r[0] is None, r[0] if r[0] is not None else 0, r[1]))
     assert [(r.a, r.b) for r in got] == expected
