@@ -151,8 +151,15 @@ class Mart:
         headers = self.base("purchases").select("purchase_id", "vendor_id", "po_date")
         w.publish("fct_vendor_performance", facts.vendor_performance(items.join(headers, "purchase_id")))
 
+    # Models published over the same rows as another one.
+    SAME_DATA = {
+        **{names[1]: names[0] for names in STAGING.values()},
+        "int_inventories": "fct_inventory_balance_daily",
+    }
+
     def quality(self) -> DataFrame:
-        return self.warehouse.publish("quality_report", quality.quality_report(self.model))
+        report = quality.quality_report(self.model, self.SAME_DATA)
+        return self.warehouse.publish("quality_report", report)
 
     # ------------------------------------------------------------------ daily refresh
 

@@ -107,40 +107,59 @@ def _failures(model: Callable[[str], DataFrame], assertion) -> DataFrame:
     )
 
 
-def quality_report(model: Callable[[str], DataFrame]) -> DataFrame:
+def quality_report(
+    model: Callable[[str], DataFrame], same_data: dict[str, str] | None = None
+) -> DataFrame:
     """One row per assertion: model, column_name, check, failures, passed.
 
-    ``model(name)`` returns the published model of that name. All not_null
-    assertions of a model share one scan; unique, relationship and
-    accepted-values assertions are one aggregation each.
+    ``model(name)`` returns the published model of that name. ``same_data``
+    maps a model to another published over the same rows (an intermediate
+    view and its staging view, a table published under two names); an
+    assertion that is identical after that mapping is evaluated once and
+    reported under every name. All not_null assertions of a model share one
+    scan; unique, relationship and accepted-values assertions are one
+    aggregation each.
     """
-    parts = []
-    not_null: dict[str, list[str]] = {}
+    same = same_data or {}
+
+    def canon(name):
+        return same.get(name, name) if name else name
+
+    groups: dict[tuple, list[tuple]] = {}
     for a in ASSERTIONS:
-        if a[2] == "not_null":
-            not_null.setdefault(a[0], []).append(a[1])
+        key = (canon(a[0]), a[1], a[2], canon(a[3]), a[4])
+        groups.setdefault(key, []).append(a)
+
+    keys = list(groups)
+    parts = []
+    not_null: dict[str, list[tuple[int, str]]] = {}
+    for i, key in enumerate(keys):
+        if key[2] == "not_null":
+            not_null.setdefault(key[0], []).append((i, key[1]))
         else:
-            parts.append(_failures(model, a))
+            parts.append(_failures(model, key).select(F.lit(i).alias("check_id"), "failures"))
     for name, cols in not_null.items():
         counts = model(name).agg(
-            *[F.count_if(F.col(c).isNull()).alias(f"n{i}") for i, c in enumerate(cols)]
+            *[F.count_if(F.col(c).isNull()).alias(f"n{i}") for i, c in cols]
         )
         rows = F.array(*[
-            F.struct(F.lit(c).alias("column_name"), F.col(f"n{i}").alias("failures"))
-            for i, c in enumerate(cols)
+            F.struct(F.lit(i).alias("check_id"), F.col(f"n{i}").cast("bigint").alias("failures"))
+            for i, _ in cols
         ])
-        parts.append(
-            counts.select(F.explode(rows).alias("r")).select(
-                F.lit(name).alias("model"),
-                "r.column_name",
-                F.lit("not_null").alias("check"),
-                F.col("r.failures").cast("bigint").alias("failures"),
-            )
-        )
-    report = parts[0]
+        parts.append(counts.select(F.explode(rows).alias("r")).select("r.check_id", "r.failures"))
+    computed = parts[0]
     for p in parts[1:]:
-        report = report.unionByName(p)
-    return report.withColumn("passed", F.col("failures") == 0)
+        computed = computed.unionByName(p)
+    # Spread each computed result to every assertion that shares it (a table of
+    # 61 rows, broadcast).
+    names = [(i, a[0], a[1], a[2]) for i, key in enumerate(keys) for a in groups[key]]
+    spread = computed.sparkSession.createDataFrame(
+        names, "check_id int, model string, column_name string, check string"
+    )
+    report = F.broadcast(spread).join(computed, "check_id")
+    return report.select(
+        "model", "column_name", "check", "failures", (F.col("failures") == 0).alias("passed")
+    )
 
 
 def unique_failure_values(model: Callable[[str], DataFrame]) -> DataFrame:
