@@ -195,8 +195,7 @@ def products_as_of(spark: SparkSession, root: str, moment: dt.datetime = DEFAULT
 
 def _built_mart(spark: SparkSession, root: str, label: str) -> Mart:
     mart = _mart(spark, root, label)
-    mart.ingest(fresh=True)
-    mart.snapshot()
+    mart.reload_and_snapshot()
     mart.build_models()
     return mart
 

@@ -18,6 +18,8 @@ Its steps mirror the daily schedule:
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,6 +49,17 @@ ROW_COUNT_SCHEMA = T.StructType(
 )
 
 
+def run_together(*steps: Callable[[], object]) -> list:
+    """Run independent steps as concurrent Spark jobs; re-raise the first failure in order.
+
+    Spark schedules jobs submitted from several threads side by side, so
+    small steps fill the cluster together instead of one after another.
+    """
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        futures = [pool.submit(step) for step in steps]
+        return [f.result() for f in futures]
+
+
 def staging_view(name: str, base: DataFrame) -> DataFrame:
     """A staging view: the base table's columns, with product before store for purchase items."""
     return base.select(*STAGING_COLUMNS.get(name, base.columns))
@@ -114,10 +127,19 @@ class Mart:
     # ------------------------------------------------------------------ history
 
     def snapshot(self) -> tuple[DataFrame, DataFrame]:
-        products = history.snapshot_products(self.warehouse, self.extracts)
-        stores = history.snapshot_stores(self.warehouse, self.extracts)
+        """Product and store history runs not yet recorded (the two run side by side)."""
+        products, stores = run_together(
+            lambda: history.snapshot_products(self.warehouse, self.extracts),
+            lambda: history.snapshot_stores(self.warehouse, self.extracts),
+        )
         return products, stores
 
+    def reload_and_snapshot(self) -> None:
+        """Fresh reload of the base tables alongside the history runs, which read
+        only the extracts; both finish before any model is built."""
+        self.warehouse.entries("generation", "base")
+        run_together(lambda: self.ingest(fresh=True), self.snapshot)
+
     # ------------------------------------------------------------------ models
 
     def publish_staging(self) -> None:
@@ -133,23 +155,27 @@ class Mart:
         return self.warehouse.model(name)
 
     def build_models(self) -> None:
+        """Publish the staging views, the four dimensions and the two facts (side by side)."""
         self.publish_staging()
         w = self.warehouse
-        w.publish("dim_date", dimensions.dim_date(self.spark))
-        w.publish(
-            "dim_product",
-            dimensions.dim_product(w.history("products_snapshot", history.PRODUCTS_HISTORY_SCHEMA)),
-        )
-        w.publish(
-            "dim_store",
-            dimensions.dim_store(w.history("stores_snapshot", history.STORES_HISTORY_SCHEMA)),
-        )
-        w.publish("dim_vendors", dimensions.dim_vendors(self.base("vendors")))
         items = self.base("purchase_items")
-        w.publish("int_inventories", facts.inventory_balance_daily(items, self.base("sales")))
-        w.publish_alias("fct_inventory_balance_daily", "int_inventories")
         headers = self.base("purchases").select("purchase_id", "vendor_id", "po_date")
-        w.publish("fct_vendor_performance", facts.vendor_performance(items.join(headers, "purchase_id")))
+
+        def balance():
+            w.publish("int_inventories", facts.inventory_balance_daily(items, self.base("sales")))
+            w.publish_alias("fct_inventory_balance_daily", "int_inventories")
+
+        run_together(
+            lambda: w.publish("dim_date", dimensions.dim_date(self.spark)),
+            lambda: w.publish("dim_product", dimensions.dim_product(
+                w.history("products_snapshot", history.PRODUCTS_HISTORY_SCHEMA))),
+            lambda: w.publish("dim_store", dimensions.dim_store(
+                w.history("stores_snapshot", history.STORES_HISTORY_SCHEMA))),
+            lambda: w.publish("dim_vendors", dimensions.dim_vendors(self.base("vendors"))),
+            balance,
+            lambda: w.publish("fct_vendor_performance",
+                              facts.vendor_performance(items.join(headers, "purchase_id"))),
+        )
 
     # Models published over the same rows as another one.
     SAME_DATA = {
@@ -180,8 +206,7 @@ class Mart:
         done = self.warehouse.entries("refresh", "mart")
         if done and max(r["run_time"] for r in done) >= run_time:
             raise ValueError(f"run time {run_time} is not after the last refresh")
-        self.ingest(fresh=True)
-        self.snapshot()
+        self.reload_and_snapshot()
         self.build_models()
         self.quality()
         counts = self.published_counts()

@@ -14,8 +14,8 @@ which folder is current:
 
 The log is a folder of one small JSON file per entry, written and read with
 the Hadoop file-system API of the session (local disk, HDFS or an object
-store), so recording a version costs no Spark job. A single writer per
-warehouse is assumed.
+store), so recording a version costs no Spark job. One process writes a
+warehouse at a time; its threads may write different names concurrently.
 
 Keyed appends write the batch once, to a hidden staging folder inside the
 table (names starting with ``_`` are invisible to readers), check its keys
@@ -27,6 +27,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import threading
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -126,10 +127,17 @@ class Warehouse:
         self.fs = FileSystem(spark)
         self._log_dir = f"{self.root}/_log"
         self._cached: list[dict] | None = None
+        # Steps of one mart may run in parallel threads (each writing its own
+        # names); the lock keeps the in-memory log consistent.
+        self._lock = threading.RLock()
 
     # ------------------------------------------------------------------ log
 
     def _log(self) -> list[dict]:
+        with self._lock:
+            return self._load_log()
+
+    def _load_log(self) -> list[dict]:
         if self._cached is None:
             entries = []
             for name in sorted(self.fs.list_names(self._log_dir)):
@@ -150,22 +158,22 @@ class Warehouse:
             "run_time": run_time.isoformat() if run_time else None,
             "logged_at": dt.datetime.now(dt.timezone.utc).isoformat(),
         }
-        log = self._log()
-        self.fs.write_text(
-            f"{self._log_dir}/{kind}.{name}.{seq:09d}.{_stamp()}.json", json.dumps(entry)
-        )
-        entry["run_time"] = run_time
-        log.append(entry)
+        with self._lock:
+            log = self._log()
+            self.fs.write_text(
+                f"{self._log_dir}/{kind}.{name}.{seq:09d}.{_stamp()}.json", json.dumps(entry)
+            )
+            entry["run_time"] = run_time
+            log.append(entry)
 
     def _latest(self, kind: str, name: str):
         rows = self.entries(kind, name)
         return rows[-1] if rows else None
 
     def entries(self, kind: str, name: str) -> list[dict]:
-        return sorted(
-            (r for r in self._log() if r["kind"] == kind and r["name"] == name),
-            key=lambda r: (r["seq"], r["logged_at"]),
-        )
+        with self._lock:
+            found = [r for r in self._log() if r["kind"] == kind and r["name"] == name]
+        return sorted(found, key=lambda r: (r["seq"], r["logged_at"]))
 
     def record(self, kind: str, name: str, seq: int, run_time=None) -> None:
         """Record a completed step (such as a refresh) with its run time."""
