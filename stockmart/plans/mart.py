@@ -23,9 +23,9 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from stockmart.plans import dimensions, facts, history, quality
+from stockmart.plans import loads as L
 from stockmart.plans.loads import BASE_KEYS, BASE_SCHEMAS, BASE_TABLES, BaseLoads
 from stockmart.sources.extracts import Extracts
 from stockmart.sources.storage import Warehouse
@@ -44,9 +44,6 @@ STAGING_COLUMNS = {
         "purchase_price", "total_amount", "receiving_date",
     ],
 }
-ROW_COUNT_SCHEMA = T.StructType(
-    [T.StructField("table_name", T.StringType()), T.StructField("row_count", T.LongType())]
-)
 
 
 def run_together(*steps: Callable[[], object]) -> list:
@@ -80,14 +77,15 @@ class Mart:
     def load(self, name: str) -> None:
         """Run one load: build its rows, validate the keys, append them."""
         self.warehouse.create_base(name, BASE_SCHEMAS[name])
-        self.warehouse.validated_append(
+        self.warehouse.commit(name, self._stage(name))
+
+    def _stage(self, name: str) -> str:
+        return self.warehouse.stage(
             name, self._load_rows(name), [BASE_KEYS[name]], BASE_SCHEMAS[name]
         )
 
     def _load_rows(self, name: str) -> DataFrame:
         # Later loads read the keys the earlier loads stored.
-        from stockmart.plans import loads as L
-
         x = self.extracts
         if name == "products":
             return self.loads.products
@@ -114,14 +112,35 @@ class Mart:
             out = out.unionByName(p)
         return out
 
+    # Loads that read no stored keys; they are built and checked side by side.
+    INDEPENDENT_LOADS = ("products", "vendors", "stores", "sales")
+
     def ingest(self, fresh: bool = False) -> DataFrame:
-        """Create the base tables if absent and load all six in dependency order."""
+        """Create the base tables if absent and load all six in dependency order.
+
+        The loads that read no stored keys are staged concurrently; every
+        load is committed in dependency order, and the first failure stops
+        the run: tables committed before it stay loaded, batches staged for
+        later tables are discarded.
+        """
         if fresh:
             self.warehouse.new_generation()
         for name in BASE_TABLES:
             self.warehouse.create_base(name, BASE_SCHEMAS[name])
-        for name in BASE_TABLES:
-            self.load(name)
+        with ThreadPoolExecutor(max_workers=len(self.INDEPENDENT_LOADS)) as pool:
+            early = {n: pool.submit(self._stage, n) for n in self.INDEPENDENT_LOADS}
+        pending = {n: f.result() for n, f in early.items() if f.exception() is None}
+        try:
+            for name in BASE_TABLES:
+                if name in early:
+                    if early[name].exception() is not None:
+                        raise early[name].exception()
+                    self.warehouse.commit(name, pending.pop(name))
+                else:
+                    self.load(name)
+        finally:
+            for staging in pending.values():
+                self.warehouse.discard(staging)
         return self.row_counts(BASE_TABLES)
 
     # ------------------------------------------------------------------ history

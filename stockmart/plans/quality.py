@@ -1,8 +1,8 @@
 """The mart's 61 data assertions and the quality report.
 
-Every assertion becomes a one-row DataFrame (model, column_name, check,
-failures); all of them are unioned and evaluated together, so Spark runs the
-checks as the stages of one job instead of 61 separate actions.
+Every assertion becomes a small DataFrame of failure counts; all of them are
+unioned and evaluated together, so Spark runs the checks as the stages of one
+job instead of 61 separate actions.
 """
 
 from __future__ import annotations
@@ -83,8 +83,6 @@ ASSERTIONS: list[tuple[str, str, str, str | None, str | None]] = [
     ("fct_vendor_performance", "date_id", "relationships", "dim_date", "date_id"),
 ]
 
-MODELS = sorted({a[0] for a in ASSERTIONS} | {a[3] for a in ASSERTIONS if a[3]})
-
 
 def _failures(model: Callable[[str], DataFrame], assertion) -> DataFrame:
     name, col, check, parent, parent_col = assertion

@@ -213,13 +213,14 @@ class Warehouse:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(path)
 
-    def validated_append(
-        self, table: str, batch: DataFrame, keys: list[str], schema: T.StructType
-    ) -> None:
-        """Append ``batch`` only if no key is NULL, repeated, or already stored."""
+    def stage(self, table: str, batch: DataFrame, keys: list[str], schema: T.StructType) -> str:
+        """Write ``batch`` to a hidden staging folder of ``table`` and check its keys.
+
+        Returns the staging folder. A batch with a NULL, repeated or already
+        stored key is removed again and raises :class:`KeyViolation`.
+        """
         base = self.base_path(table)
-        stamp = _stamp()
-        staging = f"{base}/_staging-{stamp}"
+        staging = f"{base}/_staging-{_stamp()}"
         batch.select(*schema.fieldNames()).write.parquet(staging)
         staged = self.spark.read.schema(schema).parquet(staging)
         stored = self.read_base(table, schema)
@@ -229,8 +230,23 @@ class Warehouse:
             raise KeyViolation(
                 f"{table}: rejected batch, bad keys {[tuple(r)[:len(keys)] for r in bad]}"
             )
+        return staging
+
+    def commit(self, table: str, staging: str) -> None:
+        """Make a staged batch part of ``table`` (one rename)."""
+        base = self.base_path(table)
         seq = sum(1 for n in self.fs.list_names(base) if n.startswith("batch-")) + 1
-        self.fs.rename(staging, f"{base}/batch-{seq:06d}-{stamp}")
+        self.fs.rename(staging, f"{base}/batch-{seq:06d}-{staging.rsplit('-', 1)[1]}")
+
+    def discard(self, staging: str) -> None:
+        """Drop a staged batch this process wrote and will not commit."""
+        self.fs.remove_own(staging)
+
+    def validated_append(
+        self, table: str, batch: DataFrame, keys: list[str], schema: T.StructType
+    ) -> None:
+        """Append ``batch`` only if no key is NULL, repeated, or already stored."""
+        self.commit(table, self.stage(table, batch, keys, schema))
 
     # ------------------------------------------------------------------ published models
 

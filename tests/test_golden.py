@@ -141,3 +141,27 @@ def test_refresh_rejects_a_run_time_not_after_the_last(spark, root, workdir):
         mart.refresh(dt.datetime(2024, 1, 1))
     again = {r.table_name: r.row_count for r in mart.refresh(dt.datetime(2024, 1, 2)).collect()}
     assert again == counts
+
+
+def test_failed_load_stops_the_run_and_keeps_earlier_tables(spark, tmp_path, workdir):
+    # an invoice date that is not ISO text (made up) fails the purchases load
+    invoices = golden.INVOICES + [(7, "NORTH", "09/01/2016", 300, "2016-01-01", "2016-02-10",
+                                   1, 1.0, 1.0, None)]
+    root = golden.write_extracts(spark, str(tmp_path), invoices=invoices)
+    mart = Mart(spark, root, workdir)
+    with pytest.raises(Exception, match="unparsable invoice_date"):
+        mart.ingest()
+    counts = {n: mart.base(n).count() for n in
+              ("products", "vendors", "stores", "purchases", "purchase_items", "sales")}
+    assert counts == {"products": 6, "vendors": 2, "stores": 2, "purchases": 0,
+                      "purchase_items": 0, "sales": 0}
+
+
+def test_null_product_key_fails_before_anything_is_written(spark, tmp_path, workdir):
+    price_list = golden.PRICE_LIST + [(8, golden.EXTRACT_DAY, None, "No brand", 1.0, "1L", "1000",
+                                       "1", 1.0, 8, "SOUTH")]
+    root = golden.write_extracts(spark, str(tmp_path), price_list=price_list)
+    mart = Mart(spark, root, workdir)
+    with pytest.raises(Exception, match="NULL key"):
+        mart.ingest()
+    assert all(mart.base(n).count() == 0 for n in ("products", "vendors", "stores", "sales"))
