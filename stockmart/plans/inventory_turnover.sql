@@ -1,0 +1,27 @@
+-- Units sold over the day-weighted mean on-hand balance started from the
+-- opening count (appended to daily_movements.sql).
+, balance AS (
+    SELECT product_id, store_id, date,
+           SUM(qty_in - qty_out) OVER (PARTITION BY product_id, store_id ORDER BY date ASC NULLS LAST) AS moved
+    FROM combined
+), opening AS (
+    SELECT store, brand, max(on_hand) AS counted FROM opening_stock
+    WHERE store IS NOT NULL AND brand IS NOT NULL GROUP BY store, brand
+), dated AS (
+    SELECT b.product_id, b.store_id, b.date, coalesce(o.counted, 0) + b.moved AS on_hand
+    FROM balance b LEFT JOIN opening o ON b.store_id = o.store AND b.product_id = o.brand
+    WHERE b.date IS NOT NULL
+), held AS (
+    SELECT *, date_diff('day', date,
+               coalesce(lead(date) OVER (PARTITION BY product_id, store_id ORDER BY date),
+                        (SELECT max(date) FROM dated) + 1)) AS days
+    FROM dated
+), stock AS (
+    SELECT product_id, store_id, sum(on_hand * days) / sum(days) AS avg_on_hand
+    FROM held GROUP BY product_id, store_id
+), sold AS (
+    SELECT product_id, store_id, sum(quantity) AS units FROM sales GROUP BY product_id, store_id
+)
+SELECT s.product_id, s.store_id, CAST(coalesce(d.units, 0) AS BIGINT) AS units_sold, s.avg_on_hand,
+       CASE WHEN s.avg_on_hand > 0 THEN coalesce(d.units, 0) / s.avg_on_hand END AS turnover
+FROM stock s LEFT JOIN sold d ON s.product_id = d.product_id AND s.store_id = d.store_id

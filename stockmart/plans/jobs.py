@@ -409,3 +409,13 @@ def reorder_suggestions(spark: SparkSession, root: str) -> DataFrame:
 
 def sales_anomaly_flags(spark: SparkSession, root: str) -> DataFrame:
     return forecasting.sales_anomaly_flags(_loads(spark, root).sale_rows)
+
+
+def inventory_turnover(spark: SparkSession, root: str) -> DataFrame:
+    loads = _loads(spark, root)
+    balance = reports.balance_with_opening_stock(_balance(loads), loads.extracts.opening_stock)
+    return reports.inventory_turnover(balance, loads.sale_rows)
+
+
+def vendor_on_time_rate(spark: SparkSession, root: str) -> DataFrame:
+    return reports.vendor_on_time_rate(_loads(spark, root).receipts)

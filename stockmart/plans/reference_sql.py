@@ -21,6 +21,8 @@ _PREFIX: dict[str, tuple[str, ...]] = {
     "fct_inventory_balance_daily": ("base_tables", "daily_movements"),
     "balance_with_opening_stock": ("base_tables", "daily_movements"),
     "negative_balance_summary": ("base_tables", "daily_movements"),
+    "inventory_turnover": ("base_tables", "daily_movements"),
+    "vendor_on_time_rate": ("base_tables",),
     "fct_vendor_performance": ("base_tables",),
     "activity_dates": ("base_tables",),
     "stg_products": ("base_tables",),

@@ -317,3 +317,56 @@ def late_arrivals(daily_sales: DataFrame, purchase_lines: DataFrame, days: int =
         .where(F.col("days_late") > days)
     )
 
+
+
+def inventory_turnover(balance: DataFrame, sales: DataFrame) -> DataFrame:
+    """Units sold per product and store over their mean daily on-hand balance.
+
+    ``balance`` is the daily balance started from the opening count (one row
+    per day with movement). A dated row's balance holds from its day until the
+    day before the pair's next dated row; the last one holds through the last
+    day with any movement in the data. avg_on_hand weights each balance by the
+    days it held; turnover = units_sold / avg_on_hand, NULL unless avg_on_hand
+    is positive. The running windows are per pair over daily rows only.
+    """
+    dated = balance.where(F.col("date_id").isNotNull()).withColumn(
+        "_day", F.to_date(F.col("date_id").cast("string"), "yyyyMMdd"))
+    last_day = dated.agg(F.max("_day").alias("_last"))
+    w = Window.partitionBy("product_id", "store_id").orderBy("_day")
+    held = (
+        dated.crossJoin(F.broadcast(last_day))
+        .withColumn("_next", F.lead("_day").over(w))
+        .withColumn("_days", F.datediff(F.coalesce("_next", F.date_add("_last", 1)), "_day"))
+    )
+    stock = held.groupBy("product_id", "store_id").agg(
+        (F.sum(F.col("on_hand_quantity") * F.col("_days")) / F.sum("_days")).alias("avg_on_hand"))
+    sold = sales.groupBy("product_id", "store_id").agg(
+        F.sum(F.col("quantity").cast("bigint")).alias("units_sold"))
+    return stock.join(sold, ["product_id", "store_id"], "left").select(
+        "product_id", "store_id",
+        F.coalesce("units_sold", F.lit(0)).cast("bigint").alias("units_sold"),
+        "avg_on_hand",
+        F.when(F.col("avg_on_hand") > 0,
+               F.coalesce("units_sold", F.lit(0)) / F.col("avg_on_hand")).alias("turnover"),
+    )
+
+
+def vendor_on_time_rate(receipts: DataFrame, within_days: int = 7) -> DataFrame:
+    """Per vendor: received lines, and how many arrived early, on time or late.
+
+    Lead time is the signed day count from order to receipt; lines without a
+    receiving date are left out. On time means 0 to ``within_days`` days.
+    """
+    lead = F.datediff("receiving_date", "po_date")
+    return (
+        receipts.withColumn("_lead", lead)
+        .where(F.col("_lead").isNotNull())
+        .groupBy("vendor_id")
+        .agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.count_if(F.col("_lead") < 0).alias("early_lines"),
+            F.count_if(F.col("_lead").between(0, within_days)).alias("on_time_lines"),
+            F.count_if(F.col("_lead") > within_days).alias("late_lines"),
+        )
+        .withColumn("on_time_rate", F.col("on_time_lines") / F.col("lines"))
+    )

@@ -80,3 +80,44 @@ def test_reorder_suggestions_are_consistent(spark):
     expected = (target - got.on_hand).apply(lambda v: max(math.ceil(v - 1e-9), 0))
     assert (got.suggested_quantity == expected).all()
     assert got.set_index(["product_id", "store_id"]).index.is_unique
+
+
+def test_reorder_suggestions_match_brute_force(spark):
+    from stockmart.plans import facts, reports
+    from stockmart.plans.loads import BaseLoads
+
+    x = BaseLoads(Extracts(spark, data("sf0.001")))
+    balance = reports.balance_with_opening_stock(
+        facts.inventory_balance_daily(x.receipts, x.sale_rows), x.extracts.opening_stock).toPandas()
+    sales = x.sale_rows.toPandas()
+    receipts = x.receipts.toPandas()
+    got = jobs.reorder_suggestions(spark, data("sf0.001")).toPandas().set_index(["product_id", "store_id"])
+
+    daily = _daily(sales)
+    last = daily.reset_index().sales_date.max()
+    recent = daily.reset_index()
+    recent = recent[recent.sales_date > last - dt.timedelta(days=28)]
+    receipts["lead"] = [(r - p).days if r is not None and p is not None else None
+                        for r, p in zip(receipts.receiving_date, receipts.po_date)]
+    vendor_lead = receipts.dropna(subset=["lead"]).groupby("vendor_id").lead.mean()
+    dated = balance.dropna(subset=["date_id"]).sort_values("date_id")
+    for (p, s), g in recent.groupby(["product_id", "store_id"]):
+        mean = g.q.sum() / 28
+        sd = max((g.q ** 2).sum() / 28 - mean ** 2, 0) ** 0.5
+        lines = receipts[(receipts.product_id == p) & (receipts.store_id == s)]
+        if len(lines):
+            counts = lines.groupby("vendor_id").size()
+            vendor = min(v for v, n in counts.items() if n == counts.max())
+            lead = vendor_lead.get(vendor, 7.0)
+        else:
+            lead = 7.0
+        lead = max(lead, 0.0)
+        rows = dated[(dated.product_id == p) & (dated.store_id == s)]
+        on_hand = int(rows.on_hand_quantity.iloc[-1]) if len(rows) else 0
+        point = mean * lead + 1.65 * sd * math.sqrt(lead)
+        want = max(math.ceil(point + mean * 7 - on_hand - 1e-9), 0)
+        row = got.loc[(p, s)]
+        assert abs(row.reorder_point - point) < 1e-6
+        assert row.on_hand == on_hand
+        assert row.suggested_quantity == want
+    assert len(got) == recent.groupby(["product_id", "store_id"]).ngroups
