@@ -171,6 +171,8 @@ class Mart:
         for table, names in STAGING.items():
             if name in names:
                 return staging_view(table, self.base(table))
+        if name in self.HISTORY_SCHEMAS:
+            return self.warehouse.history(name, self.HISTORY_SCHEMAS[name])
         return self.warehouse.model(name)
 
     def build_models(self) -> None:
@@ -210,9 +212,14 @@ class Mart:
 
     PUBLISHED = (
         [n for names in STAGING.values() for n in names]
+        + ["products_snapshot", "stores_snapshot"]
         + ["dim_date", "dim_product", "dim_store", "dim_vendors", "int_inventories",
            "fct_inventory_balance_daily", "fct_vendor_performance", "quality_report"]
     )
+    HISTORY_SCHEMAS = {
+        "products_snapshot": history.PRODUCTS_HISTORY_SCHEMA,
+        "stores_snapshot": history.STORES_HISTORY_SCHEMA,
+    }
 
     def refresh(self, run_time: dt.datetime) -> DataFrame:
         """Fresh reload, history, models and quality report; one row count per published name.
