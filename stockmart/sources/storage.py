@@ -256,9 +256,9 @@ class Warehouse:
         df.write.parquet(path)
         return path
 
-    def record_version(self, name: str, seq: int, path: str) -> None:
-        """Make a written version the current one."""
-        self._append_log("model", name, seq, path)
+    def record_version(self, name: str, seq: int, path: str, run_time=None) -> None:
+        """Make a written version the current one (optionally stamped with a time)."""
+        self._append_log("model", name, seq, path, run_time)
 
     def publish(self, name: str, df: DataFrame) -> DataFrame:
         """Write ``df`` as the new current version of model ``name`` and return it read back."""

@@ -47,9 +47,14 @@ def receipts_stream_rows(
 
 def start_append(
     rows: DataFrame, sink_dir: str, checkpoint_dir: str, available_now: bool = True,
-    name: str | None = None,
+    name: str | None = None, state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Append a stream to a Parquet sink with a checkpoint (exactly-once)."""
+    """Append a stream to a Parquet sink with a checkpoint (exactly-once).
+
+    ``state_partitions`` sizes the state of a stateful stream. It is fixed in
+    the checkpoint when the query first starts (later restarts keep it), so it
+    should match the expected state size rather than the session default.
+    """
     writer = (
         rows.writeStream.format("parquet")
         .option("path", sink_dir)
@@ -60,7 +65,16 @@ def start_append(
         writer = writer.queryName(name)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime="1 minute")
-    return writer.start()
+    if state_partitions is None:
+        return writer.start()
+    spark = rows.sparkSession
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    # The query copies the session's settings when it starts.
+    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
 
 
 def sink_stream(spark: SparkSession, sink_dir: str, schema) -> DataFrame:

@@ -66,6 +66,13 @@ class MaintainedTable:
     def process(self, batch: DataFrame, batch_id: int) -> None:
         if batch_id <= self.last_batch():
             return
+        batch.persist()
+        try:
+            self._merge(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def _merge(self, batch: DataFrame, batch_id: int) -> None:
         fresh = self.partials(batch)
         previous = self.state()
         merged = fresh if previous is None else previous.unionByName(fresh)
