@@ -175,6 +175,10 @@ class Warehouse:
             found = [r for r in self._log() if r["kind"] == kind and r["name"] == name]
         return sorted(found, key=lambda r: (r["seq"], r["logged_at"]))
 
+    def entries_with_prefix(self, kind: str, prefix: str) -> list[dict]:
+        with self._lock:
+            return [r for r in self._log() if r["kind"] == kind and r["name"].startswith(prefix)]
+
     def record(self, kind: str, name: str, seq: int, run_time=None) -> None:
         """Record a completed step (such as a refresh) with its run time."""
         self._append_log(kind, name, seq, "", run_time)

@@ -2,34 +2,44 @@
 
 Facts that a stream must keep exact (the daily balance, vendor performance)
 hold their running state as a table of combinable partial aggregates, one row
-per key. Each micro-batch (``foreachBatch``):
+per key, stored in monthly parts. Each micro-batch (``foreachBatch``):
 
 1. skips itself if its batch id is already committed (a replay after a
    restart), which makes the batch idempotent;
-2. aggregates its own rows to partials and merges them with the stored
-   partials (sums add up, so arrival order does not matter);
-3. derives the published table from the merged partials;
-4. writes both to new folders and records the batch id in the warehouse log.
-
-Because partial aggregates merge by addition, a late line simply adds to its
-own key, and everything derived from that key (a day's balance and every later
-balance of the pair) is recomputed from the merged state.
+2. aggregates its own rows to partials and finds the months they touch;
+3. merges them into the stored partials of those months only, and writes
+   those months as a new version (a batch of new lines touches the current
+   month, plus earlier months only for late lines);
+4. records the new month versions, then the batch id, which commits it.
+
+The published table is derived from the merged partials when it is read, so
+a late line changes its own key, and everything derived from it (a day's
+balance and every later balance of the pair) follows. Sums add up, so the
+result does not depend on arrival order, batch boundaries or restarts.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockmart.functions.cleaning import date_key, utc_hour
 from stockmart.operators.balance import running_balance
-from stockmart.functions.cleaning import date_key
 from stockmart.sources.storage import Warehouse
 
+_PART = "part"
+
+
+def month_part(col: str) -> Column:
+    """The month of a date or timestamp as 'yyyy-MM', 'none' when NULL."""
+    return F.coalesce(F.date_format(F.col(col), "yyyy-MM"), F.lit("none"))
+
 
 class MaintainedTable:
-    """Partial-aggregate state plus a derived table, versioned by micro-batch id."""
+    """Partial-aggregate state in monthly parts, a derived table, versioned by batch id."""
 
     def __init__(
         self,
@@ -39,6 +49,7 @@ class MaintainedTable:
         partials: Callable[[DataFrame], DataFrame],
         merge: list,
         derive: Callable[[DataFrame], DataFrame],
+        part: Column,
     ):
         self.warehouse = warehouse
         self.name = name
@@ -46,22 +57,46 @@ class MaintainedTable:
         self.partials = partials
         self.merge = merge
         self.derive = derive
+        self.part = part
 
     @property
     def spark(self) -> SparkSession:
         return self.warehouse.spark
 
+    @property
+    def _commit_name(self) -> str:
+        return f"{self.name}__batches"
+
     def last_batch(self) -> int:
-        done = self.warehouse.entries("model", f"{self.name}__state")
+        done = self.warehouse.entries("model", self._commit_name)
         return max((r["seq"] for r in done), default=-1)
 
-    def state(self) -> DataFrame | None:
-        if not self.warehouse.has_model(f"{self.name}__state"):
+    def _part_paths(self) -> dict[str, str]:
+        """The current folder of every month part, as of the last committed batch."""
+        committed = self.last_batch()
+        prefix = f"{self.name}__part__"
+        current: dict[str, tuple] = {}
+        for e in self.warehouse.entries_with_prefix("model", prefix):
+            if e["seq"] <= committed:
+                key = (e["seq"], e["logged_at"])
+                month = e["name"][len(prefix):]
+                if month not in current or key > current[month][0]:
+                    current[month] = (key, e["path"])
+        return {m: v[1] for m, v in current.items()}
+
+    def state(self, months: list[str] | None = None) -> DataFrame | None:
+        paths = self._part_paths()
+        chosen = [p for m, p in paths.items() if months is None or m in months]
+        if not chosen:
             return None
-        return self.warehouse.model(f"{self.name}__state")
+        return self.spark.read.parquet(*chosen)
 
     def current(self) -> DataFrame:
-        return self.warehouse.model(self.name)
+        """The published table, derived from the committed partials."""
+        state = self.state()
+        if state is None:
+            raise KeyError(self.name)
+        return self.derive(state)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         if batch_id <= self.last_batch():
@@ -73,18 +108,21 @@ class MaintainedTable:
             batch.unpersist()
 
     def _merge(self, batch: DataFrame, batch_id: int) -> None:
-        fresh = self.partials(batch)
-        previous = self.state()
-        merged = fresh if previous is None else previous.unionByName(fresh)
-        state_name = f"{self.name}__state"
-        # The state is written first but recorded last: its log entry is the
-        # batch's commit, so a stop before it replays the whole batch.
-        path = self.warehouse.write_version(state_name, merged.groupBy(*self.keys).agg(*self.merge), batch_id)
-        state = self.spark.read.parquet(path)
-        self.warehouse.record_version(
-            self.name, batch_id, self.warehouse.write_version(self.name, self.derive(state), batch_id)
-        )
-        self.warehouse.record_version(state_name, batch_id, path)
+        fresh = self.partials(batch).withColumn(_PART, self.part)
+        months = [r[0] for r in fresh.select(_PART).distinct().collect()]
+        if months:
+            previous = self.state(months)
+            merged = fresh.drop(_PART)
+            if previous is not None:
+                merged = previous.unionByName(merged)
+            state = merged.groupBy(*self.keys).agg(*self.merge).withColumn(_PART, self.part)
+            path = (f"{self.warehouse.root}/models/{self.name}__state/"
+                    f"v-{batch_id:06d}-{uuid.uuid4().hex[:8]}")
+            state.write.partitionBy(_PART).parquet(path)
+            for month in months:
+                self.warehouse.record_version(
+                    f"{self.name}__part__{month}", batch_id, f"{path}/{_PART}={month}")
+        self.warehouse.record_version(self._commit_name, batch_id, "")
 
 
 # --------------------------------------------------------------------------- daily balance
@@ -128,6 +166,7 @@ def balance_table(warehouse: Warehouse, name: str = "streaming_inventory_balance
         _movement_partials,
         [F.sum("qty_in").alias("qty_in"), F.sum("qty_out").alias("qty_out")],
         _balance_from_daily,
+        month_part("date"),
     )
 
 
@@ -171,6 +210,7 @@ def vendor_performance_table(
         [F.sum("qty").alias("qty"), F.sum("spend").alias("spend"),
          F.sum("lead_sum").alias("lead_sum"), F.sum("lead_n").alias("lead_n")],
         _vendor_from_partials,
+        month_part("po_date"),
     )
 
 
@@ -187,8 +227,6 @@ def landing_rows(sales_lines: DataFrame, purchase_lines: DataFrame) -> DataFrame
 
 
 def _landing_partials(batch: DataFrame) -> DataFrame:
-    from stockmart.functions.cleaning import utc_hour
-
     return batch.groupBy("source", utc_hour("landed_at").alias("hour")).agg(
         F.count(F.lit(1)).alias("lines"), F.sum("units").alias("units"))
 
@@ -201,6 +239,7 @@ def landing_volume_table(warehouse: Warehouse, name: str = "landing_volume_hourl
         _landing_partials,
         [F.sum("lines").alias("lines"), F.sum("units").alias("units")],
         lambda state: state.select("source", "hour", "lines", "units"),
+        month_part("hour"),
     )
 
 
