@@ -35,6 +35,9 @@ _NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.D
 
 ROWS_PER_RANGE = 4_000_000
 MAX_QUANTILE_RANGES = 256
+# Caps the offset table (one row per range) that is broadcast: at most about
+# 24 MB. Beyond 4 * 10^12 rows the ranges grow instead.
+MAX_RANGES = 1_000_000
 
 
 def _range_expr(key: Column, bounds: list, nulls_last: bool) -> Column:
@@ -70,7 +73,7 @@ def range_assignment(df: DataFrame, key: str, rows_per_range: int = ROWS_PER_RAN
         F.percentile_approx(F.col(key), probs, 10_000).alias("q"),
     ).first()
     n = stats["n"] or 0
-    ranges = max(1, -(-n // rows_per_range))
+    ranges = min(max(1, -(-n // rows_per_range)), MAX_RANGES)
     if ranges == 1:
         return F.when(F.col(key).isNull(), F.lit(1)).otherwise(F.lit(0))
     if ranges <= MAX_QUANTILE_RANGES:

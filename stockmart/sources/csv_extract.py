@@ -10,7 +10,8 @@ a column's type. ``line_no`` is the 1-based data line number in file order,
 recovered from each row's input split (file and byte offset) and its position
 inside that split: rows are numbered within their split by a window
 partitioned by split, and shifted by the row counts of the earlier splits
-(one small row per split, broadcast). No step funnels all rows into one task.
+(one small row per split, joined back; adaptive execution broadcasts it when
+it is small). No step funnels all rows into one task.
 """
 
 from __future__ import annotations
@@ -62,7 +63,7 @@ def with_file_order(df: DataFrame, id_col: str = "line_no") -> DataFrame:
     pos = F.row_number().over(Window.partitionBy(_FILE, _START).orderBy(_MONO))
     return (
         tagged.withColumn("_pos", pos)
-        .join(F.broadcast(splits), [_FILE, _START])
+        .join(splits, [_FILE, _START])
         .withColumn(id_col, (F.col("_offset") + F.col("_pos")).cast("bigint"))
         .drop(_FILE, _START, _MONO, "_pos", "_offset")
     )
