@@ -24,14 +24,6 @@ from pyspark.sql import functions as F
 
 from stockmart.functions.cleaning import md5_key, timestamp_text
 
-VALIDITY_COLUMNS = ["scd_id", "updated_at", "valid_from", "valid_to"]
-
-
-def version_id(key: str, valid_from: Column) -> Column:
-    """Lowercase hex MD5 of the key as text, '|', and the version start."""
-    return md5_key("|", F.col(key), timestamp_text(valid_from))
-
-
 def run_time_literal(run_time: dt.datetime) -> Column:
     """A run time as TIMESTAMP_NTZ, independent of any time zone."""
     return F.lit(run_time.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")

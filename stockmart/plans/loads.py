@@ -94,10 +94,6 @@ BASE_KEYS: dict[str, str] = {
 BASE_TABLES = tuple(BASE_KEYS)
 
 
-class LoadError(RuntimeError):
-    """A load whose input breaks the rules of its table; nothing is written."""
-
-
 def _columns(name: str) -> list[str]:
     return [f.name for f in BASE_SCHEMAS[name].fields]
 

@@ -92,10 +92,6 @@ class FileSystem:
         fs.delete(p, True)
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    return FileSystem(spark).exists(path)
-
-
 def key_problems(batch: DataFrame, keys: list[str], stored: DataFrame | None) -> DataFrame:
     """Keys of ``batch`` that are NULL, repeated within it, or already in ``stored``.
 
