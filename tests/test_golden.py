@@ -165,3 +165,25 @@ def test_null_product_key_fails_before_anything_is_written(spark, tmp_path, work
     with pytest.raises(Exception, match="NULL key"):
         mart.ingest()
     assert all(mart.base(n).count() == 0 for n in ("products", "vendors", "stores", "sales"))
+
+
+def test_refresh_after_a_stop_matches_an_uninterrupted_run(spark, root, workdir):
+    run_time = dt.datetime(2024, 3, 1)
+    clean = Mart(spark, root, f"{workdir}/clean")
+    expected = {r.table_name: r.row_count for r in clean.refresh(run_time).collect()}
+
+    stopped = Mart(spark, root, f"{workdir}/stopped")
+    # a run that stopped after two loads and the product history
+    stopped.warehouse.new_generation()
+    stopped.load("products")
+    stopped.load("vendors")
+    history.snapshot_products(stopped.warehouse, stopped.extracts)
+    resumed = Mart(spark, root, f"{workdir}/stopped")
+    got = {r.table_name: r.row_count for r in resumed.refresh(run_time).collect()}
+    assert got == expected
+    for name, schema in Mart.HISTORY_SCHEMAS.items():
+        a = sorted(map(tuple, clean.warehouse.history(name, schema).collect()), key=repr)
+        b = sorted(map(tuple, resumed.warehouse.history(name, schema).collect()), key=repr)
+        assert a == b
+    for table in ("products", "sales"):
+        assert resumed.base(table).count() == clean.base(table).count()
