@@ -65,6 +65,8 @@ _PREFIX: dict[str, tuple[str, ...]] = {
     "invoice_line_mismatch": (),
     "price_list_changes": (),
     "late_arrivals": (),
+    "quality_report": (),
+    "unique_failures": (),
 }
 
 REFERENCE_QUERIES = tuple(sorted(_PREFIX))
