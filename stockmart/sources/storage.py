@@ -224,6 +224,14 @@ class Warehouse:
         batch.select(*schema.fieldNames()).write.parquet(staging)
         staged = self.spark.read.schema(schema).parquet(staging)
         stored = self.read_base(table, schema)
+        if len(keys) == 1:
+            # Only stored keys inside the batch's key range can collide; the range
+            # filter reaches the Parquet scan, which skips row groups outside it.
+            lo, hi = staged.agg(F.min(keys[0]), F.max(keys[0])).first()
+            if lo is None:
+                stored = stored.limit(0)
+            else:
+                stored = stored.where(F.col(keys[0]).between(lo, hi))
         bad = key_problems(staged, keys, stored).limit(5).collect()
         if bad:
             self.fs.remove_own(staging)
