@@ -207,9 +207,12 @@ class Warehouse:
         if not self.base_exists(table):
             self.fs.mkdirs(self.base_path(table))
 
+    def _has_batches(self, table: str) -> bool:
+        return any(n.startswith("batch-") for n in self.fs.list_names(self.base_path(table)))
+
     def read_base(self, table: str, schema: T.StructType) -> DataFrame:
         path = self.base_path(table)
-        if not any(n.startswith("batch-") for n in self.fs.list_names(path)):
+        if not self._has_batches(table):
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(path)
 
@@ -223,13 +226,13 @@ class Warehouse:
         staging = f"{base}/_staging-{_stamp()}"
         batch.select(*schema.fieldNames()).write.parquet(staging)
         staged = self.spark.read.schema(schema).parquet(staging)
-        stored = self.read_base(table, schema)
-        if len(keys) == 1:
+        stored = self.read_base(table, schema) if self._has_batches(table) else None
+        if stored is not None and len(keys) == 1:
             # Only stored keys inside the batch's key range can collide; the range
             # filter reaches the Parquet scan, which skips row groups outside it.
             lo, hi = staged.agg(F.min(keys[0]), F.max(keys[0])).first()
             if lo is None:
-                stored = stored.limit(0)
+                stored = None
             else:
                 stored = stored.where(F.col(keys[0]).between(lo, hi))
         bad = key_problems(staged, keys, stored).limit(5).collect()
