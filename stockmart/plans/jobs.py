@@ -419,3 +419,14 @@ def inventory_turnover(spark: SparkSession, root: str) -> DataFrame:
 
 def vendor_on_time_rate(spark: SparkSession, root: str) -> DataFrame:
     return reports.vendor_on_time_rate(_loads(spark, root).receipts)
+
+
+def stockout_days(spark: SparkSession, root: str) -> DataFrame:
+    loads = _loads(spark, root)
+    balance = reports.balance_with_opening_stock(_balance(loads), loads.extracts.opening_stock)
+    return reports.stockout_days(balance)
+
+
+def dead_stock(spark: SparkSession, root: str) -> DataFrame:
+    loads = _loads(spark, root)
+    return reports.dead_stock(loads.extracts.closing_stock, loads.sale_rows)

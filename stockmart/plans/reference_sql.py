@@ -22,6 +22,8 @@ _PREFIX: dict[str, tuple[str, ...]] = {
     "balance_with_opening_stock": ("base_tables", "daily_movements"),
     "negative_balance_summary": ("base_tables", "daily_movements"),
     "inventory_turnover": ("base_tables", "daily_movements"),
+    "stockout_days": ("base_tables", "daily_movements"),
+    "dead_stock": ("base_tables",),
     "vendor_on_time_rate": ("base_tables",),
     "fct_vendor_performance": ("base_tables",),
     "activity_dates": ("base_tables",),

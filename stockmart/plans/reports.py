@@ -329,15 +329,7 @@ def inventory_turnover(balance: DataFrame, sales: DataFrame) -> DataFrame:
     days it held; turnover = units_sold / avg_on_hand, NULL unless avg_on_hand
     is positive. The running windows are per pair over daily rows only.
     """
-    dated = balance.where(F.col("date_id").isNotNull()).withColumn(
-        "_day", F.to_date(F.col("date_id").cast("string"), "yyyyMMdd"))
-    last_day = dated.agg(F.max("_day").alias("_last"))
-    w = Window.partitionBy("product_id", "store_id").orderBy("_day")
-    held = (
-        dated.crossJoin(F.broadcast(last_day))
-        .withColumn("_next", F.lead("_day").over(w))
-        .withColumn("_days", F.datediff(F.coalesce("_next", F.date_add("_last", 1)), "_day"))
-    )
+    held = _held_days(balance)
     stock = held.groupBy("product_id", "store_id").agg(
         (F.sum(F.col("on_hand_quantity") * F.col("_days")) / F.sum("_days")).alias("avg_on_hand"))
     sold = sales.groupBy("product_id", "store_id").agg(
@@ -370,3 +362,75 @@ def vendor_on_time_rate(receipts: DataFrame, within_days: int = 7) -> DataFrame:
         )
         .withColumn("on_time_rate", F.col("on_time_lines") / F.col("lines"))
     )
+
+
+def _held_days(balance: DataFrame) -> DataFrame:
+    """Dated balance rows with the number of days each balance held.
+
+    A dated row's balance holds from its day until the day before the pair's
+    next dated row; the last one holds through the last day with any
+    movement in the data.
+    """
+    dated = balance.where(F.col("date_id").isNotNull()).withColumn(
+        "_day", F.to_date(F.col("date_id").cast("string"), "yyyyMMdd"))
+    last_day = dated.agg(F.max("_day").alias("_last"))
+    w = Window.partitionBy("product_id", "store_id").orderBy("_day")
+    return (
+        dated.crossJoin(F.broadcast(last_day))
+        .withColumn("_next", F.lead("_day").over(w))
+        .withColumn("_days", F.datediff(F.coalesce("_next", F.date_add("_last", 1)), "_day"))
+    )
+
+
+def stockout_days(balance: DataFrame) -> DataFrame:
+    """Per product and store: days observed and days with no stock on hand.
+
+    ``balance`` is the daily balance started from the opening count. Days are
+    counted from the pair's first movement through the last day with any
+    movement in the data; a day is out of stock when the balance is zero or
+    below.
+    """
+    held = _held_days(balance)
+    return held.groupBy("product_id", "store_id").agg(
+        F.sum("_days").cast("bigint").alias("days_observed"),
+        F.sum(F.when(F.col("on_hand_quantity") <= 0, F.col("_days")).otherwise(0))
+        .cast("bigint").alias("stockout_days"),
+    ).withColumn("stockout_share", F.col("stockout_days") / F.col("days_observed"))
+
+
+def dead_stock(closing_stock: DataFrame, sales: DataFrame, quiet_days: int = 90) -> DataFrame:
+    """Stock counted at the closing count with no sale in the ``quiet_days`` before it.
+
+    Per (store, brand) of the closing count with a positive count (the
+    largest count when counted twice): the units, their value at the pair's
+    highest listed price, and the last dated sale on or before the count day,
+    if any.
+    """
+    counts = (
+        closing_stock.where(F.col("store").isNotNull() & F.col("brand").isNotNull())
+        .groupBy(F.col("store").alias("store_id"), F.col("brand").alias("product_id"))
+        .agg(
+            F.max(F.try_to_date("count_date", "yyyy-MM-dd")).alias("count_date"),
+            F.max("on_hand").alias("on_hand"),
+            F.max("price").alias("price"),
+        )
+        .where(F.col("on_hand") > 0)
+    )
+    dated = sales.where(F.col("sales_date").isNotNull()).select(
+        F.col("store_id").cast("bigint").alias("store_id"),
+        F.col("product_id").cast("bigint").alias("product_id"),
+        "sales_date",
+    )
+    last_sale = (
+        dated.join(counts.select("store_id", "product_id", "count_date"), ["store_id", "product_id"])
+        .where(F.col("sales_date") <= F.col("count_date"))
+        .groupBy("store_id", "product_id")
+        .agg(F.max("sales_date").alias("last_sale_date"))
+    )
+    joined = counts.join(last_sale, ["store_id", "product_id"], "left")
+    quiet = F.col("last_sale_date").isNull() | (
+        F.datediff("count_date", "last_sale_date") > quiet_days)
+    return joined.where(quiet).select(
+        "store_id", "product_id", "count_date", "on_hand",
+        (F.col("on_hand") * F.col("price")).alias("value"), "last_sale_date",
+    )

@@ -1,0 +1,23 @@
+-- Days observed and days without stock per product and store, from the
+-- balance started at the opening count (appended to daily_movements.sql).
+, balance AS (
+    SELECT product_id, store_id, date,
+           SUM(qty_in - qty_out) OVER (PARTITION BY product_id, store_id ORDER BY date ASC NULLS LAST) AS moved
+    FROM combined
+), opening AS (
+    SELECT store, brand, max(on_hand) AS counted FROM opening_stock
+    WHERE store IS NOT NULL AND brand IS NOT NULL GROUP BY store, brand
+), dated AS (
+    SELECT b.product_id, b.store_id, b.date, coalesce(o.counted, 0) + b.moved AS on_hand
+    FROM balance b LEFT JOIN opening o ON b.store_id = o.store AND b.product_id = o.brand
+    WHERE b.date IS NOT NULL
+), held AS (
+    SELECT *, date_diff('day', date,
+               coalesce(lead(date) OVER (PARTITION BY product_id, store_id ORDER BY date),
+                        (SELECT max(date) FROM dated) + 1)) AS days
+    FROM dated
+)
+SELECT product_id, store_id, CAST(sum(days) AS BIGINT) AS days_observed,
+       CAST(sum(CASE WHEN on_hand <= 0 THEN days ELSE 0 END) AS BIGINT) AS stockout_days,
+       sum(CASE WHEN on_hand <= 0 THEN days ELSE 0 END) / sum(days) AS stockout_share
+FROM held GROUP BY product_id, store_id

@@ -16,6 +16,7 @@ READ_ONLY_JOBS = [
     "gross_margin_by_product", "price_list_changes", "sales_by_size_band", "late_arrivals",
     "approx_stores_supplied", "lead_time_percentiles", "sales_heavy_hitters", "demand_forecast",
     "reorder_suggestions", "sales_anomaly_flags", "inventory_turnover", "vendor_on_time_rate",
+    "stockout_days", "dead_stock",
 ]
 
 
