@@ -2,6 +2,7 @@
 
 from stockmart.functions.cleaning import (
     NULL_TOKENS,
+    PRODUCT_NULL_TOKENS,
     date_key,
     iso_date_strict,
     md5_key,
@@ -16,6 +17,7 @@ from stockmart.functions.cleaning import (
 
 __all__ = [
     "NULL_TOKENS",
+    "PRODUCT_NULL_TOKENS",
     "date_key",
     "iso_date_strict",
     "md5_key",

@@ -9,30 +9,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Text values a CSV reader of the extracts treats as missing, compared exactly
-# (no trimming, case-sensitive): the default missing-value tokens of the
-# pandas CSV reader.
-NULL_TOKENS = (
-    "",
-    "#N/A",
-    "#N/A N/A",
-    "#NA",
-    "-1.#IND",
-    "-1.#QNAN",
-    "-NaN",
-    "-nan",
-    "1.#IND",
-    "1.#QNAN",
-    "<NA>",
-    "N/A",
-    "NA",
-    "NULL",
-    "NaN",
-    "None",
-    "n/a",
-    "nan",
-    "null",
-)
+# Text values the extracts use for a missing value, compared exactly (no
+# trimming, case-sensitive).
+NULL_TOKENS = ("", "NA", "N/A", "NULL", "null", "NaN", "None")
+# The price list also writes missing descriptions and sizes as these.
+PRODUCT_NULL_TOKENS = NULL_TOKENS + ("n/a", "nan", "#N/A")
 
 # A plain decimal number: optional sign, digits, optional fraction.
 PLAIN_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?$"

@@ -9,8 +9,8 @@ latest_price_list AS (
 products AS (
     SELECT
         CAST(brand AS INTEGER) AS product_id,
-        CASE WHEN description IN ('', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', '1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null') THEN NULL ELSE description END AS description,
-        CASE WHEN size IN ('', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', '1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null') THEN NULL ELSE size END AS size,
+        CASE WHEN description IN ('', 'NA', 'N/A', 'NULL', 'null', 'NaN', 'None', 'n/a', 'nan', '#N/A') THEN NULL ELSE description END AS description,
+        CASE WHEN size IN ('', 'NA', 'N/A', 'NULL', 'null', 'NaN', 'None', 'n/a', 'nan', '#N/A') THEN NULL ELSE size END AS size,
         CASE WHEN regexp_full_match(volume, '[+-]?[0-9]+(\.[0-9]+)?')
              THEN TRY_CAST(round_even(TRY_CAST(volume AS DECIMAL(38, 10)), 0) AS INTEGER) END AS volume,
         CASE WHEN regexp_full_match(classification, '[+-]?[0-9]+(\.[0-9]+)?')
@@ -21,7 +21,7 @@ products AS (
 vendors AS (
     SELECT
         CAST(vendor_number AS INTEGER) AS vendor_id,
-        CASE WHEN vendor_name IN ('', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', '1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null') THEN NULL ELSE vendor_name END AS vendor_name
+        CASE WHEN vendor_name IN ('', 'NA', 'N/A', 'NULL', 'null', 'NaN', 'None') THEN NULL ELSE vendor_name END AS vendor_name
     FROM purchase_lines
     QUALIFY row_number() OVER (PARTITION BY vendor_number ORDER BY line_no) = 1
 ),

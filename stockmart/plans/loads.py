@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stockmart.functions.cleaning import (
+    PRODUCT_NULL_TOKENS,
     iso_date_strict,
     mdy_date_lenient,
     null_token_to_null,
@@ -135,8 +136,8 @@ def product_columns() -> list[Column]:
     """The typed products columns from one price-list row."""
     return [
         required_key("brand", "products").cast("int").alias("product_id"),
-        null_token_to_null("description").alias("description"),
-        null_token_to_null("size").alias("size"),
+        null_token_to_null("description", PRODUCT_NULL_TOKENS).alias("description"),
+        null_token_to_null("size", PRODUCT_NULL_TOKENS).alias("size"),
         plain_number_to_int("volume").alias("volume"),
         plain_number_to_int("classification").alias("classification"),
     ]
