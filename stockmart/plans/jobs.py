@@ -58,9 +58,7 @@ LOAD_NEEDS = {
 def _load_through(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Run ``name``'s load, after the loads it depends on, into a new warehouse."""
     mart = _mart(spark, root, f"load-{name}")
-    for table in BASE_TABLES:
-        if table == name or table in LOAD_NEEDS[name]:
-            mart.load(table)
+    mart.load_tables([t for t in BASE_TABLES if t == name or t in LOAD_NEEDS[name]])
     return mart.base(name)
 
 

@@ -125,13 +125,20 @@ class Mart:
         """
         if fresh:
             self.warehouse.new_generation()
-        for name in BASE_TABLES:
+        self.load_tables(BASE_TABLES)
+        return self.row_counts(BASE_TABLES)
+
+    def load_tables(self, names) -> None:
+        """Load the named base tables in dependency order (see :meth:`ingest`)."""
+        names = [n for n in BASE_TABLES if n in names]
+        for name in names:
             self.warehouse.create_base(name, BASE_SCHEMAS[name])
-        with ThreadPoolExecutor(max_workers=len(self.INDEPENDENT_LOADS)) as pool:
-            early = {n: pool.submit(self._stage, n) for n in self.INDEPENDENT_LOADS}
+        independent = [n for n in names if n in self.INDEPENDENT_LOADS]
+        with ThreadPoolExecutor(max_workers=max(len(independent), 1)) as pool:
+            early = {n: pool.submit(self._stage, n) for n in independent}
         pending = {n: f.result() for n, f in early.items() if f.exception() is None}
         try:
-            for name in BASE_TABLES:
+            for name in names:
                 if name in early:
                     if early[name].exception() is not None:
                         raise early[name].exception()
@@ -141,7 +148,6 @@ class Mart:
         finally:
             for staging in pending.values():
                 self.warehouse.discard(staging)
-        return self.row_counts(BASE_TABLES)
 
     # ------------------------------------------------------------------ history
 
