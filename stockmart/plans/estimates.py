@@ -56,16 +56,16 @@ def lead_time_percentiles(receipts: DataFrame) -> DataFrame:
 def sales_heavy_hitters(sales: DataFrame, share: float = 0.01) -> DataFrame:
     """Products with at least ``share`` of all units sold, with their units and share.
 
-    The total is a one-row aggregate joined to the per-product sums.
+    The total is a scalar subquery, computed once.
     """
     per_product = (
         sales.where(F.col("product_id").isNotNull())
         .groupBy("product_id")
         .agg(F.sum(F.col("quantity").cast("bigint")).alias("units"))
     )
-    total = sales.agg(F.sum(F.col("quantity").cast("bigint")).alias("total"))
+    total = sales.agg(F.sum(F.col("quantity").cast("bigint"))).scalar()
     return (
-        per_product.crossJoin(F.broadcast(total))
+        per_product.withColumn("total", total)
         .where(F.col("units") >= F.lit(share) * F.col("total"))
         .select(
             "product_id",

@@ -373,12 +373,11 @@ def _held_days(balance: DataFrame) -> DataFrame:
     """
     dated = balance.where(F.col("date_id").isNotNull()).withColumn(
         "_day", F.to_date(F.col("date_id").cast("string"), "yyyyMMdd"))
-    last_day = dated.agg(F.max("_day").alias("_last"))
+    last_day = dated.agg(F.max("_day")).scalar()
     w = Window.partitionBy("product_id", "store_id").orderBy("_day")
     return (
-        dated.crossJoin(F.broadcast(last_day))
-        .withColumn("_next", F.lead("_day").over(w))
-        .withColumn("_days", F.datediff(F.coalesce("_next", F.date_add("_last", 1)), "_day"))
+        dated.withColumn("_next", F.lead("_day").over(w))
+        .withColumn("_days", F.datediff(F.coalesce("_next", F.date_add(last_day, 1)), "_day"))
     )
 
 
