@@ -4,8 +4,8 @@ Each job with a fully determined result has a ``.sql`` file beside this module
 named after it. Most of them start from shared common table expressions:
 ``base_tables.sql`` (the six base tables built from the raw extracts),
 ``daily_movements.sql`` (daily receipts and sales aligned by a full outer
-join, the textbook form of the balance) or ``products_history.sql`` / ``stores_history.sql`` (history as a
-single pass). :func:`reference_sql` returns the complete statement; the raw
+join, the textbook form of the balance) or ``products_history.sql`` /
+``stores_history.sql`` (history as a single pass). :func:`reference_sql` returns the complete statement; the raw
 extracts must be visible under their own names. The tests run these
 statements with DuckDB and compare the results with the Spark jobs.
 """
