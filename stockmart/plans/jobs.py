@@ -63,34 +63,47 @@ def _load_through(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def load_products(spark: SparkSession, root: str) -> DataFrame:
+    """Products from one price-list extract (latest by default): first listing per brand,
+    missing-value tokens to NULL, numbers rounded half to even."""
     return _load_through(spark, root, "products").orderBy("product_id")
 
 
 def load_vendors(spark: SparkSession, root: str) -> DataFrame:
+    """Vendors from the purchase lines, named as on each vendor's first line, untrimmed."""
     return _load_through(spark, root, "vendors").orderBy("vendor_id")
 
 
 def load_stores(spark: SparkSession, root: str) -> DataFrame:
+    """Stores from the closing count with trimmed cities; a store with two cities fails the load."""
     return _load_through(spark, root, "stores").orderBy("store_id")
 
 
 def load_purchases(spark: SparkSession, root: str) -> DataFrame:
+    """Order headers from the invoices: distinct, known vendors only, strict ISO dates,
+    numbered by PO."""
     return _load_through(spark, root, "purchases")
 
 
 def load_purchase_items(spark: SparkSession, root: str) -> DataFrame:
+    """Received lines with a known order, store and product, one per matching header, numbered
+    in line order."""
     return _load_through(spark, root, "purchase_items")
 
 
 def load_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Every sales line with a lenient month/day/year date, repeats and orphans kept, numbered
+    in line order."""
     return _load_through(spark, root, "sales")
 
 
 def ingest_base_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Create the six base tables if absent and load them in dependency order; returns row
+    counts."""
     return _mart(spark, root, "ingest").ingest(fresh=False)
 
 
 def fresh_reload(spark: SparkSession, root: str) -> DataFrame:
+    """Reload all base tables into a new generation, history untouched; returns row counts."""
     return _mart(spark, root, "fresh").ingest(fresh=True)
 
 
@@ -105,26 +118,32 @@ def _staging(spark: SparkSession, root: str, table: str) -> DataFrame:
 
 
 def stg_products(spark: SparkSession, root: str) -> DataFrame:
+    """The base tables as views, also published under the `int_` names."""
     return _staging(spark, root, "products")
 
 
 def stg_vendors(spark: SparkSession, root: str) -> DataFrame:
+    """The base tables as views, also published under the `int_` names."""
     return _staging(spark, root, "vendors")
 
 
 def stg_stores(spark: SparkSession, root: str) -> DataFrame:
+    """The base tables as views, also published under the `int_` names."""
     return _staging(spark, root, "stores")
 
 
 def stg_purchases(spark: SparkSession, root: str) -> DataFrame:
+    """The base tables as views, also published under the `int_` names."""
     return _staging(spark, root, "purchases")
 
 
 def stg_purchase_items(spark: SparkSession, root: str) -> DataFrame:
+    """The base tables as views, also published under the `int_` names."""
     return _staging(spark, root, "purchase_items")
 
 
 def stg_sales(spark: SparkSession, root: str) -> DataFrame:
+    """The base tables as views, also published under the `int_` names."""
     return _staging(spark, root, "sales")
 
 
@@ -142,6 +161,7 @@ def fct_inventory_balance_daily(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fct_vendor_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Per vendor, product and order date: units, spend, mean lead time, stores supplied."""
     mart = _mart(spark, root, "vendor-performance")
     return mart.warehouse.publish(
         "fct_vendor_performance", facts.vendor_performance(mart.loads.receipts)
@@ -149,6 +169,7 @@ def fct_vendor_performance(spark: SparkSession, root: str) -> DataFrame:
 
 
 def activity_dates(spark: SparkSession, root: str) -> DataFrame:
+    """Days with any receipt or sale."""
     loads = _loads(spark, root)
     return facts.activity_dates(loads.receipts, loads.sale_rows)
 
@@ -157,33 +178,39 @@ def activity_dates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def products_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """Type-2 history of products (description, size, volume), one run per extract day."""
     mart = _mart(spark, root, "products-history")
     return history.snapshot_products(mart.warehouse, mart.extracts)
 
 
 def stores_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """Type-2 history of store cities over the opening and closing counts."""
     mart = _mart(spark, root, "stores-history")
     return history.snapshot_stores(mart.warehouse, mart.extracts)
 
 
 def dim_product(spark: SparkSession, root: str) -> DataFrame:
+    """Every product version with its hash key, size band and current flag."""
     mart = _mart(spark, root, "dim-product")
     versions = history.snapshot_products(mart.warehouse, mart.extracts)
     return mart.warehouse.publish("dim_product", dimensions.dim_product(versions))
 
 
 def dim_store(spark: SparkSession, root: str) -> DataFrame:
+    """Every store version keyed by its version id, with a current flag."""
     mart = _mart(spark, root, "dim-store")
     versions = history.snapshot_stores(mart.warehouse, mart.extracts)
     return mart.warehouse.publish("dim_store", dimensions.dim_store(versions))
 
 
 def dim_vendors(spark: SparkSession, root: str) -> DataFrame:
+    """Vendors numbered 1..N by vendor id, with two empty contact attributes."""
     mart = _mart(spark, root, "dim-vendors")
     return mart.warehouse.publish("dim_vendors", dimensions.dim_vendors(mart.loads.vendors))
 
 
 def products_as_of(spark: SparkSession, root: str, moment: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Product attributes valid at a chosen moment."""
     versions = history.products_history_backfill(Extracts(spark, root).price_list)
     return reports.products_as_of(dimensions.dim_product(versions), moment)
 
@@ -199,15 +226,18 @@ def _built_mart(spark: SparkSession, root: str, label: str) -> Mart:
 
 
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """The 61 data assertions over the published models, one row each."""
     return _built_mart(spark, root, "quality").quality()
 
 
 def unique_failures(spark: SparkSession, root: str) -> DataFrame:
+    """Every repeated value behind the uniqueness assertions."""
     mart = _built_mart(spark, root, "unique-failures")
     return quality.unique_failure_values(mart.model)
 
 
 def refresh_mart(spark: SparkSession, root: str, run_time: dt.datetime | None = None) -> DataFrame:
+    """Reload, history, models and quality report; row count per published table; restartable."""
     mart = _mart(spark, root, "refresh")
     return mart.refresh(run_time or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
 
@@ -216,16 +246,20 @@ def refresh_mart(spark: SparkSession, root: str, run_time: dt.datetime | None =
 
 
 def orphan_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Sales whose store or product is unknown."""
     loads = _loads(spark, root)
     return diagnostics.orphan_sales(loads.sales, loads.stores, loads.products)
 
 
 def duplicate_stock_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Store and brand pairs counted more than once."""
     x = Extracts(spark, root)
     return diagnostics.duplicate_stock_counts(x.opening_stock, x.closing_stock)
 
 
 def dropped_purchase_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Purchase lines the purchase-item load drops, with the reasons (written to a quarantine
+    table)."""
     mart = _mart(spark, root, "dropped-lines")
     loads = mart.loads
     dropped = diagnostics.dropped_purchase_lines(
@@ -235,34 +269,41 @@ def dropped_purchase_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sales_date_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Sales lines whose date does not parse (written to a quarantine table)."""
     mart = _mart(spark, root, "date-rejects")
     rejects = diagnostics.sales_date_rejects(mart.extracts.daily_sales)
     return mart.warehouse.write_side("sales_date_rejects", rejects)
 
 
 def vendor_name_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Vendor numbers seen under more than one name, and the name kept."""
     return diagnostics.vendor_name_conflicts(Extracts(spark, root).purchase_lines)
 
 
 def store_city_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Stores whose city differs between the two counts."""
     x = Extracts(spark, root)
     return diagnostics.store_city_changes(x.opening_stock, x.closing_stock)
 
 
 def price_list_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Brands listed twice in one extract, and the listing kept."""
     return diagnostics.price_list_duplicates(Extracts(spark, root).price_list)
 
 
 def invoice_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """PO numbers with repeated or conflicting invoice headers."""
     return diagnostics.invoice_repeats(Extracts(spark, root).invoices)
 
 
 def raw_null_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Row, NULL and blank counts for every column of every extract."""
     x = Extracts(spark, root)
     return diagnostics.raw_null_profile({n: x.table(n) for n in EXTRACT_NAMES})
 
 
 def raw_distinct_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct values for every column of every extract."""
     x = Extracts(spark, root)
     return estimates.raw_distinct_profile({n: x.table(n) for n in EXTRACT_NAMES})
 
@@ -271,11 +312,13 @@ def raw_distinct_profile(spark: SparkSession, root: str) -> DataFrame:
 
 
 def excise_tax_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Excise tax, units and revenue per month and product class."""
     loads = _loads(spark, root)
     return reports.excise_tax_monthly(loads.sale_rows, loads.products)
 
 
 def stock_valuation(spark: SparkSession, root: str) -> DataFrame:
+    """Counted units and retail value per store and count day."""
     x = Extracts(spark, root)
     return reports.stock_valuation(x.opening_stock, x.closing_stock)
 
@@ -285,11 +328,13 @@ def _balance(loads: BaseLoads) -> DataFrame:
 
 
 def balance_with_opening_stock(spark: SparkSession, root: str) -> DataFrame:
+    """The daily balance started from the opening count."""
     loads = _loads(spark, root)
     return reports.balance_with_opening_stock(_balance(loads), loads.extracts.opening_stock)
 
 
 def stock_count_variance(spark: SparkSession, root: str) -> DataFrame:
+    """Year-end count against opening stock plus receipts minus sales."""
     loads = _loads(spark, root)
     x = loads.extracts
     return reports.stock_count_variance(
@@ -305,46 +350,56 @@ def stock_position_as_of(
 
 
 def negative_balance_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per store, how often and how far the balance went below zero."""
     return reports.negative_balance_summary(_balance(_loads(spark, root)))
 
 
 def invoice_line_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    """Invoices whose units or dollars disagree with their purchase lines."""
     x = Extracts(spark, root)
     return reports.invoice_line_mismatch(x.invoices, x.purchase_lines)
 
 
 def vendor_payment_days(spark: SparkSession, root: str) -> DataFrame:
+    """Mean days to invoice and to pay per vendor."""
     return reports.vendor_payment_days(_loads(spark, root).headers)
 
 
 def vendor_spend_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Units and spend per vendor and order month."""
     return reports.vendor_spend_monthly(_loads(spark, root).receipts)
 
 
 def store_sales_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Units, revenue and excise tax per store and day."""
     return reports.store_sales_daily(_loads(spark, root).sale_rows)
 
 
 def top_products_per_store(spark: SparkSession, root: str) -> DataFrame:
+    """The ten best-selling products of each store by revenue."""
     return reports.top_products_per_store(_loads(spark, root).sale_rows)
 
 
 def gross_margin_by_product(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue, cost at average purchase cost, and margin per product."""
     loads = _loads(spark, root)
     return reports.gross_margin_by_product(loads.sale_rows, loads.receipts)
 
 
 def price_list_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Brands added, removed or changed between consecutive extracts."""
     return reports.price_list_changes(Extracts(spark, root).price_list)
 
 
 def sales_by_size_band(spark: SparkSession, root: str) -> DataFrame:
+    """Units and revenue per size band of the current product version."""
     loads = _loads(spark, root)
     versions = history.products_history_backfill(loads.extracts.price_list)
     return reports.sales_by_size_band(loads.sale_rows, dimensions.dim_product(versions))
 
 
 def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    """Lines that landed more than two days after the day they describe."""
     x = Extracts(spark, root)
     return reports.late_arrivals(x.daily_sales, x.purchase_lines)
 
@@ -353,14 +408,17 @@ def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_stores_supplied(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct stores per vendor, product and order date."""
     return estimates.approx_stores_supplied(_loads(spark, root).receipts)
 
 
 def lead_time_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median and 90th percentile lead time per vendor."""
     return estimates.lead_time_percentiles(_loads(spark, root).receipts)
 
 
 def sales_heavy_hitters(spark: SparkSession, root: str) -> DataFrame:
+    """Products with at least one percent of all units sold."""
     return estimates.sales_heavy_hitters(_loads(spark, root).sale_rows)
 
 
@@ -396,35 +454,42 @@ def lead_time_model(spark: SparkSession, root: str) -> DataFrame:
 
 
 def demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Daily units per product and store for four weeks after the data, from a weekday profile."""
     return forecasting.demand_forecast(_loads(spark, root).sale_rows)
 
 
 def reorder_suggestions(spark: SparkSession, root: str) -> DataFrame:
+    """Order quantities from balance, recent demand and the main vendor's lead time."""
     loads = _loads(spark, root)
     balance = reports.balance_with_opening_stock(_balance(loads), loads.extracts.opening_stock)
     return forecasting.reorder_suggestions(balance, loads.sale_rows, loads.receipts)
 
 
 def sales_anomaly_flags(spark: SparkSession, root: str) -> DataFrame:
+    """Store and product days far from the pair's previous four weeks."""
     return forecasting.sales_anomaly_flags(_loads(spark, root).sale_rows)
 
 
 def inventory_turnover(spark: SparkSession, root: str) -> DataFrame:
+    """Units sold over the day-weighted mean on-hand balance."""
     loads = _loads(spark, root)
     balance = reports.balance_with_opening_stock(_balance(loads), loads.extracts.opening_stock)
     return reports.inventory_turnover(balance, loads.sale_rows)
 
 
 def vendor_on_time_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Lines received early, within seven days, or later, per vendor."""
     return reports.vendor_on_time_rate(_loads(spark, root).receipts)
 
 
 def stockout_days(spark: SparkSession, root: str) -> DataFrame:
+    """Days observed and days without stock per product and store."""
     loads = _loads(spark, root)
     balance = reports.balance_with_opening_stock(_balance(loads), loads.extracts.opening_stock)
     return reports.stockout_days(balance)
 
 
 def dead_stock(spark: SparkSession, root: str) -> DataFrame:
+    """Year-end stock with no sale in the 90 days before the count."""
     loads = _loads(spark, root)
     return reports.dead_stock(loads.extracts.closing_stock, loads.sale_rows)
