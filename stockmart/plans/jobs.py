@@ -345,6 +345,7 @@ def stock_count_variance(spark: SparkSession, root: str) -> DataFrame:
 def stock_position_as_of(
     spark: SparkSession, root: str, day: dt.date = DEFAULT_POSITION_DAY
 ) -> DataFrame:
+    """On-hand units per product and store at the end of a chosen day (default 2016-06-30)."""
     loads = _loads(spark, root)
     return reports.stock_position_as_of(loads.receipts, loads.sale_rows, day)
 
