@@ -246,12 +246,15 @@ class Mart:
         return counts
 
     def published_counts(self) -> DataFrame:
+        """Row count per published name; names over the same rows are counted once."""
+        canon = {n: self.SAME_DATA.get(n, n) for n in self.PUBLISHED}
         parts = [
             self.model(n).agg(F.count(F.lit(1)).alias("row_count")).select(
-                F.lit(n).alias("table_name"), "row_count")
-            for n in self.PUBLISHED
+                F.lit(n).alias("source"), "row_count")
+            for n in dict.fromkeys(canon.values())
         ]
-        out = parts[0]
+        counted = parts[0]
         for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
+            counted = counted.unionByName(p)
+        names = self.spark.createDataFrame(list(canon.items()), "table_name string, source string")
+        return F.broadcast(names).join(counted, "source").select("table_name", "row_count")
