@@ -114,9 +114,9 @@ def quality_report(
     maps a model to another published over the same rows (an intermediate
     view and its staging view, a table published under two names); an
     assertion that is identical after that mapping is evaluated once and
-    reported under every name. All not_null assertions of a model share one
-    scan; unique, relationship and accepted-values assertions are one
-    aggregation each.
+    reported under every name. A model's unique and not_null assertions
+    share one aggregation; relationship and accepted-values assertions are
+    one aggregation each.
     """
     same = same_data or {}
 
@@ -131,20 +131,16 @@ def quality_report(
     keys = list(groups)
     parts = []
     not_null: dict[str, list[tuple[int, str]]] = {}
+    unique: dict[str, tuple[int, str]] = {}
     for i, key in enumerate(keys):
         if key[2] == "not_null":
             not_null.setdefault(key[0], []).append((i, key[1]))
+        elif key[2] == "unique" and key[0] not in unique:
+            unique[key[0]] = (i, key[1])
         else:
             parts.append(_failures(model, key).select(F.lit(i).alias("check_id"), "failures"))
-    for name, cols in not_null.items():
-        counts = model(name).agg(
-            *[F.count_if(F.col(c).isNull()).alias(f"n{i}") for i, c in cols]
-        )
-        rows = F.array(*[
-            F.struct(F.lit(i).alias("check_id"), F.col(f"n{i}").cast("bigint").alias("failures"))
-            for i, _ in cols
-        ])
-        parts.append(counts.select(F.explode(rows).alias("r")).select("r.check_id", "r.failures"))
+    for name in sorted(set(not_null) | set(unique)):
+        parts.append(_model_counts(model(name), unique.get(name), not_null.get(name, [])))
     computed = parts[0]
     for p in parts[1:]:
         computed = computed.unionByName(p)
@@ -160,6 +156,37 @@ def quality_report(
     )
 
 
+def _model_counts(df: DataFrame, unique: tuple[int, str] | None, not_null: list) -> DataFrame:
+    """A model's unique and not_null failure counts from one aggregation.
+
+    With a unique column, rows are grouped by it once (combining map-side);
+    the groups give both the repeated values and, summed, the NULL counts of
+    the other columns. Returns (check_id, failures) rows.
+    """
+    if unique is None:
+        counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(f"n{i}") for i, c in not_null])
+    else:
+        uid, ucol = unique
+        grouped = df.groupBy(ucol).agg(
+            F.count(F.lit(1)).alias("_rows"),
+            *[F.count_if(F.col(c).isNull()).alias(f"g{i}") for i, c in not_null if c != ucol],
+        )
+        counts = grouped.agg(
+            F.count_if(F.col(ucol).isNotNull() & (F.col("_rows") > 1)).alias(f"n{uid}"),
+            *[
+                (F.coalesce(F.sum(F.when(F.col(ucol).isNull(), F.col("_rows"))), F.lit(0))
+                 if c == ucol else F.coalesce(F.sum(f"g{i}"), F.lit(0))).alias(f"n{i}")
+                for i, c in not_null
+            ],
+        )
+    ids = ([unique[0]] if unique else []) + [i for i, _ in not_null]
+    rows = F.array(*[
+        F.struct(F.lit(i).alias("check_id"), F.col(f"n{i}").cast("bigint").alias("failures"))
+        for i in ids
+    ])
+    return counts.select(F.explode(rows).alias("r")).select("r.check_id", "r.failures")
+
+
 def unique_failure_values(model: Callable[[str], DataFrame]) -> DataFrame:
     """Every repeated value behind the unique assertions, with its occurrences."""
     parts = []
