@@ -37,3 +37,14 @@ def lookup(rows: DataFrame, table: DataFrame, keys: list[str], how: str = "left"
     salted = rows.withColumn("_salt", F.pmod(F.monotonically_increasing_id(), F.lit(salts)).cast("int"))
     copies = table.withColumn("_salt", F.explode(F.array(*map(F.lit, range(salts)))))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
+def keyed(docs: DataFrame, key: str, text: str) -> DataFrame:
+    """Add ``_id`` and ``_hash``, which together name a row by its key and text.
+
+    Rows that agree in both are repeats of one document and are treated alike.
+    """
+    return docs.withColumns({
+        "_id": F.coalesce(F.col(key).cast("string"), F.lit("")),
+        "_hash": F.xxhash64(F.coalesce(F.col(text), F.lit(""))),
+    })
