@@ -8,10 +8,12 @@ import numpy as np
 def pack(values: np.ndarray) -> bytes:
     """Differences of neighbours, all first bytes first: slowly growing numbers become runs of zeros."""
     steps = np.diff(values.astype(np.int64), prepend=np.int64(0))
+    steps = (steps << 1) ^ (steps >> 63)  # small negative numbers are small too
     return np.ascontiguousarray(steps.view(np.uint8).reshape(-1, 8).T).tobytes()
 
 
 def unpack(data: bytes) -> np.ndarray:
     """The int64 array that ``pack`` was given."""
     planes = np.frombuffer(data, np.uint8).reshape(8, -1)
-    return np.cumsum(np.ascontiguousarray(planes.T).view(np.int64).ravel())
+    steps = np.ascontiguousarray(planes.T).view(np.uint64).ravel()
+    return np.cumsum((steps >> np.uint64(1)).view(np.int64) ^ -(steps & np.uint64(1)).view(np.int64))

@@ -55,23 +55,22 @@ def suffixes(hashes: np.ndarray, starts: np.ndarray, width: int) -> tuple[np.nda
     return at, found[at] ^ (found[at] >> np.uint64(29))
 
 
-def smallest_document(nodes: np.ndarray, documents: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Of each suffix: the smallest document below its node; and the order that sorts by node, then document."""
+def smallest_document(nodes: np.ndarray, documents: np.ndarray) -> np.ndarray:
+    """For each suffix the smallest document below its node."""
     order = np.lexsort((documents, nodes))
     ordered = nodes[order]
     first = np.concatenate([[True], ordered[1:] != ordered[:-1]]) if len(order) else np.empty(0, bool)
     least = np.empty(len(nodes), np.int64)
-    least[order] = documents[order][first][np.cumsum(first) - 1] if len(order) else 0
-    return least, order[first]
+    if len(order):
+        least[order] = documents[order][first][np.cumsum(first) - 1]
+    return least
 
 
-def _flagged(at: np.ndarray, starts: np.ndarray, ids: np.ndarray, keys: np.ndarray) -> pa.RecordBatch:
-    """For suffix positions in a batch, ascending: a row for each document with the positions in it."""
-    document = np.searchsorted(starts, at, side="right") - 1
+def _flagged(document: np.ndarray, place: np.ndarray, ids: np.ndarray, keys: np.ndarray) -> pa.RecordBatch:
+    """For places in documents, in order: a row for each document with its places."""
     begin = np.flatnonzero(np.diff(document, prepend=-1))
     which = document[begin]
-    places = pa.ListArray.from_arrays(pa.array(np.append(begin, len(at)), pa.int32()),
-                                      pa.array(at - starts[document], pa.int32()))
+    places = pa.ListArray.from_arrays(pa.array(np.append(begin, len(place)), pa.int32()), pa.array(place, pa.int32()))
     return pa.record_batch({"id": pa.array(ids[which]), "key": pa.array(keys[which]), "places": places})
 
 
@@ -99,45 +98,41 @@ def repeated_places(docs: DataFrame, width: int, groups: int) -> DataFrame:
     def within(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for hashes, starts, ids, keys in _batches(batches):
             at, nodes = suffixes(hashes, starts, width)
-            owner = ids[np.searchsorted(starts, at, side="right") - 1]
-            least, _ = smallest_document(nodes, owner)
-            yield _flagged(at[least < owner], starts, ids, keys)
+            document = np.searchsorted(starts, at, side="right") - 1
+            again = smallest_document(nodes, ids[document]) < ids[document]
+            yield _flagged(document[again], (at - starts[document])[again], ids, keys)
 
     def subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for hashes, starts, ids, keys in _batches(batches):
             at, nodes = suffixes(hashes, starts, width)
-            owner = ids[np.searchsorted(starts, at, side="right") - 1]
-            least, _ = smallest_document(nodes, owner)
-            own = least == owner  # of equal ids, every row hands its suffixes on
-            at, nodes = at[own], nodes[own]
+            document = np.searchsorted(starts, at, side="right") - 1
+            own = smallest_document(nodes, ids[document]) == ids[document]
+            document, place, nodes = document[own], (at - starts[document])[own], nodes[own]
             group = (nodes % np.uint64(groups)).astype(np.int64)
             order = np.argsort(group, kind="stable")
-            bounds = np.searchsorted(group[order], np.arange(groups + 1))
-            for g in range(groups):
-                part = order[bounds[g] : bounds[g + 1]]
-                if len(part):
-                    yield pa.record_batch({
-                        "group": pa.array([g], pa.int32()), "nodes": pa.array([nodes[part].tobytes()], pa.binary()),
-                        **{name: pa.array([pack(x)], pa.binary()) for name, x in
-                           (("at", at[part]), ("starts", starts), ("ids", ids), ("keys", keys))}})
+            numbers, begin = np.unique(group[order], return_index=True)
+            for g, part in zip(numbers.tolist(), np.split(order, begin[1:])):
+                present, which = np.unique(document[part], return_inverse=True)
+                yield pa.record_batch({
+                    "group": pa.array([g], pa.int32()), "nodes": pa.array([nodes[part].tobytes()], pa.binary()),
+                    **{name: pa.array([pack(x)], pa.binary()) for name, x in (
+                        ("document", which), ("place", place[part]), ("ids", ids[present]), ("keys", keys[present]))}})
 
     def across(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = [row for batch in batches for row in batch.to_pylist()]
-        for g in {p["group"] for p in parts}:
-            own = [p for p in parts if p["group"] == g]
-            documents = []
-            for p in own:
-                p["starts"], p["ids"], p["at"] = unpack(p["starts"]), unpack(p["ids"]), unpack(p["at"])
-                documents.append(p["ids"][np.searchsorted(p["starts"], p["at"], side="right") - 1])
-            owner = np.concatenate(documents)
-            least, _ = smallest_document(np.concatenate([np.frombuffer(p["nodes"], np.uint64) for p in own]), owner)
-            repeated = np.split(least < owner, np.cumsum([len(d) for d in documents])[:-1])
-            for p, flags in zip(own, repeated):
-                if flags.any():
-                    yield _flagged(p["at"][flags], p["starts"], p["ids"], unpack(p["keys"]))
+        held: dict[int, list[dict]] = {}
+        for batch in batches:
+            for row in batch.to_pylist():
+                held.setdefault(row["group"], []).append(row)
+        for parts in held.values():
+            documents = [unpack(p["document"]) for p in parts]
+            owner = np.concatenate([unpack(p["ids"])[d] for p, d in zip(parts, documents)])
+            again = smallest_document(np.concatenate([np.frombuffer(p["nodes"], np.uint64) for p in parts]), owner) < owner
+            for p, d, own in zip(parts, documents, np.split(again, np.cumsum([len(d) for d in documents])[:-1])):
+                if own.any():
+                    yield _flagged(d[own], unpack(p["place"])[own], unpack(p["ids"]), unpack(p["keys"]))
 
     shared = docs.mapInArrow(
-        subtrees, "group int, nodes binary, at binary, starts binary, ids binary, keys binary"
+        subtrees, "group int, nodes binary, document binary, place binary, ids binary, keys binary"
     ).repartition(groups, "group")
     return docs.mapInArrow(within, schema).union(shared.mapInArrow(across, schema))
 
