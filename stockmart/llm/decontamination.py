@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockmart.llm.text import keyed, words
+from stockmart.llm.text import keyed, once, words
 
 WINDOW = 8
 ENOUGH = 13  # matching words that give an item away, or half of a shorter item
@@ -55,7 +55,7 @@ def _windows(hashes: str) -> Column:
 
 def template_windows(texts: DataFrame, text: str, keep: list[str]) -> DataFrame:
     """One row for each window: the ``keep`` columns, ``at`` (its first word) and ``window`` (its hash)."""
-    hashed = texts.withColumn("_hashes", F.transform(plain_words(text), lambda w: F.xxhash64(template(w))))
+    hashed = texts.withColumn("_hashes", once(F.transform(plain_words(text), lambda w: F.xxhash64(template(w)))))
     return hashed.select(*keep, F.posexplode(_windows("_hashes")).alias("at", "window"))
 
 
@@ -84,14 +84,14 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id"
         F.min("_asked_at").alias("start"), F.max("_asked_at").alias("end"),
         F.count_distinct("_asked_at").alias("n"))
     with_words = aligned.join(
-        items.select("_item", plain_words("_asked").alias("_item_words")), "_item").join(
-        slim.dropDuplicates(["_id", "_hash"]), ["_id", "_hash"]).withColumn("_words", plain_words(text))
+        items.select("_item", once(plain_words("_asked")).alias("_item_words")), "_item").join(
+        slim.dropDuplicates(["_id", "_hash"]), ["_id", "_hash"]).withColumn("_words", once(plain_words(text)))
     pairs = F.filter(
         F.transform(F.sequence("start", F.col("end") + WINDOW - 1), lambda i: F.struct(
             F.get("_item_words", i).alias("a"), F.get("_words", i + F.col("shift")).alias("b"))),
         lambda p: _is_slot(template(p["a"])) & (template(p["a"]) == template(p["b"])))
-    slots = with_words.withColumn("_slots", F.array_distinct(F.transform(pairs, lambda p: F.struct(
-        F.lower(p["a"]).alias("a"), F.lower(p["b"]).alias("b")))))
+    slots = with_words.withColumn("_slots", once(F.array_distinct(F.transform(pairs, lambda p: F.struct(
+        F.lower(p["a"]).alias("a"), F.lower(p["b"]).alias("b"))))))
     one_to_one = (F.size("_slots") == F.size(F.array_distinct("_slots.a"))) & (
         F.size("_slots") == F.size(F.array_distinct("_slots.b")))
     matching = F.least(F.col("end") - F.col("start") + WINDOW, F.col("n") * WINDOW)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockmart.llm.text import SPACES, keyed, lookup
+from stockmart.llm.text import SPACES, keyed, lookup, once
 
 
 def chunks(text: Column | str) -> Column:
@@ -56,7 +56,7 @@ def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "
     may end up empty. Null texts stay null. Rows that agree in key and text
     count as one document and keep the same lines.
     """
-    cut = keyed(docs, key, text).withColumn("_chunks", chunks(text))
+    cut = keyed(docs, key, text).withColumn("_chunks", once(chunks(text)))
     found = cut.join(repeated_chunks(cut), ["_id", "_hash"], "left")
     gone = F.coalesce("_removed", F.array().cast("array<int>"))
     kept = F.filter("_chunks", lambda c: ~F.array_contains(gone, c["line"]))

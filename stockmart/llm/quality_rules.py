@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockmart.llm.text import SPACES, words
+from stockmart.llm.text import SPACES, once, words
 
 # The most frequent function words of each language.
 COMMON_WORDS = {
@@ -64,20 +64,20 @@ def base_counts(docs: DataFrame, text: str = "text") -> DataFrame:
     """Add ``_base``: the counts that the simple rules use, as one struct."""
     value = F.coalesce(F.col(text), F.lit(""))
     lines = F.filter(F.split(value, "\n"), lambda x: F.length(F.translate(x, SPACES, "")) > 0)
-    found = docs.withColumn("_words", words(text)).withColumn("_lines", lines)
-    found = found.withColumn("_windows", sorted_windows(F.col("_words")))
+    found = docs.withColumn("_words", once(words(text))).withColumn("_lines", once(lines))
+    found = found.withColumn("_windows", once(sorted_windows(F.col("_words"))))
     windows = F.col("_windows")
     twice = F.filter(windows, lambda w, i: (F.get(windows, i + 1)["h"] == w["h"])
                      | F.coalesce(F.get(windows, i - 1)["h"] == w["h"], F.lit(False)))
-    found = found.withColumn("_at", F.transform(twice, lambda w: w["at"]))
+    found = found.withColumn("_at", once(F.transform(twice, lambda w: w["at"])))
     covered = F.array_union(F.array_union("_at", _shifted("_at", 1)), _shifted("_at", 2))
-    return found.withColumn("_base", F.struct(
+    return found.withColumn("_base", once(F.struct(
         F.size("_words").cast("long").alias("n_words"),
         F.length(F.translate(value, SPACES, "")).cast("long").alias("word_chars"),
         (F.length(value) - F.length(F.translate(value, SYMBOLS, ""))).cast("long").alias("n_symbols"),
         (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
         F.size(covered).cast("long").alias("n_repeat_words"),
-    )).drop("_words", "_lines", "_windows", "_at")
+    ))).drop("_words", "_lines", "_windows", "_at")
 
 
 def histograms(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -88,17 +88,17 @@ def histograms(docs: DataFrame, text: str = "text") -> DataFrame:
     plain = F.translate(F.lower(value), "\t\n\x0b\x0c\r.,;:!?'\"()", " " * 15)
     every = list(dict.fromkeys(w for found in COMMON_WORDS.values() for w in found))
     found = (
-        docs.withColumn("_counts", counts)
-        .withColumn("_plain", F.array_remove(F.split(plain, " "), ""))
-        .withColumn("_known", F.filter("_plain", lambda w: w.isin(every)))
+        docs.withColumn("_counts", once(counts))
+        .withColumn("_plain", once(F.array_remove(F.split(plain, " "), "")))
+        .withColumn("_known", once(F.filter("_plain", lambda w: w.isin(every))))
     )
     rest = size - F.aggregate("_counts", F.lit(0.0), lambda a, x: a + x)
     each = [_count("_known", word) for word in every]
     return found.withColumn(
-        "_classes", F.transform(F.concat("_counts", F.array(rest)), lambda x: x / F.greatest(size, F.lit(1)))
+        "_classes", once(F.transform(F.concat("_counts", F.array(rest)), lambda x: x / F.greatest(size, F.lit(1))))
     ).withColumn(
-        "_common", F.transform(F.array(*each, F.size("_plain") - F.size("_known")),
-                               lambda x: x / F.greatest(F.size("_plain"), F.lit(1))),
+        "_common", once(F.transform(F.array(*each, F.size("_plain") - F.size("_known")),
+                                    lambda x: x / F.greatest(F.size("_plain"), F.lit(1)))),
     ).drop("_counts", "_plain", "_known")
 
 
@@ -137,8 +137,8 @@ def rate(docs: DataFrame, text: str = "text", lang: str = "lang", verdict: str =
     failed = (base["n_words"] < MIN_WORDS) | (
         100 * base["n_repeat_words"] > MAX_REPEATED_PERCENT * base["n_words"])
     rated = described.join(F.broadcast(references)).withColumns({
-        "_class_distance": nearest("_classes", "_mean_classes"),
-        "_word_distance": nearest("_common", "_mean_common"),
+        "_class_distance": once(nearest("_classes", "_mean_classes")),
+        "_word_distance": once(nearest("_common", "_mean_common")),
     })
     allowed = MAX_DISTANCE + SHORT_ALLOWANCE / F.sqrt(F.greatest(base["n_words"], F.lit(1)))
     near = F.col("_class_distance") + F.col("_word_distance") <= allowed

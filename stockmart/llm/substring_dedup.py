@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stockmart.llm.packing import pack, unpack
-from stockmart.llm.text import word_hashes, words
+from stockmart.llm.text import once, word_hashes, words
 
 BATCH_WORDS = 4_000_000
 GROUP_WORDS = 4_000_000
@@ -171,7 +171,7 @@ def remove_repeated_substrings(docs: DataFrame, key: str = "doc_id", text: str =
     hashed = own.select(F.col("_id").alias("id"), F.col("_key").alias("key"), word_hashes(words(text)).alias("words"))
     places = repeated_places(hashed, width, groups).groupBy(F.col("id").alias("_id"), F.col("key").alias("_key")).agg(
         F.flatten(F.collect_list("places")).alias("_places"))
-    found = own.join(places, ["_id", "_key"], "left").withColumn("_words", words(text))
+    found = own.join(places, ["_id", "_key"], "left").withColumn("_words", once(words(text)))
     hit: Column = F.col("_places").isNotNull()
     left = found.withColumn("_left", _without(F.when(hit, F.col("_words")), F.col("_places"), F.lit(width)))
     return left.withColumns({

@@ -16,6 +16,15 @@ def words(text: Column | str) -> Column:
     return F.array_remove(F.split(flat, " "), "")
 
 
+def once(value: Column | str) -> Column:
+    """The same value, computed once for each row.
+
+    Spark copies deterministic expressions into the filters and lambdas that
+    read them, where they would run again for every use or even every element.
+    """
+    return F.when(F.monotonically_increasing_id() >= 0, F.col(value) if isinstance(value, str) else value)
+
+
 def ascii_lower(text: Column | str) -> Column:
     """The text with A-Z in lower case and every other character as it is."""
     upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
