@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockmart.llm.components import components
-from stockmart.llm.text import ascii_lower, lookup, word_hashes, words
+from stockmart.llm.text import ascii_lower, word_hashes, words
 from stockmart.session import checkpoint_dir
 
 COORDINATES = 16
@@ -123,10 +123,9 @@ def verified(pairs: DataFrame, docs: DataFrame, key: str, text: str, width: int,
             found.append(100 * common >= percent * (len(x) + len(y) - common))
         return pa.array(found, pa.bool_())
 
-    needed = pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "key")
-    texts = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text")).join(needed, "key", "left_semi")
-    left = lookup(pairs, texts.toDF("a", "text_a"), ["a"], "inner", salts=4)
-    both = lookup(left, texts.toDF("b", "text_b"), ["b"], "inner", salts=4)
+    texts = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
+    wanted = lambda side: texts.join(pairs.select(F.col(side).alias("key")).distinct(), "key", "left_semi").toDF(side, f"text_{side}")
+    both = pairs.join(wanted("a"), "a").join(wanted("b"), "b")
     return both.where(similar(_document_words("text_a"), _document_words("text_b"))).select("a", "b").distinct()
 
 
@@ -145,31 +144,30 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wi
     sets = described(docs, key, text, width, percent).checkpoint()
     classes = sets.where("size > 0").groupBy("size", "sum1", "sum2").agg(F.min("key").alias("node"))
     nodes = sets.join(classes.select(F.col("node").alias("key")).distinct(), "key", "left_semi").where("size > 0")
-    points = nodes.select(F.col("key").alias("node"), F.struct("size", "counts").alias("point")).dropDuplicates(["node"])
+    points = nodes.select(F.col("key").alias("node"), F.struct("size", "counts").alias("point")).dropDuplicates(["node"]).checkpoint()
     entries = nodes.select(F.col("key").alias("node"), F.explode("blocks").alias("block"))
     # Near copies share most of their blocks; blocks with the same members count once.
     blocks = entries.groupBy("block").agg(
         F.min("node").alias("least"), F.max("node").alias("most"), F.count("*").alias("n"),
         F.bit_xor(F.xxhash64("node")).alias("members"),
     ).where("least != most").groupBy("least", "most", "n", "members").agg(F.min("block").alias("block"))
-    members = lookup(entries, blocks.select("block", "least"), ["block"], "inner").distinct().checkpoint()
+    members = entries.join(blocks.select("block", "least"), "block").distinct().checkpoint()
 
     def close(pairs: DataFrame) -> DataFrame:
-        left = lookup(pairs, points.toDF("a", "p"), ["a"], "inner", salts=4)
-        both = lookup(left, points.toDF("b", "q"), ["b"], "inner", salts=4)
-        return verified(both.where(_can_overlap("p", "q", percent)).select("a", "b"), docs, key, text, width, percent)
+        both = pairs.join(points.toDF("a", "p"), "a").join(points.toDF("b", "q"), "b")
+        near = both.where(_can_overlap("p", "q", percent)).select("a", "b").checkpoint()
+        return verified(near, docs, key, text, width, percent).checkpoint()
 
-    first = close(members.where("node != least").select(F.col("node").alias("a"), F.col("least").alias("b")).distinct())
-    links = first.checkpoint()
+    links = close(members.where("node != least").select(F.col("node").alias("a"), F.col("least").alias("b")).distinct())
     found = components(links)
     labelled = members.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    mixed_blocks = labelled.groupBy("block").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y")
-    more = close(further_pairs(lookup(labelled, mixed_blocks.select("block"), ["block"], "inner").join(points, "node"), percent))
-    more = more.checkpoint()
-    found = components(links.union(more)) if not more.isEmpty() else found
+    split = labelled.groupBy("block").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y")
+    unsettled = labelled.join(split.select("block"), "block").join(points, "node").checkpoint()
+    if not unsettled.isEmpty():
+        found = components(links.union(close(further_pairs(unsettled, percent))))
     resolved = classes.join(found, "node", "left").select(
         "size", "sum1", "sum2", F.coalesce("component", "node").alias("component"))
-    return lookup(sets.select("key", "size", "sum1", "sum2"), resolved, ["size", "sum1", "sum2"]).select(
+    return sets.select("key", "size", "sum1", "sum2").join(resolved, ["size", "sum1", "sum2"], "left").select(
         F.col("key").alias(key), F.col("size").alias(size), F.coalesce("component", "key").alias(component))
 
 

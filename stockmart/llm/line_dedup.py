@@ -43,7 +43,7 @@ def repeated_chunks(docs: DataFrame) -> DataFrame:
     again = every.groupBy("digest").agg(F.min("place").alias("a"), F.max("place").alias("b")).where("a != b")
     candidates = lookup(every, again.select("digest"), ["digest"], "inner")
     first = candidates.groupBy("passage").agg(F.min("place").alias("first"))
-    return lookup(candidates, first, ["passage"], "inner").where("place != first").groupBy(
+    return candidates.join(first, "passage").where("place != first").groupBy(
         "place._id", "place._hash").agg(F.collect_set("place.line").alias("_removed"))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SPACES = " \t\n\x0b\x0c\r"
-SALTS = 32
+SALTS = 8
 
 
 def words(text: Column | str) -> Column:
