@@ -16,10 +16,10 @@ NULL_TOKENS = ("", "NA", "N/A", "NULL", "null", "NaN", "None")
 PRODUCT_NULL_TOKENS = NULL_TOKENS + ("n/a", "nan", "#N/A")
 
 # A plain decimal number: optional sign, digits, optional fraction.
-PLAIN_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+PLAIN_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 # Month/day/year with one- or two-digit month and day and a four-digit year.
-MDY_DATE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
-ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+MDY_DATE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
+ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 # Leading or trailing Unicode white space (blank, tab, no-break space, ...).
 EDGE_SPACE = r"(?U)^\s+|\s+$"
 
@@ -44,7 +44,7 @@ def plain_number_to_int(c: Column | str) -> Column:
     large for INT) becomes NULL.
     """
     c = _col(c)
-    rounded = F.bround(c.try_cast("decimal(38,10)"), 0)
+    rounded = F.bround(c.try_cast("decimal(38,28)"), 0)
     return F.when(c.rlike(PLAIN_NUMBER), rounded.try_cast("int")).otherwise(
         F.lit(None).cast("int")
     )

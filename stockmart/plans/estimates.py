@@ -76,11 +76,11 @@ def sales_heavy_hitters(sales: DataFrame, share: float = 0.01) -> DataFrame:
 
 
 def _sketchable(df: DataFrame, c: str):
-    """Integers and text go into the sketch as they are; other types as their text form."""
-    kind = df.schema[c].dataType
-    if isinstance(kind, (T.IntegerType, T.LongType, T.StringType)):
+    """Integers go into the sketch as they are, all else as text behind a fixed sign:
+    the sketch would leave out empty text."""
+    if isinstance(df.schema[c].dataType, (T.IntegerType, T.LongType)):
         return F.col(c)
-    return F.col(c).cast("string")
+    return F.concat(F.lit("="), F.col(c).cast("string"))
 
 
 def distinct_profile(table_name: str, df: DataFrame) -> DataFrame:

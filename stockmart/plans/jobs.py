@@ -96,10 +96,10 @@ def load_sales(spark: SparkSession, root: str) -> DataFrame:
     return _load_through(spark, root, "sales")
 
 
-def ingest_base_tables(spark: SparkSession, root: str) -> DataFrame:
-    """Create the six base tables if absent and load them in dependency order; returns row
-    counts."""
-    return _mart(spark, root, "ingest").ingest(fresh=False)
+def ingest_base_tables(spark: SparkSession, root: str, fresh: bool = False) -> DataFrame:
+    """Create the six base tables if absent (or anew, if ``fresh``) and load them in
+    dependency order; returns row counts."""
+    return _mart(spark, root, "ingest").ingest(fresh=fresh)
 
 
 def fresh_reload(spark: SparkSession, root: str) -> DataFrame:

@@ -160,10 +160,10 @@ class Mart:
         return products, stores
 
     def reload_and_snapshot(self) -> None:
-        """Fresh reload of the base tables alongside the history runs, which read
-        only the extracts; both finish before any model is built."""
-        self.warehouse.entries("generation", "base")
-        run_together(lambda: self.ingest(fresh=True), self.snapshot)
+        """Fresh reload of the base tables, then the history runs: a reload that fails
+        leaves the history as it was."""
+        self.ingest(fresh=True)
+        self.snapshot()
 
     # ------------------------------------------------------------------ models
 

@@ -1,12 +1,12 @@
 """Reference SQL for the jobs, written independently in DuckDB's dialect.
 
-Each job with a fully determined result has a ``.sql`` file beside this module
-named after it. Most of them start from shared common table expressions:
-``base_tables.sql`` (the six base tables built from the raw extracts),
-``daily_movements.sql`` (daily receipts and sales aligned by a full outer
-join, the textbook form of the balance) or ``products_history.sql`` /
-``stores_history.sql`` (history as a single pass). :func:`reference_sql` returns the complete statement; the raw
-extracts must be visible under their own names. The tests run these
+Most jobs with a fully determined result have a ``.sql`` file beside this module
+named after them. Most of them start from shared common table expressions:
+``base_tables.sql`` (the six base tables built from the raw extracts) or
+``products_history.sql`` / ``stores_history.sql`` (history as a single pass).
+:func:`reference_sql` returns the complete statement; the raw extracts must be
+visible under their own names. The stock balance, the vendor fact and the
+reports on them are tested against plain Python instead. The tests run these
 statements with DuckDB and compare the results with the Spark jobs.
 """
 
@@ -18,14 +18,8 @@ _HERE = Path(__file__).parent
 
 # The shared prefix each statement is appended to.
 _PREFIX: dict[str, tuple[str, ...]] = {
-    "fct_inventory_balance_daily": ("base_tables", "daily_movements"),
-    "balance_with_opening_stock": ("base_tables", "daily_movements"),
-    "negative_balance_summary": ("base_tables", "daily_movements"),
-    "inventory_turnover": ("base_tables", "daily_movements"),
-    "stockout_days": ("base_tables", "daily_movements"),
     "dead_stock": ("base_tables",),
     "vendor_on_time_rate": ("base_tables",),
-    "fct_vendor_performance": ("base_tables",),
     "activity_dates": ("base_tables",),
     "stg_products": ("base_tables",),
     "stg_vendors": ("base_tables",),
@@ -67,8 +61,6 @@ _PREFIX: dict[str, tuple[str, ...]] = {
     "invoice_line_mismatch": (),
     "price_list_changes": (),
     "late_arrivals": (),
-    "quality_report": (),
-    "unique_failures": (),
 }
 
 REFERENCE_QUERIES = tuple(sorted(_PREFIX))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from conftest import data
 from stockmart.plans import jobs
+from stockmart.plans.estimates import distinct_profile
 from stockmart.plans.loads import BaseLoads
 from stockmart.sources.extracts import EXTRACT_NAMES, Extracts
 
@@ -64,3 +65,8 @@ def test_heavy_hitters_find_every_product_above_one_percent(spark, loads):
             assert abs(got[r.product_id].units_estimate - r.u) <= 0.001 * total
         if share < 0.009:
             assert r.product_id not in got
+
+
+def test_distinct_profile_counts_empty_text(spark):
+    df = spark.createDataFrame([("",), ("a",), ("b",), (None,)], "t string")
+    assert round(distinct_profile("x", df).first().distinct_estimate) == 3

@@ -6,6 +6,7 @@ import hashlib
 import pytest
 from pyspark.sql import functions as F
 
+from stockmart.functions.cleaning import plain_number_to_int
 from stockmart.functions import cleaning as c
 
 
@@ -74,3 +75,10 @@ def test_utc_day_and_hour_ignore_the_session_zone(spark):
         assert row.h == "2016-01-01 18:00"  # the same instant shown in the session zone
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_numbers_end_with_the_text_and_are_rounded_once(spark):
+    texts = ["750\n", "162.50000000001", "162.5", "163.5", "2147483648", "750"]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    found = df.orderBy("i").select(plain_number_to_int("t")).collect()
+    assert [r[0] for r in found] == [None, 163, 162, 164, None, 750]
