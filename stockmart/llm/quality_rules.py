@@ -130,7 +130,8 @@ def rate(docs: DataFrame, text: str = "text", lang: str = "lang", verdict: str =
     already named like the verdict is replaced.
     """
     described = histograms(base_counts(docs, text), text)
-    references = language_references(histograms(base_counts(docs.select(text, lang), text), text), lang)
+    sized = docs.select(text, lang).withColumn("_base", F.struct(F.size(words(text)).alias("n_words")))
+    references = language_references(histograms(sized, text), lang)
     nearest = lambda own, mean: F.coalesce(F.array_min(
         F.transform("_references", lambda r: distance(F.col(own), r[mean]))), F.lit(0.0))
     base = F.col("_base")
