@@ -24,7 +24,9 @@ def test_each_stage_takes_effect(spark, tmp_path):
     docs.write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([(1, asked)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     found = {r.doc_id: r for r in run(spark, str(tmp_path)).collect()}
-    assert set(found) == {*range(60), 100, 104, 105} - ({100} if 100 not in found else set())
+    # The near copy loses its repeated lines first; what is left of it may stay.
+    assert set(found) - {100} == {*range(60), 104, 105}
+    assert 100 not in found or len(found[100].text) < len(near)
     assert all(r.round_trip and r.n_chars == len(r.text) and (r.token_ids or not r.text) for r in found.values())
     assert len(found[105].text) + len(found[104].text) < len(rows[-1][1]) + len(rows[-2][1]) - len(shared) / 2
     assert not set(found[5].text.split("\n")) - set(clean[5].split("\n"))
