@@ -2,15 +2,16 @@
 
 The n-grams of a document are hashed into groups. Two sets that are similar
 enough differ in at most k n-grams; with more than k groups, some group holds
-exactly the same n-grams in both. So documents meet in a block for each group's content,
-and no similar pair is missed. Within the blocks the counts by group are points
-of a tree: leaves are boxes of points, and the sum of coordinate minima bounds
-the overlap, first of two boxes, then of two points. Only pairs that pass are
-verified on their full n-grams.
-
-Equal sets are one node from the start. Each block first compares all nodes
-with its smallest, which already connects a group of near copies; only blocks
-that still hold several components are searched for further pairs.
+exactly the same n-grams in both. So documents meet in a block for each group's
+content, and no similar pair is missed. Blocks that share a document form a
+neighbourhood; every similar pair lies inside one.
+
+Each neighbourhood is searched with a tree over count vectors: its leaves are
+boxes of points, and the sum of coordinate minima bounds the overlap, first of a
+point with a box, then of two points. Pairs that pass are verified on their full
+n-grams, unless links found before already connect them. A search returns at
+most one link for each document, however many pairs of a group are similar.
+Large neighbourhoods are dealt into parts, and each two parts are searched on their own.
 """
 
 from __future__ import annotations
@@ -23,10 +24,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockmart.llm.components import components
-from stockmart.llm.text import ascii_lower, word_hashes, words
+from stockmart.llm.text import ascii_lower, lookup, word_hashes, words
 from stockmart.session import checkpoint_dir
 
-COORDINATES = 16
+COORDINATES = 128
+LEAF = 32
+# N-grams that one part of a neighbourhood holds: 8 MB.
+PART_NGRAMS = 1_000_000
 MIX = np.uint64(0xBF58476D1CE4E5B9)
 
 
@@ -57,7 +61,10 @@ def size_bands(percent: int, largest: int) -> list[int]:
 
 
 def block_keys(grams: np.ndarray, percent: int) -> np.ndarray:
-    """A key for each group's content, in the bands where the set can meet similar ones."""
+    """A key for each group's content, in the bands where the set can meet similar ones.
+
+    The lowest bit of a key tells the two neighbouring bands apart.
+    """
     bands = size_bands(percent, len(grams))
     keys = []
     own = int(np.searchsorted(bands, len(grams), side="right")) - 1
@@ -73,6 +80,7 @@ def block_keys(grams: np.ndarray, percent: int) -> np.ndarray:
         content = mixed(mixed(content + np.arange(groups, dtype=np.uint64)) + np.uint64(band))
         full = np.bincount(group, minlength=groups) > 0
         # An untouched group is sure to have content only where more than `differing` groups do.
+        content = content << np.uint64(1) | np.uint64(band % 2)
         keys.append(content[full] if full.sum() > differing else content)
     return np.concatenate(keys).view(np.int64)
 
@@ -81,52 +89,119 @@ def _document_words(text: str) -> Column:
     return word_hashes(words(ascii_lower(text)))
 
 
+def _ngram_sets(column: pa.Array, width: int) -> Iterator[np.ndarray]:
+    """The n-gram set of each array of word hashes."""
+    values, ends = column.flatten().to_numpy(zero_copy_only=False).view(np.uint64), column.offsets.to_numpy()
+    ends = ends - ends[0]
+    return (ngrams(values[a:b], width) for a, b in zip(ends, ends[1:]))
+
+
+def counts(grams: np.ndarray) -> np.ndarray:
+    """The point of a set: how many of its n-grams each coordinate gets."""
+    return np.bincount((grams >> np.uint64(40)).astype(np.int64) % COORDINATES, minlength=COORDINATES).astype(np.int32)
+
+
+def can_overlap(most: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
+    """Whether an overlap of at most ``most`` reaches the similarity, for these sums of two set sizes."""
+    return most * (100 + percent) >= percent * sizes
+
+
 def described(docs: DataFrame, key: str, text: str, width: int, percent: int) -> DataFrame:
-    """For each row: key, set size, two hashes of the whole set, counts by group, block keys."""
+    """For each row: key, set size, two hashes of the whole set, its point, block keys."""
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = lambda s, by: int((mixed(s + np.uint64(by))).sum(dtype=np.uint64).view(np.int64))
         for batch in batches:
-            found = batch.column("words")
-            values, ends = found.flatten().to_numpy(zero_copy_only=False).view(np.uint64), found.offsets.to_numpy()
-            ends = ends - ends[0]
-            for start in range(0, len(found), 500):
-                sets = [ngrams(values[a:b], width) for a, b in zip(ends[start : start + 500], ends[start + 1 : start + 501])]
-                total = lambda s, by: int((mixed(s + np.uint64(by))).sum(dtype=np.uint64).view(np.int64))
+            for start in range(0, batch.num_rows, 500):
+                part = batch.slice(start, 500)
+                sets = list(_ngram_sets(part.column("words"), width))
                 yield pa.record_batch({
-                    "key": batch.column("key").slice(start, 500),
+                    "key": part.column("key"),
                     "size": pa.array([len(s) for s in sets], pa.int64()),
                     "sum1": pa.array([total(s, 1) for s in sets], pa.int64()),
                     "sum2": pa.array([total(s, 2) for s in sets], pa.int64()),
-                    "counts": pa.array([np.bincount((s >> np.uint64(40)).astype(np.int64) % COORDINATES,
-                                                    minlength=COORDINATES).astype(np.int32) for s in sets], pa.list_(pa.int32())),
+                    "point": pa.array([counts(s).tobytes() for s in sets], pa.binary()),
                     "blocks": pa.array([block_keys(s, percent) if len(s) else [] for s in sets], pa.list_(pa.int64())),
                 })
 
     return docs.select(F.col(key).cast("long").alias("key"), _document_words(text).alias("words")).mapInArrow(
-        describe, "key long, size long, sum1 long, sum2 long, counts array<int>, blocks array<long>")
-
+        describe, "key long, size long, sum1 long, sum2 long, point binary, blocks array<long>")
 
-def _can_overlap(a: str, b: str, percent: int) -> Column:
-    """Whether the summed minima of two count vectors reach the overlap that the similarity needs."""
-    most = F.aggregate(F.zip_with(f"{a}.counts", f"{b}.counts", lambda x, y: F.least(x, y)), F.lit(0), lambda s, x: s + x)
-    return most * (100 + percent) >= percent * (F.col(f"{a}.size") + F.col(f"{b}.size"))
 
+def meetings(nodes: DataFrame, percent: int) -> DataFrame:
+    """Which documents share a block: (a, b, band), where a is the block's smallest document.
 
-def verified(pairs: DataFrame, docs: DataFrame, key: str, text: str, width: int, percent: int) -> DataFrame:
-    """Of pairs (a, b) of document keys those whose n-gram sets are similar enough."""
+    Where two documents meet only in blocks without a third, their points decide at once.
+    """
     @F.arrow_udf("boolean")
-    def similar(left: pa.Array, right: pa.Array) -> pa.Array:
-        both = zip(left.to_pylist(), right.to_pylist())
-        found = []
-        for a, b in both:
-            x, y = (ngrams(np.array(w, np.int64).view(np.uint64), width) for w in (a, b))
-            common = len(np.intersect1d(x, y, assume_unique=True))
-            found.append(100 * common >= percent * (len(x) + len(y) - common))
-        return pa.array(found, pa.bool_())
+    def near(left: pa.Array, right: pa.Array) -> pa.Array:
+        x, y = (np.frombuffer(b"".join(side.to_pylist()), np.int32).reshape(-1, COORDINATES) for side in (left, right))
+        return pa.array(can_overlap(np.minimum(x, y).sum(1), x.sum(1) + y.sum(1), percent))
 
-    texts = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
-    wanted = lambda side: texts.join(pairs.select(F.col(side).alias("key")).distinct(), "key", "left_semi").toDF(side, f"text_{side}")
-    both = pairs.join(wanted("a"), "a").join(wanted("b"), "b")
-    return both.where(similar(_document_words("text_a"), _document_words("text_b"))).select("a", "b").distinct()
+    entries = nodes.select("node", F.explode("blocks").alias("block"))
+    # Near copies share most of their blocks; blocks with the same members count once.
+    blocks = entries.groupBy("block").agg(
+        F.min("node").alias("least"), F.max("node").alias("most"), F.count("*").alias("n"),
+        F.bit_xor(F.xxhash64("node")).alias("members"),
+    ).where("least != most").groupBy("least", "most", "n", "members", F.expr("block & 1").alias("band")).agg(F.min("block").alias("block"))
+    pairs = blocks.where("n = 2").select(F.col("least").alias("a"), F.col("most").alias("b"), "band")
+    points = nodes.select("node", "point").dropDuplicates(["node"])
+    close = pairs.join(points.toDF("a", "p"), "a").join(points.toDF("b", "q"), "b").where(near("p", "q"))
+    larger = entries.join(blocks.where("n > 2").select("block", "least", "band"), "block").where("node != least")
+    return close.select("a", "b", "band").union(larger.select("least", "node", "band")).distinct()
+
+
+def search(keys: np.ndarray, sets: list[np.ndarray], parts: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Links that connect all similar sets; with two parts, only pairs across them are compared."""
+    sizes = np.array([len(s) for s in sets])
+    points = np.array([counts(s) for s in sets])
+    order = np.lexsort((points[:, 1], points[:, 0], sizes))
+    keys, parts, sizes, points, sets = keys[order], parts[order], sizes[order], points[order], [sets[i] for i in order]
+    starts = np.arange(0, len(sets), LEAF)
+    boxes, smallest = np.maximum.reduceat(points, starts), sizes[starts]
+    across, group, links = parts.min() != parts.max(), np.arange(len(sets)), []
+    for i in range(1, len(sets)):
+        leaves = np.flatnonzero(can_overlap(np.minimum(boxes[: i // LEAF + 1], points[i]).sum(1), smallest[: i // LEAF + 1] + sizes[i], percent))
+        others = (leaves[:, None] * LEAF + np.arange(LEAF)).ravel()
+        others = others[others < i]
+        others = others[(group[others] != group[i]) & ((parts[others] != parts[i]) | (not across))]
+        others = others[can_overlap(np.minimum(points[others], points[i]).sum(1), sizes[others] + sizes[i], percent)]
+        if not len(others):
+            continue
+        grams = np.concatenate([sets[j] for j in others])
+        found = sets[i][np.minimum(np.searchsorted(sets[i], grams), len(sets[i]) - 1)] == grams
+        common = np.add.reduceat(found, np.cumsum(sizes[others]) - sizes[others], dtype=np.int64)
+        for j in others[can_overlap(common, sizes[others] + sizes[i], percent)]:
+            if group[j] != group[i]:
+                links.append((int(keys[i]), int(keys[j])))
+                group[group == group[j]] = group[i]
+    return links
+
+
+def similar_pairs(members: DataFrame, docs: DataFrame, key: str, text: str, width: int, percent: int) -> DataFrame:
+    """Links (a, b) inside each neighbourhood, for members (node, size, neighbourhood)."""
+    def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, 500):
+                part = batch.slice(start, 500)
+                grams = pa.array([s.tobytes() for s in _ngram_sets(part.column("words"), width)], pa.binary())
+                yield pa.record_batch({"key": part.column("key"), "places": part.column("places"), "grams": grams})
+
+    def links_of(table: pa.Table) -> pa.Table:
+        sets = [np.frombuffer(g, np.uint64) for g in table.column("grams").to_pylist()]
+        found = search(table.column("key").to_numpy(), sets, table.column("part").to_numpy(), percent)
+        return pa.table({side: pa.array([link[i] for link in found], pa.int64()) for i, side in enumerate("ab")})
+
+    sums = members.groupBy("neighbourhood").agg(F.ceil(F.sum("size") / PART_NGRAMS).cast("int").alias("parts"))
+    dealt = lookup(members, sums, ["neighbourhood"]).withColumn("part", F.pmod(F.xxhash64("node"), "parts").cast("int"))
+    # With one part it is searched alone; otherwise each two parts meet, a part's own pairs too.
+    places = dealt.groupBy("node").agg(F.collect_list(F.struct("neighbourhood", "parts", "part")).alias("places"))
+    texts = docs.select(F.col(key).cast("long").alias("key"), _document_words(text).alias("words"))
+    sets = texts.join(places.withColumnRenamed("node", "key"), "key").mapInArrow(
+        sets_of, "key long, places array<struct<neighbourhood:long,parts:int,part:int>>, grams binary")
+    placed = sets.select("key", "grams", F.explode("places").alias("place")).select("key", "grams", "place.*")
+    met = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    return met.groupBy("neighbourhood", F.least("part", "other").alias("first"), F.greatest("part", "other").alias("second")).applyInArrow(
+        links_of, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = 5, percent: int = 80,
@@ -143,52 +218,22 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wi
     checkpoint_dir(spark)
     sets = described(docs, key, text, width, percent).checkpoint()
     classes = sets.where("size > 0").groupBy("size", "sum1", "sum2").agg(F.min("key").alias("node"))
-    nodes = sets.join(classes.select(F.col("node").alias("key")).distinct(), "key", "left_semi").where("size > 0")
-    points = nodes.select(F.col("key").alias("node"), F.struct("size", "counts").alias("point")).dropDuplicates(["node"]).checkpoint()
-    entries = nodes.select(F.col("key").alias("node"), F.explode("blocks").alias("block"))
-    # Near copies share most of their blocks; blocks with the same members count once.
-    blocks = entries.groupBy("block").agg(
-        F.min("node").alias("least"), F.max("node").alias("most"), F.count("*").alias("n"),
-        F.bit_xor(F.xxhash64("node")).alias("members"),
-    ).where("least != most").groupBy("least", "most", "n", "members").agg(F.min("block").alias("block"))
-    members = entries.join(blocks.select("block", "least"), "block").distinct().checkpoint()
-
-    def close(pairs: DataFrame) -> DataFrame:
-        both = pairs.join(points.toDF("a", "p"), "a").join(points.toDF("b", "q"), "b")
-        near = both.where(_can_overlap("p", "q", percent)).select("a", "b").checkpoint()
-        return verified(near, docs, key, text, width, percent).checkpoint()
-
-    links = close(members.where("node != least").select(F.col("node").alias("a"), F.col("least").alias("b")).distinct())
-    found = components(links)
-    labelled = members.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    split = labelled.groupBy("block").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y")
-    unsettled = labelled.join(split.select("block"), "block").join(points, "node").checkpoint()
-    if not unsettled.isEmpty():
-        found = components(links.union(close(further_pairs(unsettled, percent))))
+    nodes = sets.join(classes.select(F.col("node").alias("key")).distinct(), "key", "left_semi").where(
+        "size > 0").withColumnRenamed("key", "node")
+    # A document takes part once for each of its two bands, so neighbourhoods don't run on from size to size.
+    met = meetings(nodes, percent).checkpoint()
+    place = lambda side: F.xxhash64(side, "band")
+    near = components(met.select(place("a").alias("a"), place("b").alias("b"))).toDF("place", "neighbourhood")
+    ends = met.select(F.col("a").alias("node"), "band").union(met.select("b", "band")).distinct()
+    members = ends.withColumn("place", place("node")).join(near, "place").join(
+        nodes.groupBy("node").agg(F.sum("size").alias("size")), "node").select("node", "size", "neighbourhood")
+    found = components(similar_pairs(members, docs, key, text, width, percent))
     resolved = classes.join(found, "node", "left").select(
         "size", "sum1", "sum2", F.coalesce("component", "node").alias("component"))
     return sets.select("key", "size", "sum1", "sum2").join(resolved, ["size", "sum1", "sum2"], "left").select(
         F.col("key").alias(key), F.col("size").alias(size), F.coalesce("component", "key").alias(component))
 
 
-def further_pairs(members: DataFrame, percent: int) -> DataFrame:
-    """Pairs of different components in one block whose boxes and then points can overlap enough.
-
-    A leaf of the tree holds the points of one block and component that lie in
-    one cell; its box is known by the largest value of each coordinate and the smallest set.
-    """
-    cell = F.struct(F.floor(F.log2("point.size") * 8), *[F.floor(F.sqrt(F.get("point.counts", F.lit(i)))) for i in range(2)])
-    placed = members.select("block", "component", "node", "point", cell.alias("cell"))
-    top = F.array(*[F.max(F.get("point.counts", F.lit(i))) for i in range(COORDINATES)])
-    boxes = placed.groupBy("block", "component", "cell").agg(F.struct(F.min("point.size").alias("size"), top.alias("counts")).alias("box"))
-    sides = [boxes.select("block", *[F.col(c).alias(f"{c}_{s}") for c in ("component", "cell", "box")]) for s in "ab"]
-    near = sides[0].join(sides[1], "block").where(
-        (F.col("component_a") < F.col("component_b")) & _can_overlap("box_a", "box_b", percent)).drop("box_a", "box_b")
-    points = [placed.select("block", *[F.col(c).alias(f"{c}_{s}") for c in ("component", "cell", "node", "point")]) for s in "ab"]
-    both = near.join(points[0], ["block", "component_a", "cell_a"]).join(points[1], ["block", "component_b", "cell_b"])
-    return both.where(_can_overlap("point_a", "point_b", percent)).select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
-
-
 def keep_one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The documents without near duplicates: of each component the one with the smallest key stays.
 
