@@ -151,14 +151,14 @@ def meetings(nodes: DataFrame, percent: int) -> DataFrame:
 
 
 def search(keys: np.ndarray, sets: list[np.ndarray], parts: np.ndarray, percent: int) -> list[tuple[int, int]]:
-    """Links that connect all similar sets; with two parts, only pairs across them are compared."""
+    """A link from each set to the smallest key it reaches here; with two parts, only pairs across them are compared."""
     sizes = np.array([len(s) for s in sets])
     points = np.array([counts(s) for s in sets])
     order = np.lexsort((points[:, 1], points[:, 0], sizes))
     keys, parts, sizes, points, sets = keys[order], parts[order], sizes[order], points[order], [sets[i] for i in order]
     starts = np.arange(0, len(sets), LEAF)
     boxes, smallest = np.maximum.reduceat(points, starts), sizes[starts]
-    across, group, links = parts.min() != parts.max(), np.arange(len(sets)), []
+    across, group = parts.min() != parts.max(), np.arange(len(sets))
     for i in range(1, len(sets)):
         leaves = np.flatnonzero(can_overlap(np.minimum(boxes[: i // LEAF + 1], points[i]).sum(1), smallest[: i // LEAF + 1] + sizes[i], percent))
         others = (leaves[:, None] * LEAF + np.arange(LEAF)).ravel()
@@ -172,9 +172,10 @@ def search(keys: np.ndarray, sets: list[np.ndarray], parts: np.ndarray, percent:
         common = np.add.reduceat(found, np.cumsum(sizes[others]) - sizes[others], dtype=np.int64)
         for j in others[can_overlap(common, sizes[others] + sizes[i], percent)]:
             if group[j] != group[i]:
-                links.append((int(keys[i]), int(keys[j])))
                 group[group == group[j]] = group[i]
-    return links
+    smallest_key = np.full(len(sets), np.iinfo(np.int64).max)
+    np.minimum.at(smallest_key, group, keys)
+    return [(a, b) for a, b in zip(keys.tolist(), smallest_key[group].tolist()) if a != b]
 
 
 def similar_pairs(members: DataFrame, docs: DataFrame, key: str, text: str, width: int, percent: int) -> DataFrame:
