@@ -15,6 +15,7 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+import re
 from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
 
@@ -28,6 +29,10 @@ from pyspark.sql import functions as F
 WORDS = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
+# The same for texts of ASCII characters only, which Python's own patterns split faster.
+ASCII_WORDS = re.compile(
+    r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^ \t-\rA-Za-z0-9]+|[ \t-\r]+(?![^ \t-\r])|[ \t-\r]+"
+)
 CACHED_WORDS = 400_000
 CACHED_LENGTH = 64
 
@@ -39,8 +44,12 @@ def byte_alphabet() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
-class ByteBPE:
-    """A vocabulary with its merge ranks, as a byte-level tokenizer file states them."""
+class ByteBPE(dict[str, bytes]):
+    """A vocabulary with its merge ranks, as a byte-level tokenizer file states them.
+
+    As a dictionary it gives the ids of a word as packed 32-bit integers, and keeps
+    those of short words.
+    """
 
     def __init__(self, definition: str) -> None:
         spec = json.loads(definition)
@@ -61,7 +70,6 @@ class ByteBPE:
         self.split = (
             regex.compile("(" + "|".join(map(regex.escape, longest_first)) + ")") if added else None
         )
-        self.cache: dict[str, bytes] = {}
 
     def merge(self, word: bytes) -> list[int]:
         """The ids of one word after every applicable merge, lowest rank first.
@@ -93,23 +101,21 @@ class ByteBPE:
                     heappush(queue, rank * size + leads)
         return [i for i in ids if i >= 0]
 
-    def __getitem__(self, word: str) -> bytes:
-        """The ids of one word as packed 32-bit integers."""
-        found = self.cache.get(word)
-        if found is None:
-            found = np.array(self.merge(word.encode()), np.int32).tobytes()
-            if len(word) <= CACHED_LENGTH:
-                if len(self.cache) >= CACHED_WORDS:
-                    self.cache.clear()
-                self.cache[word] = found
+    def __missing__(self, word: str) -> bytes:
+        found = np.array(self.merge(word.encode()), np.int32).tobytes()
+        if len(word) <= CACHED_LENGTH:
+            if len(self) >= CACHED_WORDS:
+                self.clear()
+            self[word] = found
         return found
 
     def encode(self, text: str) -> bytes:
         """The ids of a text, packed. Special tokens in the text become their own ids."""
+        find = (ASCII_WORDS if text.isascii() else WORDS).findall
         if self.split is None:
-            return b"".join(map(self.__getitem__, WORDS.findall(text)))
+            return b"".join(map(self.__getitem__, find(text)))
         return b"".join(
-            self.special.get(part) or b"".join(map(self.__getitem__, WORDS.findall(part)))
+            self.special.get(part) or b"".join(map(self.__getitem__, find(part)))
             for part in self.split.split(text)
         )
 
@@ -162,7 +168,8 @@ def decode_column(spark: SparkSession, definition: str, ids: Column) -> Column:
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bpe = _tokenizer(shared.value)
         for batch in batches:
-            yield pa.array([bpe.decode(i.as_py() or []) for i in batch], pa.string())
+            found, ends = batch.values.to_numpy(zero_copy_only=False), batch.offsets.to_numpy()
+            yield pa.array([bpe.decode(found[a:b].tolist()) for a, b in zip(ends, ends[1:])], pa.string())
 
     return decode(ids)
 
