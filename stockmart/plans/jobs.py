@@ -62,10 +62,14 @@ def _load_through(spark: SparkSession, root: str, name: str) -> DataFrame:
     return mart.base(name)
 
 
-def load_products(spark: SparkSession, root: str) -> DataFrame:
+def load_products(
+    spark: SparkSession, root: str, extract_date: dt.date | str | None = None
+) -> DataFrame:
     """Products from one price-list extract (latest by default): first listing per brand,
     missing-value tokens to NULL, numbers rounded half to even."""
-    return _load_through(spark, root, "products").orderBy("product_id")
+    mart = Mart(spark, root, fresh_workdir(spark, "load-products"), extract_date)
+    mart.load_tables(["products"])
+    return mart.base("products").orderBy("product_id")
 
 
 def load_vendors(spark: SparkSession, root: str) -> DataFrame:

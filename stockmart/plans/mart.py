@@ -63,11 +63,14 @@ def staging_view(name: str, base: DataFrame) -> DataFrame:
 
 
 class Mart:
-    def __init__(self, spark: SparkSession, extracts_root: str, warehouse_root: str):
+    def __init__(
+        self, spark: SparkSession, extracts_root: str, warehouse_root: str,
+        extract_date: dt.date | str | None = None,
+    ):
         self.spark = spark
         self.extracts = Extracts(spark, extracts_root)
         self.warehouse = Warehouse(spark, warehouse_root)
-        self.loads = BaseLoads(self.extracts)
+        self.loads = BaseLoads(self.extracts, extract_date)
 
     # ------------------------------------------------------------------ base tables
 
