@@ -1,10 +1,11 @@
 """Line dedup: multi-line passages that occur again anywhere in the corpus are kept once.
 
-A text's lines are cut into chunks of two lines or more, four on average, where
-a hash of the last two line hashes is even. The cuts depend only on the lines next to them, so a shared
-passage is cut alike in every document, whatever stands before it. Chunks with
-equal hashes are then grouped by their text itself, which compares every byte;
-the first document (and place in it) keeps the chunk and all others lose it.
+A passage of two lines or more repeats exactly where each of its pairs of
+neighbouring lines does, so pairs are what is compared: a line with words, the
+next one with words, and any blank lines between them. Pairs with equal hashes
+are grouped by their text itself, which compares every byte. The first document
+(and place in it) keeps both lines together; everywhere else they go, so a
+passage of any length is found whole, whatever stands around it.
 """
 
 from __future__ import annotations
@@ -14,37 +15,48 @@ from pyspark.sql import functions as F
 
 from stockmart.llm.text import SPACES, keyed, lookup, once
 
+NO_PAIRS = "array<struct<line:int,size:int>>"
 
-def chunks(text: Column | str) -> Column:
-    """The text's chunks in order: first line, text, and number of lines that aren't blank."""
-    text = F.col(text) if isinstance(text, str) else text
-    lines = F.split(F.coalesce(text, F.lit("")), "\n")
-    hashes = F.transform(lines, lambda line: F.xxhash64(line))
-    # A chunk starts after two lines whose hash is even, unless one could start a line earlier.
-    even = lambda h, i: F.coalesce(F.xxhash64(F.get(h, i - 2), F.get(h, i - 1)) % 2 == 0, F.lit(False))
-    starts = lambda h: F.filter(F.sequence(F.lit(0), F.size(h) - 1), lambda i: (i == 0) | (
-        (i > 1) & even(h, i) & ((i == 2) | ~even(h, i - 1))))
-    bound = F.transform(F.array(F.struct(lines.alias("lines"), hashes.alias("hashes"))), lambda both: F.struct(
-        both["lines"].alias("lines"), starts(both["hashes"]).alias("starts")))
-    parts = F.transform(bound, lambda both: F.transform(both["starts"], lambda start, n: F.struct(
-        start.alias("line"),
-        F.slice(both["lines"], start + 1,
-                F.coalesce(F.get(both["starts"], n + 1), F.size(both["lines"])) - start).alias("lines"))))
-    return F.transform(F.flatten(parts), lambda part: F.struct(
-        part["line"].alias("line"), F.array_join(part["lines"], "\n").alias("text"),
-        F.size(F.filter(part["lines"], lambda x: F.length(F.translate(x, SPACES, "")) > 0)).alias("full")))
-
-
-def repeated_chunks(docs: DataFrame) -> DataFrame:
-    """For rows with ``_id``, ``_hash`` and ``_chunks``: the first lines of chunks to remove."""
-    every = docs.select("_id", "_hash", F.explode("_chunks").alias("chunk")).where("chunk.full > 1").select(
-        F.struct("_id", "_hash", "chunk.line").alias("place"), F.col("chunk.text").alias("passage"),
-        F.xxhash64("chunk.text").alias("digest"))
-    again = every.groupBy("digest").agg(F.min("place").alias("a"), F.max("place").alias("b")).where("a != b")
-    candidates = lookup(every, again.select("digest"), ["digest"], "inner")
-    first = candidates.groupBy("passage").agg(F.min("place").alias("first"))
-    return candidates.join(first, "passage").where("place != first").groupBy(
-        "place._id", "place._hash").agg(F.collect_set("place.line").alias("_removed"))
+
+def with_pairs(docs: DataFrame, text: str) -> DataFrame:
+    """Add ``_lines``, and ``_pairs``: first line, number of lines and hash of each pair of lines with words."""
+    full = F.filter(F.sequence(F.lit(0), F.size("_lines") - 1),
+                    lambda i: F.length(F.translate(F.get("_lines", i), SPACES, "")) > 0)
+    pairs = F.transform(F.slice("_full", 1, F.greatest(F.size("_full") - 1, F.lit(0))), lambda line, n: F.struct(
+        line.alias("line"), (F.get("_full", n + 1) - line + 1).alias("size")))
+    return docs.withColumn("_lines", once(F.split(F.coalesce(F.col(text), F.lit("")), "\n"))).withColumn(
+        "_full", once(full)).withColumn("_pairs", once(F.transform(pairs, lambda p: F.struct(
+            p["line"].alias("line"), p["size"].alias("size"),
+            F.xxhash64(F.slice("_lines", p["line"] + 1, p["size"])).alias("digest"))))).drop("_full")
+
+
+def repeated_pairs(docs: DataFrame, text: str) -> DataFrame:
+    """For rows with ``_id`` and ``_hash``: the pairs that an earlier place has, and those kept for later ones."""
+    cut = with_pairs(docs.select("_id", "_hash", text), text)
+    every = cut.select("_id", "_hash", F.explode("_pairs").alias("pair")).select("_id", "_hash", "pair.*")
+    place = F.struct("_id", "_hash", "line")
+    again = every.groupBy("digest").agg(F.min(place).alias("a"), F.max(place).alias("b")).where("a != b")
+    # Texts are only sent around for pairs whose hash repeats.
+    wanted = lookup(every, again.select("digest"), ["digest"], "inner").groupBy("_id", "_hash").agg(
+        F.collect_set(F.struct("line", "size", "digest")).alias("_wanted"))
+    texts = docs.select("_id", "_hash", text).join(wanted, ["_id", "_hash"]).withColumn(
+        "_lines", once(F.split(text, "\n"))).select("_id", "_hash", F.explode(F.transform("_wanted", lambda p: F.struct(
+            p["line"].alias("line"), p["size"].alias("size"), p["digest"].alias("digest"),
+            F.array_join(F.slice("_lines", p["line"] + 1, p["size"]), "\n").alias("passage")))).alias("pair")).select(
+        "_id", "_hash", "pair.*").withColumn("check", F.hash("passage"))
+    # Once the bytes are compared, the two hashes stand for the text; where two texts share both, both stay.
+    first = texts.groupBy("digest", "check", "passage").agg(F.min(place).alias("first"), F.max(place).alias("last")).groupBy(
+        "digest", "check").agg(F.min("first").alias("first"), F.max("last").alias("last"), F.count("*").alias("n")).where(
+        "n = 1 and first != last").select("digest", "check", "first")
+    found = lookup(texts.drop("passage"), first, ["digest", "check"], "inner")
+    pair, is_first = F.struct("line", "size"), place == F.col("first")
+    return found.groupBy("_id", "_hash").agg(
+        F.collect_set(F.when(~is_first, pair)).alias("_later"), F.collect_set(F.when(is_first, pair)).alias("_first"))
+
+
+def _lines_of(pairs: str) -> Column:
+    return F.flatten(F.transform(F.coalesce(F.col(pairs), F.array().cast(NO_PAIRS)),
+                                 lambda p: F.sequence(p["line"], p["line"] + p["size"] - 1)))
 
 
 def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
@@ -54,19 +66,20 @@ def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "
     Earlier is by the key as text, then by place in the document. Every row
     stays, with its other columns, and gets the number of lines removed; a text
     may end up empty. Null texts stay null. Rows that agree in key and text
-    count as one document and keep the same lines.
+    count as one document and keep the same lines. Where passages overlap, a
+    line stays if it belongs to the first place of two neighbouring lines that
+    occur again.
     """
-    cut = keyed(docs, key, text).withColumn("_chunks", once(chunks(text)))
-    found = cut.join(repeated_chunks(cut), ["_id", "_hash"], "left")
-    gone = F.coalesce("_removed", F.array().cast("array<int>"))
-    kept = F.filter("_chunks", lambda c: ~F.array_contains(gone, c["line"]))
-    lost = F.filter("_chunks", lambda c: F.array_contains(gone, c["line"]))
-    lines = F.aggregate(lost, F.lit(0), lambda n, c: n + F.size(F.split(c["text"], "\n")))
-    return found.withColumns({
-        removed: lines,
-        text: F.when(F.col("_removed").isNull(), F.col(text)).otherwise(
-            F.array_join(F.transform(kept, lambda c: c["text"]), "\n")),
-    }).drop("_id", "_hash", "_chunks", "_removed")
+    named = keyed(docs, key, text)
+    found = named.join(repeated_pairs(named, text), ["_id", "_hash"], "left").withColumn(
+        "_gone", once(F.array_except(_lines_of("_later"), _lines_of("_first"))))
+    lines = F.when(F.size("_gone") > 0, F.split(text, "\n"))
+    kept = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), F.col("_gone"))
+    return found.withColumn("_lines", once(lines)).withColumns({
+        removed: F.size("_gone"),
+        text: F.when(F.col("_lines").isNull(), F.col(text)).otherwise(
+            F.array_join(F.transform(kept, lambda i: F.get("_lines", i)), "\n")),
+    }).drop("_id", "_hash", "_later", "_first", "_gone", "_lines")
 
 
 def deduplicated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
