@@ -4,7 +4,12 @@ Texts become templates: numbers, units and names turn into typed placeholders,
 other words are lower-cased, punctuation goes. Windows of template words are
 hash-joined with those of the benchmark. A match only counts where the slots
 agree: along one alignment, each number or name of the benchmark item must
-stand for the same value in the document throughout, and the other way round.
+stand for the same value in the document throughout.
+
+Each text has two templates. In the first, every word has its own place and a
+capital that opens a sentence is no name. In the second it is one, and names or
+numbers of several words take one place, so that 'Anna' can stand for 'Julia
+Roberts'.
 
 Everything is DataFrame expressions; the benchmark's windows are broadcast only
 when they are few.
@@ -19,10 +24,27 @@ from stockmart.llm.text import keyed, once, words
 
 WINDOW = 8
 ENOUGH = 13  # matching words that give an item away, or half of a shorter item
+MAX_SLOTS = 4  # in a window that is joined by its template
 BROADCAST_WINDOWS = 2_000_000  # 16 bytes each
-
-NUMBER_WORDS = ["one", "two", "three", "four", "five", "six", "seven", "eight", "nine", "ten",
-                "eleven", "twelve", "hundred", "thousand"]
+NUMBER, UNIT, NAME, OPENING = 1, 2, 3, 4
+
+_GERMAN_ONES = ["ein", "zwei", "drei", "vier", "fünf", "sechs", "sieben", "acht", "neun"]
+_GERMAN_TENS = ["zwanzig", "dreißig", "vierzig", "fünfzig", "sechzig", "siebzig", "achtzig", "neunzig"]
+# Without the words that are articles too, such as un and eine.
+NUMBER_WORDS = sorted({
+    *"""zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen seventeen
+    eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million billion""".split(),
+    *"""null eins zehn elf zwölf dreizehn vierzehn fünfzehn sechzehn siebzehn achtzehn neunzehn hundert tausend million
+    millionen milliarde milliarden""".split(), *_GERMAN_ONES[1:], *_GERMAN_TENS,
+    *[f"{one}und{ten}" for one in _GERMAN_ONES for ten in _GERMAN_TENS],
+    *[f"{one}{many}" for one in _GERMAN_ONES for many in ("hundert", "tausend")],
+    *"""zéro deux trois quatre cinq six sept huit neuf dix onze douze treize quatorze quinze seize vingt vingts trente
+    quarante cinquante soixante septante huitante nonante cent cents mille million millions milliard milliards""".split(),
+    *"""cero uno dos tres cuatro cinco seis siete ocho nueve diez once doce trece catorce quince dieciséis diecisiete
+    dieciocho diecinueve veinte veintiuno veintiún veintidós veintitrés veinticuatro veinticinco veintiséis veintisiete
+    veintiocho veintinueve treinta cuarenta cincuenta sesenta setenta ochenta noventa cien ciento doscientos trescientos
+    cuatrocientos quinientos seiscientos setecientos ochocientos novecientos mil millón millones""".split(),
+} - {"cents"})
 UNITS = ["mm", "cm", "m", "km", "g", "kg", "l", "ml", "inch", "inches", "feet", "miles", "metres", "meters",
          "pounds", "litres", "liters", "seconds", "minutes", "hours", "days", "weeks", "years",
          "cents", "dollars", "euros", "percent", "%", "$", "€"]
@@ -36,31 +58,75 @@ def plain_words(text: Column | str) -> Column:
     return words(F.regexp_replace(spaced, r"[.,:](?!\p{Nd})|(?<!\p{Nd})[.,:]|[^\p{L}\p{M}\p{N}\s.,:%$€^]", " "))
 
 
+def bare(word: Column) -> Column:
+    """The word in lower case and without its mark."""
+    return F.lower(F.ltrim(word, F.lit("^")))
+
+
 def template(word: Column) -> Column:
-    """The typed placeholder of a number, unit or name; any other word in lower case."""
-    small = F.lower(F.ltrim(word, F.lit("^")))
+    """NUMBER, UNIT or NAME; the hash of any other word."""
+    small = bare(word)
+    return (
+        F.when(word.rlike(r"^\p{Nd}") | small.isin(NUMBER_WORDS), F.lit(NUMBER))
+        .when(small.isin(UNITS), F.lit(UNIT))
+        .when(word.rlike(r"^\p{Lu}\p{Ll}"), F.lit(NAME))
+        .otherwise(F.xxhash64(small))
+    )
+
+
+def _is_slot(code: Column) -> Column:
+    return code.between(NUMBER, NAME)
+
+
+def with_templates(texts: DataFrame, text: str) -> DataFrame:
+    """Add ``_words``, ``_plain`` (the first template), and ``_joined`` with ``_places`` (the second, and where its words begin)."""
+    opens = lambda i: F.get("_words", i).startswith("^")
+    named = F.transform("_plain", lambda code, i: F.when(~_is_slot(code) & opens(i), F.lit(OPENING)).otherwise(code))
+    before = lambda i: F.coalesce(F.get("_named", i - 1), F.lit(0))
+    goes_on = lambda i: F.when(F.get("_named", i) == NAME, before(i).isin(NAME, OPENING)).when(
+        F.get("_named", i) == NUMBER, (before(i) == NUMBER) & ~F.get("_words", i).rlike(r"^\p{Nd}")).otherwise(False)
+    every = F.when(F.size("_words") > 0, F.sequence(F.lit(0), F.size("_words") - 1)).otherwise(F.array().cast("array<int>"))
+    joined = F.transform("_places", lambda i: F.when(F.get("_named", i) == OPENING, F.lit(NAME)).otherwise(F.get("_named", i)))
     return (
-        F.when(word.rlike(r"^\p{Nd}") | small.isin(NUMBER_WORDS), F.lit("<number>"))
-        .when(small.isin(UNITS), F.lit("<unit>"))
-        .when(word.rlike(r"^\p{Lu}\p{Ll}"), F.lit("<name>"))
-        .otherwise(small)
+        texts.withColumn("_words", once(plain_words(text)))
+        .withColumn("_plain", once(F.transform("_words", template)))
+        .withColumn("_named", once(named))
+        .withColumn("_places", once(F.filter(every, lambda i: ~goes_on(i))))
+        .withColumn("_joined", once(joined)).drop("_named")
     )
 
 
-def _windows(hashes: str) -> Column:
-    last = F.size(hashes) - WINDOW
-    starts = F.when(last >= 0, F.sequence(F.lit(0), last)).otherwise(F.array().cast("array<int>"))
-    return F.transform(starts, lambda i: F.xxhash64(*[F.get(F.col(hashes), i + k) for k in range(WINDOW)]))
+def _starts(codes: str) -> Column:
+    last = F.size(codes) - WINDOW
+    return F.when(last >= 0, F.sequence(F.lit(0), last)).otherwise(F.array().cast("array<int>"))
+
+
+def _windows(codes: str, joined: bool) -> Column:
+    return F.transform(_starts(codes), lambda i: F.struct(F.lit(joined).alias("joined"), i.alias("at"), F.xxhash64(
+        *[F.get(F.col(codes), i + k) for k in range(WINDOW)]).alias("window")))
 
 
-def template_windows(texts: DataFrame, text: str, keep: list[str]) -> DataFrame:
-    """One row for each window: the ``keep`` columns, ``at`` (its first word) and ``window`` (its hash)."""
-    hashed = texts.withColumn("_hashes", once(F.transform(plain_words(text), lambda w: F.xxhash64(template(w)))))
-    return hashed.select(*keep, F.posexplode(_windows("_hashes")).alias("at", "window"))
+def template_windows(texts: DataFrame, text: str, keep: list[str], asked: bool = False) -> DataFrame:
+    """One row for each window: the ``keep`` columns, ``joined`` (of the second template), ``at`` and ``window`` (its hash).
+
+    Those of the benchmark (``asked``) that are mostly slots are left out.
+    """
+    found = with_templates(texts, text)
+    windows = [_windows("_plain", False), _windows("_joined", True)]
+    if asked:
+        few = lambda codes: lambda w: F.size(F.filter(F.slice(codes, w["at"] + 1, WINDOW), _is_slot)) <= MAX_SLOTS
+        windows = [F.filter(w, few(codes)) for w, codes in zip(windows, ("_plain", "_joined"))]
+    return found.select(*keep, F.explode(F.concat(*windows)).alias("w")).select(*keep, "w.*")
 
 
-def _is_slot(word: Column) -> Column:
-    return word.isin("<number>", "<unit>", "<name>")
+def _tokens(joined: str) -> Column:
+    """Template code, words and place of each word of the template that ``joined`` names."""
+    until = lambda n: F.coalesce(F.get("_places", n + 1), F.size("_words"))
+    value = lambda at, end: F.array_join(F.transform(F.slice("_words", at + 1, end - at), bare), " ")
+    return F.when(F.col(joined), F.transform("_places", lambda at, n: F.struct(
+        F.get("_joined", n).alias("code"), value(at, until(n)).alias("value"), at.alias("at")))).otherwise(
+        F.transform("_plain", lambda code, n: F.struct(
+            code.alias("code"), bare(F.get("_words", n)).alias("value"), n.alias("at"))))
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text",
@@ -73,32 +139,33 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id"
     """
     items = benchmark.select(F.col(item).alias("_item"), F.col(item_text).alias("_asked")).where(
         "_asked is not null").distinct()
-    asked = template_windows(items, "_asked", ["_item", "_asked"])
-    literal = F.filter(F.transform(F.slice(plain_words("_asked"), F.col("at") + 1, WINDOW), template),
-                       lambda w: ~_is_slot(w))
-    asked = asked.where(2 * F.size(literal) >= WINDOW).select("_item", F.col("at").alias("_asked_at"), "window")
+    asked = template_windows(items, "_asked", ["_item"], asked=True).withColumnRenamed("at", "_asked_at")
     asked = F.broadcast(asked) if asked.count() <= BROADCAST_WINDOWS else asked
     slim = keyed(docs.select(key, text), key, text)
-    joined = template_windows(slim, text, ["_id", "_hash"]).join(asked, "window")
-    aligned = joined.groupBy("_id", "_hash", "_item", (F.col("at") - F.col("_asked_at")).alias("shift")).agg(
+    joined = template_windows(slim, text, ["_id", "_hash"]).join(asked, ["joined", "window"])
+    aligned = joined.groupBy("_id", "_hash", "_item", "joined", (F.col("at") - F.col("_asked_at")).alias("shift")).agg(
         F.min("_asked_at").alias("start"), F.max("_asked_at").alias("end"),
         F.count_distinct("_asked_at").alias("n"))
-    with_words = aligned.join(
-        items.select("_item", once(plain_words("_asked")).alias("_item_words")), "_item").join(
-        slim.dropDuplicates(["_id", "_hash"]), ["_id", "_hash"]).withColumn("_words", once(plain_words(text)))
+    forms = items.withColumn("joined", F.explode(F.array(F.lit(False), F.lit(True))))
+    asked_tokens = with_templates(forms, "_asked").select("_item", "joined", once(_tokens("joined")).alias("_item_tokens"))
+    matching = F.least(F.col("end") - F.col("start") + WINDOW, F.col("n") * WINDOW)
+    enough = F.least(F.lit(ENOUGH), F.greatest(F.lit(WINDOW), F.ceil(F.size("_item_tokens") / 2)))
+    long_enough = aligned.join(asked_tokens, ["_item", "joined"]).where(matching >= enough)
+    with_tokens = with_templates(
+        long_enough.join(slim.dropDuplicates(["_id", "_hash"]), ["_id", "_hash"]), text).withColumn(
+        "_tokens", once(_tokens("joined")))
     pairs = F.filter(
         F.transform(F.sequence("start", F.col("end") + WINDOW - 1), lambda i: F.struct(
-            F.get("_item_words", i).alias("a"), F.get("_words", i + F.col("shift")).alias("b"))),
-        lambda p: _is_slot(template(p["a"])) & (template(p["a"]) == template(p["b"])))
-    slots = with_words.withColumn("_slots", once(F.array_distinct(F.transform(pairs, lambda p: F.struct(
-        F.lower(p["a"]).alias("a"), F.lower(p["b"]).alias("b"))))))
-    one_to_one = (F.size("_slots") == F.size(F.array_distinct("_slots.a"))) & (
+            F.get("_item_tokens", i).alias("a"), F.get("_tokens", i + F.col("shift")).alias("b"))),
+        lambda p: _is_slot(p["a"]["code"]) & (p["a"]["code"] == p["b"]["code"]))
+    slots = with_tokens.withColumn("_slots", once(F.array_distinct(F.transform(pairs, lambda p: F.struct(
+        p["a"]["value"].alias("a"), p["b"]["value"].alias("b"))))))
+    one_value_each = (F.size("_slots") == F.size(F.array_distinct("_slots.a"))) & (
         F.size("_slots") == F.size(F.array_distinct("_slots.b")))
-    matching = F.least(F.col("end") - F.col("start") + WINDOW, F.col("n") * WINDOW)
-    enough = F.least(F.lit(ENOUGH), F.greatest(F.lit(WINDOW), F.ceil(F.size("_item_words") / 2)))
-    return slots.where(one_to_one & (matching >= enough)).select(
-        "_id", "_hash", key, F.col("_item").alias(item), (F.col("start") + F.col("shift")).alias("first_word"),
-        matching.alias("matching_words"))
+    return slots.where(one_value_each).groupBy(
+        "_id", "_hash", key, F.col("_item").alias(item),
+        F.get("_tokens", (F.col("start") + F.col("shift")).cast("int"))["at"].alias("first_word")).agg(
+        F.max(matching).alias("matching_words"))
 
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

@@ -33,3 +33,22 @@ def test_empty_tables(spark, benchmark):
     docs = spark.createDataFrame([(1, ASKED)], "doc_id long, text string")
     assert benchmark_matches(docs.limit(0), benchmark).count() == 0
     assert remove_contaminated(docs, benchmark.limit(0)).count() == 1
+
+
+def found_in(spark, asked, text):
+    docs = spark.createDataFrame([(1, f"Some other words stand before it. {text} And some more come after it.")], "doc_id long, text string")
+    return benchmark_matches(docs, spark.createDataFrame([(1, asked)], "item_id long, text string")).collect()
+
+
+TOM = "Tom has 5 red apples. Tom buys 7 more at noon. Tom eats 2 of them. How many does Tom have?"
+JULIA = "On the way home Julia Roberts bought thirty-five pears, ate 3 and gave the rest to her sister in town."
+
+
+@pytest.mark.parametrize("asked, text", [
+    (TOM, TOM.replace("Tom", "Ann").replace("7", "eighteen")),
+    (JULIA, JULIA.replace("Julia Roberts", "Anna").replace("thirty-five", "60")),
+    ("Der Bauer hat zwölf Kisten und verkauft davon vier an den Laden im Dorf.",
+     "Der Bauer hat dreiundzwanzig Kisten und verkauft davon sieben an den Laden im Dorf."),
+])
+def test_finds_names_and_numbers_of_any_length_and_place(spark, asked, text):
+    assert (1, 6) in [(r.item_id, r.first_word) for r in found_in(spark, asked, text)]
