@@ -9,7 +9,8 @@ stand for the same value in the document throughout.
 Each text has two templates. In the first, every word has its own place and a
 capital that opens a sentence is no name. In the second it is one, and names or
 numbers of several words take one place, so that 'Anna' can stand for 'Julia
-Roberts'.
+Roberts'. Windows that are mostly slots fit too much; they are joined by their
+words as they are.
 
 Everything is DataFrame expressions; the benchmark's windows are broadcast only
 when they are few.
@@ -106,17 +107,29 @@ def _windows(codes: str, joined: bool) -> Column:
         *[F.get(F.col(codes), i + k) for k in range(WINDOW)]).alias("window")))
 
 
+def _crowded_windows() -> Column:
+    """Windows with more than ``MAX_SLOTS`` slots, by their words: they begin up to the first of so many slots and end from the last on."""
+    last = F.size("_words") - WINDOW
+    begin = lambda at, k: F.greatest(F.get("_slots", k + MAX_SLOTS) - WINDOW + 1, F.lit(0))
+    near = F.filter(F.transform("_slots", lambda at, k: F.struct(begin(at, k).alias("a"), F.least(at, last).alias("b"))),
+                    lambda p: p["a"] <= p["b"])
+    starts = F.array_distinct(F.flatten(F.transform(near, lambda p: F.sequence(p["a"], p["b"]))))
+    return F.transform(starts, lambda i: F.struct(F.lit(False).alias("joined"), i.alias("at"), F.xxhash64(
+        F.transform(F.slice("_words", i + 1, WINDOW), bare)).alias("window")))
+
+
 def template_windows(texts: DataFrame, text: str, keep: list[str], asked: bool = False) -> DataFrame:
     """One row for each window: the ``keep`` columns, ``joined`` (of the second template), ``at`` and ``window`` (its hash).
 
-    Those of the benchmark (``asked``) that are mostly slots are left out.
+    Crowded windows come by their words; those of the benchmark (``asked``) by nothing else.
     """
-    found = with_templates(texts, text)
+    slots = F.filter(F.transform("_plain", lambda code, i: F.when(_is_slot(code), i)), lambda i: i.isNotNull())
+    found = with_templates(texts, text).withColumn("_slots", once(slots))
     windows = [_windows("_plain", False), _windows("_joined", True)]
     if asked:
         few = lambda codes: lambda w: F.size(F.filter(F.slice(codes, w["at"] + 1, WINDOW), _is_slot)) <= MAX_SLOTS
         windows = [F.filter(w, few(codes)) for w, codes in zip(windows, ("_plain", "_joined"))]
-    return found.select(*keep, F.explode(F.concat(*windows)).alias("w")).select(*keep, "w.*")
+    return found.select(*keep, F.explode(F.concat(*windows, _crowded_windows())).alias("w")).select(*keep, "w.*")
 
 
 def _tokens(joined: str) -> Column:
@@ -160,8 +173,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id"
         lambda p: _is_slot(p["a"]["code"]) & (p["a"]["code"] == p["b"]["code"]))
     slots = with_tokens.withColumn("_slots", once(F.array_distinct(F.transform(pairs, lambda p: F.struct(
         p["a"]["value"].alias("a"), p["b"]["value"].alias("b"))))))
-    one_value_each = (F.size("_slots") == F.size(F.array_distinct("_slots.a"))) & (
-        F.size("_slots") == F.size(F.array_distinct("_slots.b")))
+    one_value_each = F.size("_slots") == F.size(F.array_distinct("_slots.a"))
     return slots.where(one_value_each).groupBy(
         "_id", "_hash", key, F.col("_item").alias(item),
         F.get("_tokens", (F.col("start") + F.col("shift")).cast("int"))["at"].alias("first_word")).agg(

@@ -52,3 +52,21 @@ JULIA = "On the way home Julia Roberts bought thirty-five pears, ate 3 and gave
 ])
 def test_finds_names_and_numbers_of_any_length_and_place(spark, asked, text):
     assert (1, 6) in [(r.item_id, r.first_word) for r in found_in(spark, asked, text)]
+
+
+TRAINS = "Two trains leave the town at noon and meet again after two hours on the same track."
+SERIES = "Find the next number: " + ", ".join(str(3 * i) for i in range(1, 21))
+CRATES = "The shop got 12 crates of pears and 15 crates of plums, so how many crates did it get in all?"
+
+
+@pytest.mark.parametrize("asked, text", [
+    (TRAINS, f"Question - {TRAINS}"),
+    (SERIES, SERIES),
+    (CRATES, CRATES.replace("12", "20").replace("15", "20")),
+])
+def test_finds_copies_with_marked_many_or_equal_values(spark, asked, text):
+    assert {r.item_id for r in found_in(spark, asked, text)} == {1}
+
+
+def test_other_series_are_no_copies(spark):
+    assert not found_in(spark, SERIES, "Find the next number: " + ", ".join(str(2**i) for i in range(1, 21)))
