@@ -19,6 +19,7 @@ from stockmart.llm.decontamination import remove_contaminated
 from stockmart.llm.jaccard_join import keep_one_of_each
 from stockmart.llm.line_dedup import remove_repeated_passages
 from stockmart.llm.quality_rules import rate
+from stockmart.llm.text import words
 from stockmart.session import fresh_workdir
 
 
@@ -28,8 +29,9 @@ def keep_prose(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Remove passages of several lines that an earlier document has; every document stays."""
-    found = remove_repeated_passages(docs, removed="_removed_lines")
+    """Remove passages of several lines that an earlier document has, and documents that lose all their words so."""
+    found = remove_repeated_passages(docs, removed="_removed_lines").where(
+        (F.col("_removed_lines") == 0) | (F.size(words("text")) > 0))
     if "n_chars" in docs.columns:
         found = found.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return found.select(docs.columns)

@@ -2,7 +2,7 @@
 
 import random
 
-from corpus_pipeline import STAGES, run
+from corpus_pipeline import STAGES, drop_repeated_passages, run
 from stockmart.llm.quality_rules import COMMON_WORDS
 
 
@@ -37,3 +37,10 @@ def test_stages_take_empty_tables(spark, tmp_path):
     spark.createDataFrame([], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     for _, stage in STAGES:
         assert stage(spark, docs, str(tmp_path)).count() == 0
+
+
+def test_exact_copies_do_not_stay_as_empty_documents(spark):
+    text = prose(random.Random(2))
+    rows = [(1, text), (2, text), (3, f"{text}\nOne more line."), (4, ""), (5, None)]
+    left = drop_repeated_passages(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert {r.doc_id for r in left} == {1, 3, 4, 5}
