@@ -117,7 +117,7 @@ def language_references(described: DataFrame, lang: str = "lang") -> DataFrame:
     means = usable.groupBy(F.col(lang).alias("_of")).agg(*[
         F.array(*[F.avg(F.get(column, F.lit(i))) for i in range(n)]).alias(f"_mean{column}")
         for column, n in size.items()])
-    return means.agg(F.collect_list(F.struct("_mean_classes", "_mean_common")).alias("_references"))
+    return means.agg(F.collect_list(F.struct("_of", "_mean_classes", "_mean_common")).alias("_references"))
 
 
 def rate(docs: DataFrame, text: str = "text", lang: str = "lang", verdict: str = "quality") -> DataFrame:
@@ -125,8 +125,8 @@ def rate(docs: DataFrame, text: str = "text", lang: str = "lang", verdict: str =
 
     Rejected are texts of fewer than 50 words (null and empty ones too), texts
     with over half of their words in repeated three-word windows, and texts too far from every
-    language's mean histograms. Where no language has any document of full
-    length, only the first two rules apply. Rows keep their other columns; one
+    language's mean histograms. The distances only count where the text's own language has
+    a mean: clean texts in other languages, or in an unknown one, lie far from all of them. Rows keep their other columns; one
     already named like the verdict is replaced.
     """
     described = histograms(base_counts(docs, text), text)
@@ -142,7 +142,8 @@ def rate(docs: DataFrame, text: str = "text", lang: str = "lang", verdict: str =
         "_word_distance": once(nearest("_common", "_mean_common")),
     })
     allowed = MAX_DISTANCE + SHORT_ALLOWANCE / F.sqrt(F.greatest(base["n_words"], F.lit(1)))
-    near = F.col("_class_distance") + F.col("_word_distance") <= allowed
+    known = F.coalesce(F.exists("_references", lambda r: r["_of"] == F.col(lang)), F.lit(False))
+    near = ~known | (F.col("_class_distance") + F.col("_word_distance") <= allowed)
     return rated.withColumn(verdict, F.struct(
         "_base.*", failed.alias("base_failed"), F.col("_class_distance").alias("class_distance"),
         F.col("_word_distance").alias("word_distance"), (~failed & near).alias("kept"),

@@ -64,3 +64,11 @@ def test_empty_table_and_null_languages(spark):
     docs = spark.createDataFrame([(1, "a b " * 10, None)], "doc_id long, text string, lang string")
     assert not rate(docs).first().quality.kept
     assert rate(docs.limit(0)).count() == 0
+
+
+def test_other_languages_are_not_held_against_known_ones(spark):
+    rng = random.Random(6)
+    made = " ".join("".join(rng.choices("אבגדהוזחטיכלמנ", k=rng.randint(3, 9))) for _ in range(500))
+    rows = [(i, prose(rng, "en", 200), "en") for i in range(20)] + [(50, made, "he"), (51, made, "en")]
+    kept = rate(spark.createDataFrame(rows, "doc_id long, text string, lang string")).where("quality.kept").collect()
+    assert {r.doc_id for r in kept} == {*range(20), 50}
