@@ -1,122 +1,53 @@
-"""Gap-free row numbers 1..N in a total order, without a single-partition window.
-
-A global ``row_number()`` moves every row into one task. Instead:
-
-1. One aggregation computes the count, bounds and approximate quantiles of
-   the leading order column; they fix the ranges (a few million rows each).
-2. Each row's range is a pure function of its leading key (a binary search
-   over quantile boundaries written as nested ``CASE``, or equal-width
-   arithmetic when there are many ranges), so every evaluation of the plan
-   assigns the same range to the same row.
-3. Rows are numbered within their range by ``row_number()`` over a window
-   partitioned by the range, and shifted by the number of rows in all earlier
-   ranges. The per-range counts come from a map-side combined aggregate; the
-   offset table has one row per range and is broadcast.
-
-The numbers depend only on the order, not on how the input is partitioned; with
-a unique order every run gives the same ids. A leading key with one very hot
-value lands in one range; numbering stays correct, that range's task is larger.
+"""Gap-free row numbers 1..N in a total order, read off the positions of rows in sorted files.
+
+A global ``row_number()`` would move every row into one task. Instead the rows
+are written once, sorted: range partitioning by all order columns gives each
+task the rows between two bounds, and each task writes its rows in order. A
+row's number is then the number of rows in earlier files plus its position in
+its own file, which Parquet readers know. Reading the numbers costs no shuffle
+and no further sort, and what made the rows is not computed again.
+
+The ranges follow the whole order, not its first column alone, so rows that
+share a frequent leading key are still spread over tasks, and text keys and
+NULLs are ranged like numbers. The numbers depend only on the order and not on
+how many files there are.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-_RANGE = "_seq_range"
-_POS = "_seq_pos"
-_OFF = "_seq_offset"
-_NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType,
-            T.DecimalType)
 
+from stockmart.session import fresh_workdir
 
-ROWS_PER_RANGE = 4_000_000
-MAX_QUANTILE_RANGES = 256
-# Caps the offset table (one row per range) that is broadcast: at most about
-# 24 MB. Beyond 4 * 10^12 rows the ranges grow instead.
-MAX_RANGES = 1_000_000
+_FILE = "_seq_file"
+_ROW = "_seq_row"
 
 
-def _range_expr(key: Column, bounds: list, nulls_last: bool) -> Column:
-    """Index of the range holding ``key``: the number of boundaries strictly below it."""
+def with_sequence(df: DataFrame, id_col: str, order: Sequence[str], folder: str | None = None) -> DataFrame:
+    """``df`` with ``id_col`` (BIGINT) numbering its rows 1..N by ``order`` (ascending, NULLs last).
 
-    def search(lo: int, hi: int) -> Column:
-        # ranges lo..hi; boundary i separates range i from range i + 1
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(key <= F.lit(bounds[mid]), search(lo, mid)).otherwise(search(mid + 1, hi))
-
-    found = search(0, len(bounds))
-    null_range = F.lit(len(bounds) + 1 if nulls_last else -1)
-    return F.when(key.isNull(), null_range).otherwise(found)
+    The sorted rows are written to ``folder``, which must be new and must stay
+    as long as the result is read; by default it lies in the session's shared
+    checkpoint folder.
+    """
+    folder = folder or fresh_workdir(df.sparkSession, "sorted")
+    by = [F.col(c).asc_nulls_last() for c in order]
+    df.repartitionByRange(*by).sortWithinPartitions(*by).write.parquet(folder)
+    rows = df.sparkSession.read.schema(df.schema).parquet(folder).select(
+        "*", F.col("_metadata.file_name").alias(_FILE), F.col("_metadata.row_index").alias(_ROW))
+    return rows.join(F.broadcast(_rows_before(rows)), _FILE).withColumn(
+        id_col, F.col("_seq_before") + F.col(_ROW) + 1).drop(_FILE, _ROW, "_seq_before")
 
 
-def range_assignment(df: DataFrame, key: str, rows_per_range: int = ROWS_PER_RANGE) -> Column:
-    """A deterministic range index for each row, from one small aggregation over ``key``.
+def _rows_before(rows: DataFrame) -> DataFrame:
+    """For each file, the rows in the files before it: one small row per task that wrote the files.
 
-    The number of ranges follows the row count (about ``rows_per_range`` rows
-    each). Up to 256 ranges use quantile boundaries, robust to skewed keys;
-    beyond that, equal-width ranges over [min, max], a plain arithmetic
-    expression however many ranges there are. A non-numeric key gets one range.
+    Files are in order of their task's number; a task that wrote several named them in order.
     """
-    if not isinstance(df.schema[key].dataType, _NUMERIC):
-        return F.lit(0)
-    probs = [i / MAX_QUANTILE_RANGES for i in range(1, MAX_QUANTILE_RANGES)]
-    stats = df.agg(
-        F.count(F.col(key)).alias("n"),
-        F.min(key).alias("lo"),
-        F.max(key).alias("hi"),
-        F.percentile_approx(F.col(key), probs, 10_000).alias("q"),
-    ).first()
-    n = stats["n"] or 0
-    ranges = min(max(1, -(-n // rows_per_range)), MAX_RANGES)
-    if ranges == 1:
-        return F.when(F.col(key).isNull(), F.lit(1)).otherwise(F.lit(0))
-    if ranges <= MAX_QUANTILE_RANGES:
-        step = MAX_QUANTILE_RANGES / ranges
-        picked = [stats["q"][int(round(step * i)) - 1] for i in range(1, ranges)]
-        bounds = sorted(set(v for v in picked if v is not None))
-        return _range_expr(F.col(key), bounds, nulls_last=True)
-    width = -(-(int(stats["hi"]) - int(stats["lo"]) + 1) // ranges)
-    bucket = F.floor((F.col(key) - F.lit(stats["lo"])) / F.lit(width)).cast("long")
-    return F.when(F.col(key).isNull(), F.lit(ranges + 1)).otherwise(bucket)
-
-
-def with_sequence(
-    df: DataFrame,
-    id_col: str,
-    order: Sequence[str],
-    rows_per_range: int = ROWS_PER_RANGE,
-) -> DataFrame:
-    """Add ``id_col`` (BIGINT) numbering the rows 1..N by ``order`` (ascending, NULLs last)."""
-    sort = [F.col(c).asc_nulls_last() for c in order]
-    keyed = df.withColumn(_RANGE, range_assignment(df, order[0], rows_per_range))
-    # One row per range with the number of rows before it: about one row per
-    # few million input rows, so the unpartitioned window and the broadcast
-    # stay small.
-    offsets = (
-        keyed.groupBy(_RANGE)
-        .agg(F.count(F.lit(1)).alias("_seq_n"))
-        .withColumn(
-            _OFF,
-            F.coalesce(
-                F.sum("_seq_n").over(
-                    Window.orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
-                ),
-                F.lit(0),
-            ),
-        )
-        .select(_RANGE, _OFF)
-    )
-    numbered = keyed.withColumn(
-        _POS, F.row_number().over(Window.partitionBy(_RANGE).orderBy(*sort))
-    )
-    return (
-        numbered.join(F.broadcast(offsets), _RANGE)
-        .withColumn(id_col, (F.col(_OFF) + F.col(_POS)).cast("bigint"))
-        .drop(_RANGE, _POS, _OFF)
-    )
+    task = F.regexp_extract(_FILE, r"^part-(\d+)", 1).cast("long")
+    earlier = Window.orderBy(task, _FILE).rowsBetween(Window.unboundedPreceding, -1)
+    return rows.groupBy(_FILE).agg(F.count("*").alias("_seq_n")).select(
+        _FILE, F.coalesce(F.sum("_seq_n").over(earlier), F.lit(0)).alias("_seq_before"))

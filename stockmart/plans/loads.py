@@ -4,7 +4,7 @@ Each builder takes raw DataFrames and returns the typed rows of one base table.
 Builders named ``*_rows`` return the rows without their generated id, which is
 what the facts need; the base tables add ids with
 :func:`stockmart.operators.sequence.with_sequence`, which numbers rows in a
-total order without moving all rows into one task.
+total order by writing them once, sorted.
 
 Deduplication keeps the first row of each key by ``line_no`` (file order)
 with ``min_by``, an aggregate that combines map-side, so a key repeated many
@@ -223,9 +223,9 @@ def purchase_headers(invoices: DataFrame, vendors: DataFrame) -> DataFrame:
     )
 
 
-def number_purchases(headers: DataFrame) -> DataFrame:
+def number_purchases(headers: DataFrame, folder: str | None = None) -> DataFrame:
     """purchase_id 1..N by PO number, then the other header columns, NULLs last."""
-    return with_sequence(headers, "purchase_id", _HEADER_ORDER).select(*_columns("purchases"))
+    return with_sequence(headers, "purchase_id", _HEADER_ORDER, folder).select(*_columns("purchases"))
 
 
 # --------------------------------------------------------------------------- purchase items
@@ -271,9 +271,9 @@ def receipt_rows(
     )
 
 
-def number_purchase_items(receipts: DataFrame) -> DataFrame:
+def number_purchase_items(receipts: DataFrame, folder: str | None = None) -> DataFrame:
     """purchase_item_id 1..N in line order, then by purchase_id."""
-    return with_sequence(receipts, "purchase_item_id", ["line_no", "purchase_id"]).select(
+    return with_sequence(receipts, "purchase_item_id", ["line_no", "purchase_id"], folder).select(
         *_columns("purchase_items")
     )
 
@@ -295,21 +295,21 @@ def sale_rows(daily_sales: DataFrame) -> DataFrame:
     )
 
 
-def number_sales(rows: DataFrame) -> DataFrame:
+def number_sales(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """sales_id 1..N in line order."""
-    return with_sequence(rows, "sales_id", ["line_no"]).select(
-        *_columns("sales")
-    )
+    return with_sequence(rows, "sales_id", ["line_no"], folder).select(*_columns("sales"))
 
 
 # --------------------------------------------------------------------------- all loads
 
 
 class BaseLoads:
-    """The base tables built from one delivery of extracts, all lazy.
+    """The base tables built from one delivery of extracts.
 
     Attributes ending in ``_rows`` / ``receipts`` skip the generated ids and
     are what the facts read; the plain names are the base tables themselves.
+    Everything is lazy but for the numbered tables (purchases, purchase items,
+    sales), whose sorted rows are written when they are first asked for.
     """
 
     def __init__(self, extracts: Extracts, extract_date: dt.date | str | None = None):

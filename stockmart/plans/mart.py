@@ -83,11 +83,13 @@ class Mart:
         self.warehouse.commit(name, self._stage(name))
 
     def _stage(self, name: str) -> str:
-        return self.warehouse.stage(
-            name, self._load_rows(name), [BASE_KEYS[name]], BASE_SCHEMAS[name]
-        )
+        # Sorted rows that ids are read from; not needed once the batch is written.
+        with self.warehouse.scratch(name) as folder:
+            return self.warehouse.stage(
+                name, self._load_rows(name, folder), [BASE_KEYS[name]], BASE_SCHEMAS[name]
+            )
 
-    def _load_rows(self, name: str) -> DataFrame:
+    def _load_rows(self, name: str, folder: str) -> DataFrame:
         # Later loads read the keys the earlier loads stored.
         x = self.extracts
         if name == "products":
@@ -97,14 +99,14 @@ class Mart:
         if name == "stores":
             return L.stores_rows(x.closing_stock)
         if name == "purchases":
-            return L.number_purchases(L.purchase_headers(x.invoices, self.base("vendors")))
+            return L.number_purchases(L.purchase_headers(x.invoices, self.base("vendors")), folder)
         if name == "purchase_items":
             rows = L.receipt_rows(
                 x.purchase_lines, self.base("purchases"), self.base("stores"), self.base("products")
             )
-            return L.number_purchase_items(rows)
+            return L.number_purchase_items(rows, folder)
         if name == "sales":
-            return self.loads.sales
+            return L.number_sales(self.loads.sale_rows, folder)
         raise KeyError(name)
 
     def row_counts(self, names) -> DataFrame:

@@ -29,6 +29,8 @@ import datetime as dt
 import json
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -243,6 +245,15 @@ class Warehouse:
             )
         return staging
 
+    @contextmanager
+    def scratch(self, table: str) -> Iterator[str]:
+        """A new hidden folder of ``table`` for intermediate rows, removed again at the end."""
+        folder = f"{self.base_path(table)}/_scratch-{_stamp()}"
+        try:
+            yield folder
+        finally:
+            self.fs.remove_own(folder)
+
     def commit(self, table: str, staging: str) -> None:
         """Make a staged batch part of ``table`` (one rename)."""
         base = self.base_path(table)

@@ -24,15 +24,33 @@ def loads(spark):
     return BaseLoads(Extracts(spark, data("sf0.01")))
 
 
-@pytest.mark.parametrize("partitions,per_range", [(1, 1000), (7, 60), (13, 7), (3, 1)])
-def test_sequence_is_gap_free_in_order_under_any_partitioning(spark, partitions, per_range):
-    # keys with gaps, ties broken by a second column, and NULLs that must come last
-    rows = [(k % 97 if k % 11 else None, k) for k in range(500)]
-    df = spark.createDataFrame(rows, "a int, b int").repartition(partitions)
-    got = with_sequence(df, "id", ["a", "b"], rows_per_range=per_range).orderBy("id").collect()
+def hot_and_null_keys():
+    """Made-up keys: one holds two thirds of the rows, some are NULL."""
+    return [(None if k % 11 == 0 else 50 if k % 3 else k % 97, k) for k in range(500)]
+
+
+@pytest.mark.parametrize("partitions", [1, 3, 13])
+@pytest.mark.parametrize("as_text", [False, True])
+def test_sequence_is_gap_free_in_order_under_any_partitioning(spark, partitions, as_text):
+    kind = str if as_text else int
+    rows = [(None if a is None else kind(a), b) for a, b in hot_and_null_keys()]
+    df = spark.createDataFrame(rows, f"a {'string' if as_text else 'int'}, b int").repartition(partitions)
+    got = with_sequence(df, "id", ["a", "b"]).orderBy("id").collect()
     assert [r.id for r in got] == list(range(1, 501))
-    expected = sorted(rows, key=lambda r: (r[0] is None, r[0] if r[0] is not None else 0, r[1]))
-    assert [(r.a, r.b) for r in got] == expected
+    assert [(r.a, r.b) for r in got] == sorted(rows, key=lambda r: (r[0] is None, r[0] or kind(0), r[1]))
+    assert with_sequence(df.limit(0), "id", ["a"]).count() == 0
+
+
+def test_sequence_spreads_a_hot_key_over_files(spark, workdir):
+    rows = spark.range(40_000).select(F.lit(7).alias("a"), F.col("id").alias("b"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = with_sequence(rows, "n", ["a", "b"], workdir)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert got.where("n = b + 1").count() == 40_000
+    sizes = spark.read.parquet(workdir).groupBy("_metadata.file_name").count().collect()
+    assert len(sizes) == 8 and max(r["count"] for r in sizes) < 10_000
 
 
 def test_sales_ids_do_not_depend_on_input_partitioning(spark, loads):
