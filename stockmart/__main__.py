@@ -1,7 +1,7 @@
 """Command line: the daily refresh, a fresh reload, or one job.
 
     python -m stockmart refresh  --extracts DIR --warehouse DIR [--run-time ISO]
-    python -m stockmart ingest   --extracts DIR --warehouse DIR [--fresh]
+    python -m stockmart ingest   --extracts DIR --warehouse DIR [--fresh] [--csv-day DAY]
     python -m stockmart job NAME --extracts DIR --out DIR
 
 On a cluster, ship the package and submit this file:
@@ -18,6 +18,7 @@ from pyspark.sql import SparkSession
 from stockmart.plans import jobs
 from stockmart.plans.mart import Mart
 from stockmart.session import RECOMMENDED_CONF
+from stockmart.sources.csv_extract import CsvExtracts
 
 
 def _session() -> SparkSession:
@@ -42,6 +43,8 @@ def main(argv: list[str] | None = None) -> None:
     ingest.add_argument("--extracts", required=True)
     ingest.add_argument("--warehouse", required=True)
     ingest.add_argument("--fresh", action="store_true")
+    ingest.add_argument("--csv-day", type=dt.date.fromisoformat,
+                        help="the extracts are CSV exports, with the price list of this day")
 
     job = sub.add_parser("job", help="run one job and write its result as Parquet")
     job.add_argument("name")
@@ -53,7 +56,8 @@ def main(argv: list[str] | None = None) -> None:
     if args.command == "refresh":
         Mart(spark, args.extracts, args.warehouse).refresh(args.run_time).show(50, False)
     elif args.command == "ingest":
-        Mart(spark, args.extracts, args.warehouse).ingest(fresh=args.fresh).show(10, False)
+        extracts = CsvExtracts(spark, args.extracts, args.csv_day) if args.csv_day else args.extracts
+        Mart(spark, extracts, args.warehouse).ingest(fresh=args.fresh).show(10, False)
     else:
         getattr(jobs, args.name)(spark, args.extracts).write.parquet(args.out)
 

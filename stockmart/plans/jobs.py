@@ -27,6 +27,7 @@ from stockmart.plans import (
 from stockmart.plans.loads import BASE_TABLES, BaseLoads
 from stockmart.plans.mart import STAGING, Mart, staging_view
 from stockmart.session import fresh_workdir
+from stockmart.sources.csv_extract import CsvExtracts
 from stockmart.sources.extracts import EXTRACT_NAMES, Extracts
 
 DEFAULT_AS_OF = dt.datetime(2017, 1, 2, 12, 0, 0)
@@ -111,6 +112,14 @@ def fresh_reload(spark: SparkSession, root: str) -> DataFrame:
     return _mart(spark, root, "fresh").ingest(fresh=True)
 
 
+def ingest_from_csv(spark: SparkSession, root: str, day: dt.date) -> DataFrame:
+    """Load the six base tables from the retailer's CSV exports in ``root``, whose price list is
+    of ``day``; returns each column's number of rows and NULLs."""
+    mart = Mart(spark, CsvExtracts(spark, root, day), fresh_workdir(spark, "ingest-csv"))
+    mart.ingest()
+    return diagnostics.raw_null_profile({name: mart.base(name) for name in BASE_TABLES}).drop("blank_count")
+
+
 # --------------------------------------------------------------------------- staging views
 
 

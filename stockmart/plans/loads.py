@@ -30,6 +30,7 @@ from stockmart.functions.cleaning import (
 )
 from stockmart.operators.sequence import with_sequence
 from stockmart.sources.extracts import Extracts
+from stockmart.sources.storage import stored_copy
 
 BASE_SCHEMAS: dict[str, T.StructType] = {
     "products": T.StructType(
@@ -308,8 +309,9 @@ class BaseLoads:
 
     Attributes ending in ``_rows`` / ``receipts`` skip the generated ids and
     are what the facts read; the plain names are the base tables themselves.
-    Everything is lazy but for the numbered tables (purchases, purchase items,
-    sales), whose sorted rows are written when they are first asked for.
+    Everything is lazy but for two things written when they are first asked for:
+    the sorted rows of the numbered tables (purchases, purchase items, sales),
+    and the master tables that purchase lines are joined with.
     """
 
     def __init__(self, extracts: Extracts, extract_date: dt.date | str | None = None):
@@ -336,16 +338,19 @@ class BaseLoads:
     def purchases(self) -> DataFrame:
         return number_purchases(self.headers)
 
+    @cached_property
+    def masters(self) -> tuple[DataFrame, DataFrame]:
+        """Stores and products as stored tables, for joining purchase lines with."""
+        return stored_copy(self.stores), stored_copy(self.products)
+
     @cached_property
     def receipts(self) -> DataFrame:
-        return receipt_rows(self.extracts.purchase_lines, self.headers, self.stores, self.products)
+        return receipt_rows(self.extracts.purchase_lines, stored_copy(self.headers), *self.masters)
 
     @cached_property
     def purchase_items(self) -> DataFrame:
-        numbered = receipt_rows(
-            self.extracts.purchase_lines, self.purchases, self.stores, self.products
-        )
-        return number_purchase_items(numbered)
+        return number_purchase_items(
+            receipt_rows(self.extracts.purchase_lines, self.purchases, *self.masters))
 
     @cached_property
     def sale_rows(self) -> DataFrame:

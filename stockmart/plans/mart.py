@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from stockmart.plans import dimensions, facts, history, quality
 from stockmart.plans import loads as L
 from stockmart.plans.loads import BASE_KEYS, BASE_SCHEMAS, BASE_TABLES, BaseLoads
+from stockmart.sources.csv_extract import CsvExtracts
 from stockmart.sources.extracts import Extracts
 from stockmart.sources.storage import Warehouse
 
@@ -64,11 +65,12 @@ def staging_view(name: str, base: DataFrame) -> DataFrame:
 
 class Mart:
     def __init__(
-        self, spark: SparkSession, extracts_root: str, warehouse_root: str,
+        self, spark: SparkSession, extracts: str | Extracts | CsvExtracts, warehouse_root: str,
         extract_date: dt.date | str | None = None,
     ):
+        """``extracts`` is the folder of the Parquet extracts, or a delivery opened before."""
         self.spark = spark
-        self.extracts = Extracts(spark, extracts_root)
+        self.extracts = Extracts(spark, extracts) if isinstance(extracts, str) else extracts
         self.warehouse = Warehouse(spark, warehouse_root)
         self.loads = BaseLoads(self.extracts, extract_date)
 

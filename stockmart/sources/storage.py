@@ -36,6 +36,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from stockmart.session import fresh_workdir
+
 
 class KeyViolation(RuntimeError):
     """A batch with a NULL, repeated or already stored key; the batch was not written."""
@@ -116,6 +118,17 @@ def _stamp() -> str:
     return uuid.uuid4().hex[:8]
 
 
+def stored_copy(df: DataFrame) -> DataFrame:
+    """``df`` written under the session's shared checkpoint folder and read back.
+
+    A stored table is computed once and has a known size, so Spark sends it to the
+    tasks that join with it where it is small, and shuffles large tables only where it is not.
+    """
+    folder = fresh_workdir(df.sparkSession, "stored")
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 class Warehouse:
     """The folders and the log of one mart."""
 

@@ -82,6 +82,12 @@ def test_balance_plan_has_no_python_and_no_single_partition_exchange(loads):
             assert "HashAggregate(keys=[]" in lines[i + 1], line
 
 
+def test_purchase_lines_are_not_shuffled_by_store(loads):
+    plan = loads.receipts._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(store" not in plan and "hashpartitioning(brand" not in plan
+    assert plan.count("BroadcastHashJoin") >= 2
+
+
 def test_incremental_history_equals_single_pass_history(spark, workdir):
     x = Extracts(spark, data("sf0.01"))
     incremental = history.snapshot_products(Warehouse(spark, workdir), x)
