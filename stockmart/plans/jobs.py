@@ -15,6 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from stockmart.plans import (
+    catalog,
     diagnostics,
     dimensions,
     estimates,
@@ -24,11 +25,13 @@ from stockmart.plans import (
     quality,
     reports,
 )
+from stockmart.plans.catalog import STAGING, staging_view
 from stockmart.plans.loads import BASE_TABLES, BaseLoads
-from stockmart.plans.mart import STAGING, Mart, staging_view
+from stockmart.plans.mart import Mart
 from stockmart.session import fresh_workdir
 from stockmart.sources.csv_extract import CsvExtracts
 from stockmart.sources.extracts import EXTRACT_NAMES, Extracts
+from stockmart.sources.storage import Warehouse
 
 DEFAULT_AS_OF = dt.datetime(2017, 1, 2, 12, 0, 0)
 DEFAULT_POSITION_DAY = dt.date(2016, 6, 30)
@@ -255,6 +258,27 @@ def refresh_mart(spark: SparkSession, root: str, run_time: dt.datetime | None =
     return mart.refresh(run_time or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
 
 
+def mart_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Refresh the mart, then list every column of its tables and views from a new session,
+    with the rows that each name returns there."""
+    folder = fresh_workdir(spark, "catalog")
+    mart = Mart(spark, root, folder, database=folder.rsplit("/", 1)[1].replace("-", "_"))
+    mart.refresh(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
+    return catalog.columns(spark.newSession(), mart.database)
+
+
+def refresh_and_clean(
+    spark: SparkSession, warehouse_root: str, deliveries: dict[dt.datetime, Extracts]
+) -> DataFrame:
+    """Refresh one mart with each delivery at its run time, then remove the copies that later
+    refreshes replaced; returns the copies left and the rows of each stored table."""
+    warehouse = Warehouse(spark, warehouse_root)
+    for run_time, extracts in sorted(deliveries.items()):
+        Mart(spark, extracts, warehouse).refresh(run_time)
+    warehouse.remove_replaced()
+    return catalog.stored_tables(Warehouse(spark.newSession(), warehouse_root))
+
+
 # --------------------------------------------------------------------------- diagnostics
 
 

@@ -24,28 +24,14 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockmart.plans import dimensions, facts, history, quality
+from stockmart.plans import catalog, dimensions, facts, history, quality
 from stockmart.plans import loads as L
+from stockmart.plans.catalog import STAGING, staging_view
 from stockmart.plans.loads import BASE_KEYS, BASE_SCHEMAS, BASE_TABLES, BaseLoads
 from stockmart.sources.csv_extract import CsvExtracts
 from stockmart.sources.extracts import Extracts
 from stockmart.sources.storage import Warehouse
 
-STAGING = {
-    "products": ("stg_products", "int_products"),
-    "vendors": ("stg_vendors", "int_vendors"),
-    "stores": ("stg_stores", "int_stores"),
-    "purchases": ("stg_purchases", "int_purchases"),
-    "purchase_items": ("stg_purchase_items", "int_purchase_items"),
-    "sales": ("stg_sales", "int_sales"),
-}
-STAGING_COLUMNS = {
-    "purchase_items": [
-        "purchase_item_id", "purchase_id", "product_id", "store_id", "quantity",
-        "purchase_price", "total_amount", "receiving_date",
-    ],
-}
-
 
 def run_together(*steps: Callable[[], object]) -> list:
     """Run independent steps as concurrent Spark jobs; re-raise the first failure in order.
@@ -58,20 +44,18 @@ def run_together(*steps: Callable[[], object]) -> list:
         return [f.result() for f in futures]
 
 
-def staging_view(name: str, base: DataFrame) -> DataFrame:
-    """A staging view: the base table's columns, with product before store for purchase items."""
-    return base.select(*STAGING_COLUMNS.get(name, base.columns))
-
-
 class Mart:
     def __init__(
-        self, spark: SparkSession, extracts: str | Extracts | CsvExtracts, warehouse_root: str,
-        extract_date: dt.date | str | None = None,
+        self, spark: SparkSession, extracts: str | Extracts | CsvExtracts, warehouse: str | Warehouse,
+        extract_date: dt.date | str | None = None, database: str | None = None,
     ):
-        """``extracts`` is the folder of the Parquet extracts, or a delivery opened before."""
+        """``extracts`` is the folder of the Parquet extracts, or a delivery opened before;
+        ``warehouse`` is its root, or one opened before. Each refresh publishes the names of all
+        tables and views in ``database``, if given (see :mod:`stockmart.plans.catalog`)."""
         self.spark = spark
         self.extracts = Extracts(spark, extracts) if isinstance(extracts, str) else extracts
-        self.warehouse = Warehouse(spark, warehouse_root)
+        self.warehouse = Warehouse(spark, warehouse) if isinstance(warehouse, str) else warehouse
+        self.database = database
         self.loads = BaseLoads(self.extracts, extract_date)
 
     # ------------------------------------------------------------------ base tables
@@ -248,6 +232,8 @@ class Mart:
         self.reload_and_snapshot()
         self.build_models()
         self.quality()
+        if self.database:
+            catalog.publish_names(self.warehouse, self.database)
         counts = self.published_counts()
         self.warehouse.record("refresh", "mart", len(done) + 1, run_time)
         return counts

@@ -90,6 +90,23 @@ class FileSystem:
         if not fs.rename(s, d):
             raise OSError(f"could not rename {src} to {dst}")
 
+    def list_files(self, path: str) -> list[str]:
+        """Every file below a folder, with its full path."""
+        fs, p = self._fs(path)
+        found, files = [], fs.listFiles(p, True)
+        while files.hasNext():
+            found.append(files.next().getPath().toString())
+        return found
+
+    def remove_file(self, path: str) -> None:
+        """Remove one file that this process wrote."""
+        fs, p = self._fs(path)
+        fs.delete(p, False)
+
+    def remove_if_empty(self, path: str) -> bool:
+        fs, p = self._fs(path)
+        return not fs.exists(p) or (len(fs.listStatus(p)) == 0 and bool(fs.delete(p, False)))
+
     def remove_own(self, path: str) -> None:
         """Remove a folder this process created moments ago (a rejected staging folder)."""
         fs, p = self._fs(path)
@@ -141,6 +158,8 @@ class Warehouse:
         # Steps of one mart may run in parallel threads (each writing its own
         # names); the lock keeps the in-memory log consistent.
         self._lock = threading.RLock()
+        # Folder of each copy written by this object -> the files it wrote there.
+        self._written: dict[str, list[str]] = {}
 
     # ------------------------------------------------------------------ log
 
@@ -271,7 +290,9 @@ class Warehouse:
         """Make a staged batch part of ``table`` (one rename)."""
         base = self.base_path(table)
         seq = sum(1 for n in self.fs.list_names(base) if n.startswith("batch-")) + 1
-        self.fs.rename(staging, f"{base}/batch-{seq:06d}-{staging.rsplit('-', 1)[1]}")
+        batch = f"{base}/batch-{seq:06d}-{staging.rsplit('-', 1)[1]}"
+        self.fs.rename(staging, batch)
+        self._remember(batch)
 
     def discard(self, staging: str) -> None:
         """Drop a staged batch this process wrote and will not commit."""
@@ -289,6 +310,7 @@ class Warehouse:
         """Write a version of model ``name`` to a new folder without making it current."""
         path = f"{self.root}/models/{name}/v-{seq:06d}-{_stamp()}"
         df.write.parquet(path)
+        self._remember(path)
         return path
 
     def record_version(self, name: str, seq: int, path: str, run_time=None) -> None:
@@ -318,6 +340,13 @@ class Warehouse:
             raise KeyError(name)
         return self.spark.read.parquet(latest["path"])
 
+    def current_path(self, name: str) -> str:
+        """The folder of the current copy of a model or history."""
+        latest = self._latest("model", name) or self._latest("history", name)
+        if latest is None:
+            raise KeyError(name)
+        return latest["path"]
+
     def has_model(self, name: str) -> bool:
         return self._latest("model", name) is not None
 
@@ -339,9 +368,61 @@ class Warehouse:
         seq = 1 if latest is None else latest["seq"] + 1
         path = f"{self.root}/history/{name}/run-{seq:06d}-{_stamp()}"
         df.write.parquet(path)
+        self._remember(path)
         self._append_log("history", name, seq, path, run_time)
         return self.spark.read.parquet(path)
 
+    # ------------------------------------------------------------------ replaced copies
+
+    def _remember(self, folder: str) -> None:
+        with self._lock:
+            self._written[folder] = self.fs.list_files(folder)
+
+    def _current(self) -> set[str]:
+        """The folders that the log names as current: the base generation, each model, each history."""
+        latest: dict[tuple, dict] = {}
+        for entry in self._log():
+            key = (entry["kind"], entry["name"])
+            order = lambda e: (e["seq"], e["logged_at"])
+            if entry["path"] and (key not in latest or order(entry) >= order(latest[key])):
+                latest[key] = entry
+        return {entry["path"] for entry in latest.values()}
+
+    def remove_replaced(self) -> list[str]:
+        """Remove the copies written through this object that newer ones have replaced.
+
+        Only files that it wrote are deleted, one by one, and a folder only once it is empty, so
+        files of others stay wherever they lie. Current copies aren't touched. Returns the folders
+        of the removed copies. Copies of earlier processes are left to :meth:`replaced_copies`.
+        """
+        current = self._current()
+        with self._lock:
+            old = [f for f in self._written if not any(f == c or f.startswith(f"{c}/") for c in current)]
+            for folder in old:
+                for file in self._written.pop(folder):
+                    self.fs.remove_file(file)
+                while folder != self.root and self.fs.remove_if_empty(folder):
+                    folder = folder.rsplit("/", 1)[0]
+        return old
+
+    def replaced_copies(self) -> list[str]:
+        """Logged folders that newer ones have replaced and that still hold data, whoever wrote them."""
+        with self._lock:
+            logged = {e["path"] for e in self._log() if e["path"]}
+        return sorted(p for p in logged - self._current() if self._has_rows(p))
+
+    def _has_rows(self, folder: str) -> bool:
+        return self.fs.exists(folder) and any(f.rsplit("/", 1)[1].startswith("part-") for f in self.fs.list_files(folder))
+
+    def copies(self, name: str) -> int:
+        """How many copies of a base table, model or history storage holds."""
+        if latest := self._latest("model", name) or self._latest("history", name):
+            parent = latest["path"].rsplit("/", 1)[0]
+            folders = [f"{parent}/{n}" for n in self.fs.list_names(parent)]
+        else:
+            folders = [f"{self.root}/base/{n}/{name}" for n in self.fs.list_names(f"{self.root}/base")]
+        return sum(self._has_rows(f) for f in folders)
+
     # ------------------------------------------------------------------ side tables
 
     def write_side(self, name: str, df: DataFrame) -> DataFrame:
