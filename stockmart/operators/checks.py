@@ -65,7 +65,10 @@ def unique_count(df: DataFrame, col: str) -> DataFrame:
 
 
 def relationship_count(child: DataFrame, col: str, parent: DataFrame, parent_col: str) -> DataFrame:
-    return _count(relationship_failures(child, col, parent, parent_col))
+    """Failures of a relationship, from the rows counted per value before they meet the parent."""
+    counted = child.groupBy(col).agg(F.count("*").alias("_rows"))
+    return relationship_failures(counted, col, parent, parent_col).agg(
+        F.coalesce(F.sum("_rows"), F.lit(0)).alias("failures"))
 
 
 def accepted_values_count(df: DataFrame, col: str, values: Sequence[str]) -> DataFrame:

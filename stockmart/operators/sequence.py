@@ -16,14 +16,16 @@ how many files there are.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockmart.session import fresh_workdir
 
 _FILE = "_seq_file"
 _ROW = "_seq_row"
+_BEFORE = "_seq_before"
 
 
 def with_sequence(df: DataFrame, id_col: str, order: Sequence[str], folder: str | None = None) -> DataFrame:
@@ -33,21 +35,41 @@ def with_sequence(df: DataFrame, id_col: str, order: Sequence[str], folder: str
     as long as the result is read; by default it lies in the session's shared
     checkpoint folder.
     """
+    rows = _sorted_rows(df, order, folder)
+    return rows.join(_in_earlier_files(rows, F.count("*")), _FILE).withColumn(
+        id_col, F.col(_BEFORE) + F.col(_ROW) + 1).drop(_FILE, _ROW, _BEFORE)
+
+
+def with_total_before(
+    df: DataFrame, total_col: str, value: str, order: Sequence[str], folder: str | None = None
+) -> DataFrame:
+    """``df`` with the sum of ``value`` over all rows before each row by ``order``, 0 for the first.
+
+    Rows are written as for :func:`with_sequence`; each file is summed up on its own, starting
+    from the total of the files before it.
+    """
+    rows = _sorted_rows(df, order, folder)
+    earlier = Window.partitionBy(_FILE).orderBy(_ROW).rowsBetween(Window.unboundedPreceding, -1)
+    here = F.coalesce(F.sum(value).over(earlier), F.lit(0))
+    return rows.withColumn(total_col, here).join(_in_earlier_files(rows, F.sum(value)), _FILE).withColumn(
+        total_col, F.col(total_col) + F.col(_BEFORE)).drop(_FILE, _ROW, _BEFORE)
+
+
+def _sorted_rows(df: DataFrame, order: Sequence[str], folder: str | None) -> DataFrame:
+    """The rows written in order and read back, each with its file and its position there."""
     folder = folder or fresh_workdir(df.sparkSession, "sorted")
     by = [F.col(c).asc_nulls_last() for c in order]
     df.repartitionByRange(*by).sortWithinPartitions(*by).write.parquet(folder)
-    rows = df.sparkSession.read.schema(df.schema).parquet(folder).select(
+    return df.sparkSession.read.schema(df.schema).parquet(folder).select(
         "*", F.col("_metadata.file_name").alias(_FILE), F.col("_metadata.row_index").alias(_ROW))
-    return rows.join(F.broadcast(_rows_before(rows)), _FILE).withColumn(
-        id_col, F.col("_seq_before") + F.col(_ROW) + 1).drop(_FILE, _ROW, "_seq_before")
 
 
-def _rows_before(rows: DataFrame) -> DataFrame:
-    """For each file, the rows in the files before it: one small row per task that wrote the files.
+def _in_earlier_files(rows: DataFrame, amount: Column) -> DataFrame:
+    """For each file, the amount in the files before it: one small row per task that wrote them.
 
     Files are in order of their task's number; a task that wrote several named them in order.
     """
-    task = F.regexp_extract(_FILE, r"^part-(\d+)", 1).cast("long")
-    earlier = Window.orderBy(task, _FILE).rowsBetween(Window.unboundedPreceding, -1)
-    return rows.groupBy(_FILE).agg(F.count("*").alias("_seq_n")).select(
-        _FILE, F.coalesce(F.sum("_seq_n").over(earlier), F.lit(0)).alias("_seq_before"))
+    sums = rows.groupBy(_FILE).agg(amount.alias(_BEFORE))
+    files = sorted(sums.where(F.col(_BEFORE).isNotNull()).collect(), key=lambda f: (int(f[0].split("-")[1]), f[0]))
+    before = [(f[0], total - f[1]) for f, total in zip(files, accumulate(f[1] for f in files))]
+    return F.broadcast(rows.sparkSession.createDataFrame(before, sums.schema))

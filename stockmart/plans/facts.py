@@ -1,10 +1,11 @@
-"""The two facts of the mart and the activity calendar.
+"""The facts of the mart and the activity calendar.
 
 * ``inventory_balance_daily``: units received and sold per product, store and
   day with the running on-hand balance (see :mod:`stockmart.operators.balance`).
 * ``vendor_performance``: per vendor, product and order date, units and spend
   ordered, mean lead time and stores supplied.
 * ``activity_dates``: the distinct days with any receipt or sale.
+* ``sales_fact``: every sale with the keys of its store and product versions.
 
 Receipts arrive already joined to their order header (the purchase-item load
 joins every line to its headers), so the vendor fact groups them directly
@@ -73,3 +74,30 @@ def activity_dates(receipts: DataFrame, sales: DataFrame) -> DataFrame:
         .union(sales.select(F.col("sales_date").alias("activity_date")))
         .distinct()
     )
+
+
+def _version_on(dimension: DataFrame, key: str, owner: str) -> DataFrame:
+    """Per owner, its versions as an array; a few for each, however many sales it has."""
+    return dimension.groupBy(owner).agg(F.array_sort(F.collect_list(
+        F.struct("valid_from", "valid_to", F.col(key).alias("key")))).alias(f"{owner}_versions"))
+
+
+def sales_fact(sales: DataFrame, dim_store: DataFrame, dim_product: DataFrame) -> DataFrame:
+    """Every sale with the keys of the store and product versions valid on its day.
+
+    A sale before the first version takes the first, one without a date the
+    current one. Versions are joined as one array for each store or product,
+    so they never multiply or drop a sale.
+    """
+    def key(owner: str):
+        versions, day = F.col(f"{owner}_versions"), F.col("sales_date").cast("timestamp_ntz")
+        valid = F.filter(versions, lambda v: F.when(day.isNull(), v["valid_to"].isNull()).otherwise(
+            (v["valid_from"] <= day) & (v["valid_to"].isNull() | (v["valid_to"] > day))))
+        first = F.get(versions, F.lit(0))
+        return F.when(day < first["valid_from"], first["key"]).otherwise(F.get(valid, F.lit(0))["key"])
+
+    return sales.join(_version_on(dim_store, "store_key", "store_id"), "store_id", "left").join(
+        _version_on(dim_product, "product_key", "product_id"), "product_id", "left").select(
+        "sales_id", date_key("sales_date").alias("date_id"), key("store_id").alias("store_key"),
+        key("product_id").alias("product_key"), "store_id", "product_id", "quantity", "sales_price",
+        "total_amount", "excise_tax")

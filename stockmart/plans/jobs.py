@@ -16,12 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stockmart.plans import (
     catalog,
+    costing,
     diagnostics,
     dimensions,
     estimates,
     facts,
     forecasting,
     history,
+    planning,
     quality,
     reports,
 )
@@ -34,6 +36,7 @@ from stockmart.sources.extracts import EXTRACT_NAMES, Extracts
 from stockmart.sources.storage import Warehouse
 
 DEFAULT_AS_OF = dt.datetime(2017, 1, 2, 12, 0, 0)
+DEFAULT_COUNT_DAY = dt.date(2016, 12, 31)
 DEFAULT_POSITION_DAY = dt.date(2016, 6, 30)
 
 
@@ -531,3 +534,48 @@ def dead_stock(spark: SparkSession, root: str) -> DataFrame:
     """Year-end stock with no sale in the 90 days before the count."""
     loads = _loads(spark, root)
     return reports.dead_stock(loads.extracts.closing_stock, loads.sale_rows)
+
+
+# --------------------------------------------------------------------------- costs and planning
+
+
+def closing_stock_cost(spark: SparkSession, root: str, day: dt.date = DEFAULT_COUNT_DAY) -> DataFrame:
+    """The year-end stock at what was paid for it, first in, first out."""
+    x = Extracts(spark, root)
+    return costing.closing_stock_cost(x.closing_stock, x.purchase_lines, day)
+
+
+def landed_cost(spark: SparkSession, root: str) -> DataFrame:
+    """Unit cost per product with its share of the orders' freight."""
+    x = Extracts(spark, root)
+    return costing.landed_cost(x.purchase_lines, x.invoices)
+
+
+def abc_classes(spark: SparkSession, root: str) -> DataFrame:
+    """Products classed A, B or C by their share of revenue."""
+    return planning.abc_classes(_loads(spark, root).sale_rows)
+
+
+def stock_transfers(spark: SparkSession, root: str, day: dt.date = DEFAULT_COUNT_DAY) -> DataFrame:
+    """Surplus stock to send to stores that run short of the same product."""
+    loads = _loads(spark, root)
+    return planning.stock_transfers(loads.extracts.closing_stock, loads.sale_rows, day)
+
+
+def stock_flow_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Units received, sold and left per month, city and size band."""
+    loads = _loads(spark, root)
+    return reports.stock_flow_monthly(_balance(loads), dim_store(spark, root), dim_product(spark, root))
+
+
+def fct_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Every sale with the keys of the store and product versions valid on its day."""
+    mart = _mart(spark, root, "sales-fact")
+    return mart.warehouse.publish(
+        "fct_sales", facts.sales_fact(mart.loads.sales, dim_store(spark, root), dim_product(spark, root)))
+
+
+def repeated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Sales and purchase lines that repeat another line, with what they count a second time."""
+    x = Extracts(spark, root)
+    return diagnostics.repeated_lines(x.daily_sales, x.purchase_lines)

@@ -18,6 +18,10 @@ _HERE = Path(__file__).parent
 
 # The shared prefix each statement is appended to.
 _PREFIX: dict[str, tuple[str, ...]] = {
+    "abc_classes": ("base_tables",),
+    "closing_stock_cost": (),
+    "landed_cost": (),
+    "repeated_lines": (),
     "dead_stock": ("base_tables",),
     "vendor_on_time_rate": ("base_tables",),
     "activity_dates": ("base_tables",),

@@ -433,3 +433,23 @@ def dead_stock(closing_stock: DataFrame, sales: DataFrame, quiet_days: int = 90)
         "store_id", "product_id", "count_date", "on_hand",
         (F.col("on_hand") * F.col("price")).alias("value"), "last_sale_date",
     )
+
+
+def stock_flow_monthly(balance: DataFrame, dim_store: DataFrame, dim_product: DataFrame) -> DataFrame:
+    """Units received, sold and left per month, city and size band of the current versions.
+
+    Movements are summed up by month, store and product before they meet the
+    dimensions. What is left is the running sum of the group's own movements, so
+    products and stores that don't move in a month keep counting.
+    """
+    month = F.trunc(F.to_date(F.col("date_id").cast("string"), "yyyyMMdd"), "month")
+    moved = balance.where("date_id IS NOT NULL").groupBy(month.alias("month"), "store_id", "product_id").agg(
+        F.sum("qty_in").alias("units_in"), F.sum("qty_out").alias("units_out"))
+    groups = (
+        moved.join(dim_store.where("is_current").select("store_id", "city"), "store_id", "left")
+        .join(dim_product.where("is_current").select("product_id", "size_category"), "product_id", "left")
+        .groupBy("month", "city", "size_category")
+        .agg(F.sum("units_in").alias("units_in"), F.sum("units_out").alias("units_out"))
+    )
+    so_far = Window.partitionBy("city", "size_category").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    return groups.withColumn("closing_units", F.sum(F.col("units_in") - F.col("units_out")).over(so_far))
