@@ -3,7 +3,6 @@
 import datetime as dt
 import math
 
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -40,84 +39,120 @@ def _daily(sales_pdf):
     return d.assign(q=d.quantity.fillna(0)).groupby(["product_id", "store_id", "sales_date"]).q.sum()
 
 
-def test_demand_forecast_matches_brute_force(spark, sales_pdf):
+def plain_rates(sales_pdf):
+    """Rate and units at once of each pair, from dictionaries."""
+    daily = _daily(sales_pdf)
+    first, last = (f(d for _, _, d in daily.index) for f in (min, max))
+    own, product, store, squares, units = ({} for _ in range(5))
+    for (p, s, d), q in daily.items():
+        own[p, s] = own.get((p, s), 0) + q * 2 ** (-(last - d).days / 120)
+        squares[p], units[p] = squares.get(p, 0) + q * q, units.get(p, 0) + q
+    for (p, s), x in own.items():
+        product[p], store[s] = product.get(p, 0) + x, store.get(s, 0) + x
+    exposure = sum(2 ** (-k / 120) for k in range((last - first).days + 1))
+    total, rates = sum(own.values()), {}
+    for (p, s), x in own.items():
+        expected = product[p] * store[s] / total
+        rates[p, s] = (x + 10) * expected / (expected + 10) / exposure, max(squares[p] / units[p] if units[p] else 1, 1)
+    return rates, last
+
+
+def test_forecast_covers_every_pair_sold(spark, sales_pdf):
     got = jobs.demand_forecast(spark, data("sf0.01")).toPandas()
+    rates, last = plain_rates(sales_pdf)
+    assert len(got) == len(rates) * 28
+    assert sorted(set(got.forecast_date)) == [last + dt.timedelta(days=k) for k in range(1, 29)]
     daily = _daily(sales_pdf).reset_index()
-    last = daily.sales_date.max()
-    recent = daily[daily.sales_date >= last - dt.timedelta(days=55)]
-    pairs = recent[["product_id", "store_id"]].drop_duplicates()
-    assert len(got) == len(pairs) * 28
-    sample = got.sort_values(["product_id", "store_id", "forecast_date"]).head(200)
-    for r in sample.itertuples():
-        same = recent[(recent.product_id == r.product_id) & (recent.store_id == r.store_id)
-                      & (pd.to_datetime(recent.sales_date).dt.dayofweek == pd.Timestamp(r.forecast_date).dayofweek)]
-        assert abs(r.forecast_units - same.q.sum() / 8) < 1e-9
+    share = daily.groupby([d.weekday() for d in daily.sales_date]).q.sum() * 7 / daily.q.sum()
+    for r in got.sample(500, random_state=1).itertuples():
+        expected = rates[r.product_id, r.store_id][0] * share[r.forecast_date.weekday()]
+        assert r.forecast_units == pytest.approx(expected)
+
+
+def test_forecast_beats_recent_means_on_held_out_weeks(spark):
+    rows = BaseLoads(Extracts(spark, data("sf0.1"))).sale_rows
+    cut = dt.date(2016, 12, 3)
+    forecast = forecasting.demand_forecast(rows.where(F.col("sales_date") <= F.lit(cut))).groupBy("product_id", "store_id").agg(
+        F.sum("forecast_units").alias("forecast"))
+    units = lambda since, until, name: rows.where(F.col("sales_date").between(F.lit(since), F.lit(until))).groupBy(
+        "product_id", "store_id").agg(F.sum("quantity").alias(name))
+    errors = (
+        forecast.join(units(cut + dt.timedelta(days=1), dt.date(2016, 12, 31), "sold"), ["product_id", "store_id"], "left")
+        .join(units(cut - dt.timedelta(days=55), cut, "recent"), ["product_id", "store_id"], "left").fillna(0)
+        .agg(F.avg((F.col("forecast") - F.col("sold")) ** 2).alias("ours"), F.avg((F.col("recent") / 2 - F.col("sold")) ** 2).alias("recent"))
+    ).first()
+    assert errors.ours < 0.75 * errors.recent
+
+
+def plain_flags(daily, last):
+    """(store, product, kind, first day, last day) for sales as {(product, store): {day: units}}."""
+    flags = set()
+    for (p, s), sold in daily.items():
+        days = sorted(sold)
+        for i, day in enumerate(days):
+            earlier = [sold[d] for d in days[:i]]
+            if len(earlier) >= 7:
+                mean = sum(earlier) / len(earlier)
+                spread = max(sum(q * q for q in earlier) / len(earlier) - mean * mean, 0) ** 0.5
+                if abs(sold[day] - mean) > 3 * spread:
+                    flags.add((s, p, "high" if sold[day] > mean else "low", day, day))
+            until = days[i + 1] - dt.timedelta(days=1) if i + 1 < len(days) else last
+            pace = (i + 1) / ((day - days[0]).days + 1)
+            if i + 1 >= 7 and pace * (until - day).days >= 7:
+                flags.add((s, p, "gap", day + dt.timedelta(days=1), until))
+    return flags
+
+
+def _flag_keys(df):
+    return {(r.store_id, r.product_id, r.kind, r.first_day, r.last_day) for r in df.collect()}
 
 
 def test_anomaly_flags_match_brute_force(spark, sales_pdf):
-    got = jobs.sales_anomaly_flags(spark, data("sf0.01")).toPandas()
-    daily = _daily(sales_pdf).reset_index()
-    flagged = set()
-    for (p, s), g in daily.groupby(["product_id", "store_id"]):
-        by_day = dict(zip(g.sales_date, g.q))
-        for day, units in by_day.items():
-            window = [by_day.get(day - dt.timedelta(days=k)) for k in range(1, 29)]
-            seen = [w for w in window if w is not None]
-            if len(seen) < 7:
-                continue
-            mean = sum(seen) / 28
-            sd = max(sum(w * w for w in seen) / 28 - mean * mean, 0) ** 0.5
-            if (sd > 0 and abs(units - mean) / sd > 3) or (sd == 0 and units != mean):
-                flagged.add((s, p, day))
-    assert set(zip(got.store_id, got.product_id, got.sales_date)) == flagged
-
-
-def test_reorder_suggestions_are_consistent(spark):
-    got = jobs.reorder_suggestions(spark, data("sf0.01")).toPandas()
-    assert len(got) > 0
-    assert (got.suggested_quantity >= 0).all()
-    target = got.reorder_point + got.avg_daily_demand * 7
-    expected = (target - got.on_hand).apply(lambda v: max(math.ceil(v - 1e-9), 0))
-    assert (got.suggested_quantity == expected).all()
-    assert got.set_index(["product_id", "store_id"]).index.is_unique
+    daily = {}
+    for (p, s, d), q in _daily(sales_pdf).items():
+        daily.setdefault((p, s), {})[d] = q
+    last = max(d for sold in daily.values() for d in sold)
+    assert _flag_keys(jobs.sales_anomaly_flags(spark, data("sf0.01"))) == plain_flags(daily, last)
+
+
+def test_each_kind_of_anomaly_is_flagged(spark):
+    # made-up sales of one product: steady, then a jump, a drop and a month of silence
+    start = dt.date(2016, 1, 1)
+    units = {start + dt.timedelta(days=k): 10 + k % 3 for k in range(40)}
+    units[start + dt.timedelta(days=40)] = 90
+    units[start + dt.timedelta(days=75)] = 11
+    other = {start + dt.timedelta(days=k): 10 + k % 2 for k in range(30)} | {start + dt.timedelta(days=30): 1}
+    rows = [(1, 1, d, q) for d, q in units.items()] + [(2, 1, d, q) for d, q in other.items()] + [(None, 1, start, 5), (3, 1, None, 5)]
+    found = _flag_keys(forecasting.sales_anomaly_flags(
+        spark.createDataFrame(rows, "product_id int, store_id int, sales_date date, quantity int")))
+    assert {kind for _, _, kind, _, _ in found} == {"high", "low", "gap"}
+    assert found == plain_flags({(1, 1): units, (2, 1): other}, start + dt.timedelta(days=75))
 
 
 def test_reorder_suggestions_match_brute_force(spark):
     from stockmart.plans import facts, reports
-    from stockmart.plans.loads import BaseLoads
 
     x = BaseLoads(Extracts(spark, data("sf0.001")))
     balance = reports.balance_with_opening_stock(
         facts.inventory_balance_daily(x.receipts, x.sale_rows), x.extracts.opening_stock).toPandas()
-    sales = x.sale_rows.toPandas()
     receipts = x.receipts.toPandas()
-    got = jobs.reorder_suggestions(spark, data("sf0.001")).toPandas().set_index(["product_id", "store_id"])
-
-    daily = _daily(sales)
-    last = daily.reset_index().sales_date.max()
-    recent = daily.reset_index()
-    recent = recent[recent.sales_date > last - dt.timedelta(days=28)]
     receipts["lead"] = [(r - p).days if r is not None and p is not None else None
                         for r, p in zip(receipts.receiving_date, receipts.po_date)]
     vendor_lead = receipts.dropna(subset=["lead"]).groupby("vendor_id").lead.mean()
+    main = lambda lines: min((-n, v) for v, n in lines.groupby("vendor_id").size().items())[1] if len(lines) else None
     dated = balance.dropna(subset=["date_id"]).sort_values("date_id")
-    for (p, s), g in recent.groupby(["product_id", "store_id"]):
-        mean = g.q.sum() / 28
-        sd = max((g.q ** 2).sum() / 28 - mean ** 2, 0) ** 0.5
-        lines = receipts[(receipts.product_id == p) & (receipts.store_id == s)]
-        if len(lines):
-            counts = lines.groupby("vendor_id").size()
-            vendor = min(v for v, n in counts.items() if n == counts.max())
-            lead = vendor_lead.get(vendor, 7.0)
-        else:
-            lead = 7.0
-        lead = max(lead, 0.0)
-        rows = dated[(dated.product_id == p) & (dated.store_id == s)]
-        on_hand = int(rows.on_hand_quantity.iloc[-1]) if len(rows) else 0
-        point = mean * lead + 1.65 * sd * math.sqrt(lead)
-        want = max(math.ceil(point + mean * 7 - on_hand - 1e-9), 0)
-        row = got.loc[(p, s)]
-        assert abs(row.reorder_point - point) < 1e-6
-        assert row.on_hand == on_hand
-        assert row.suggested_quantity == want
-    assert len(got) == recent.groupby(["product_id", "store_id"]).ngroups
+    last_balance = {(r.product_id, r.store_id): r.on_hand_quantity for r in dated.itertuples()}
+    rates, _ = plain_rates(x.sale_rows.toPandas())
+    got = {(r.product_id, r.store_id): r for r in jobs.reorder_suggestions(spark, data("sf0.001")).collect()}
+    assert got.keys() == rates.keys()
+    by_product = {p: main(lines) for p, lines in receipts.groupby("product_id")}
+    by_pair = {key: main(lines) for key, lines in receipts.groupby(["product_id", "store_id"])}
+    for (p, s), (rate, size) in rates.items():
+        vendor = by_pair.get((p, s), by_product.get(p))
+        lead = max(vendor_lead.get(vendor, 7.0), 0.0)
+        point = rate * lead + 1.65 * math.sqrt(rate * size * lead)
+        on_hand = last_balance.get((p, s), 0)
+        r = got[p, s]
+        assert (r.vendor_id, r.on_hand) == (vendor, on_hand)
+        assert r.reorder_point == pytest.approx(point)
+        assert abs(r.suggested_quantity - max(point + rate * 7 - on_hand, 0)) < 1 + 1e-6
