@@ -38,9 +38,6 @@ STORES_HISTORY_SCHEMA = T.StructType(list(BASE_SCHEMAS["stores"].fields) + _VALI
 PRODUCTS_TRACKED = ["description", "size", "volume"]
 STORES_TRACKED = ["city"]
 
-OPENING_COUNT_TIME = dt.datetime(2016, 1, 1)
-CLOSING_COUNT_TIME = dt.datetime(2016, 12, 31)
-
 
 def _midnight(day: dt.date) -> dt.datetime:
     return dt.datetime(day.year, day.month, day.day)
@@ -89,12 +86,11 @@ def snapshot_products(warehouse: Warehouse, extracts: Extracts) -> DataFrame:
 
 
 def snapshot_stores(warehouse: Warehouse, extracts: Extracts) -> DataFrame:
-    """Run the store history over the opening, then the closing stock count; return it."""
+    """Run the store history over the opening, then the closing stock count, each at the start of
+    its count day; return it."""
     history = None
-    for stock, run_time in (
-        (extracts.opening_stock, OPENING_COUNT_TIME),
-        (extracts.closing_stock, CLOSING_COUNT_TIME),
-    ):
+    for stock in (extracts.opening_stock, extracts.closing_stock):
+        run_time = _midnight(stock.agg(F.max(F.to_date("count_date", "yyyy-MM-dd"))).first()[0])
         history = _run(
             warehouse,
             "stores_snapshot",

@@ -9,8 +9,9 @@ aggregate once instead of chaining outer joins.
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockmart.functions.cleaning import mdy_date_lenient, utc_date
@@ -19,19 +20,26 @@ from stockmart.plans.history import as_of
 
 def excise_tax_monthly(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Excise tax, units and revenue per month and product classification."""
-    classes = products.select("product_id", "classification")
-    return (
-        sales.join(classes, "product_id", "left")
-        .groupBy(F.trunc("sales_date", "month").alias("month"), "classification")
-        .agg(
-            F.count(F.lit(1)).alias("lines"),
-            F.sum(F.col("quantity").cast("bigint")).alias("units"),
-            F.sum("total_amount").alias("revenue"),
-            F.sum("excise_tax").alias("excise_tax"),
-        )
+    monthly = _sums(sales, "product_id", F.trunc("sales_date", "month").alias("month"))
+    return monthly.join(products.select("product_id", "classification"), "product_id", "left").groupBy(
+        "month", "classification").agg(*[F.sum(c).alias(c) for c in ("lines", "units", "revenue", "excise_tax")])
+
+
+def _sums(sales: DataFrame, *keys: str | Column) -> DataFrame:
+    """Sales summed up by ``keys``, which leaves few rows for a join with products."""
+    return sales.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.sum(F.col("quantity").cast("bigint")).alias("units"),
+        F.sum("total_amount").alias("revenue"),
+        F.sum("excise_tax").alias("excise_tax"),
     )
 
 
+def _money(amount: str) -> Column:
+    """A sum of money as decimal, so that it doesn't depend on the order of rows."""
+    return F.sum(F.col(amount).cast("decimal(24,6)"))
+
+
 def stock_valuation(opening_stock: DataFrame, closing_stock: DataFrame) -> DataFrame:
     """Counted units and retail value per store and count day; exact repeats count once."""
     cols = ["inventory_id", "store", "city", "brand", "description", "size", "on_hand", "price",
@@ -55,19 +63,15 @@ def stock_counts(stock: DataFrame) -> DataFrame:
 
 def balance_with_opening_stock(balance: DataFrame, opening_stock: DataFrame) -> DataFrame:
     """The daily balance started from the opening count instead of zero."""
+    # The count takes the balance's key types, so the balance keeps its partitioning.
     opening = stock_counts(
         opening_stock.where(F.col("store").isNotNull() & F.col("brand").isNotNull())
-    )
-    joined = balance.join(
-        opening,
-        (balance["store_id"].cast("bigint") == opening["store_id"])
-        & (balance["product_id"].cast("bigint") == opening["product_id"]),
-        "left",
-    )
+    ).select(F.col("product_id").cast("int"), F.col("store_id").cast("int"), "counted")
+    joined = balance.join(opening, ["product_id", "store_id"], "left")
     opening_qty = F.coalesce(F.col("counted"), F.lit(0)).cast("bigint")
     return joined.select(
-        balance["product_id"],
-        balance["store_id"],
+        "product_id",
+        "store_id",
         "date_id",
         "qty_in",
         "qty_out",
@@ -151,7 +155,7 @@ def invoice_line_mismatch(invoices: DataFrame, purchase_lines: DataFrame) -> Dat
     inv = invoices.where(F.col("po_number").isNotNull()).select(
         "po_number", "quantity", "dollars").distinct()
     lines = purchase_lines.where(F.col("po_number").isNotNull()).groupBy("po_number").agg(
-        F.sum("quantity").alias("line_quantity"), F.sum("dollars").alias("line_dollars"),
+        F.sum("quantity").alias("line_quantity"), _money("dollars").alias("line_dollars"),
         F.lit(True).alias("_has_lines"),
     )
     j = inv.join(lines, "po_number", "left")
@@ -161,10 +165,10 @@ def invoice_line_mismatch(invoices: DataFrame, purchase_lines: DataFrame) -> Dat
         | ~F.col("quantity").eqNullSafe(F.col("line_quantity"))
         | F.col("dollars").isNull()
         | F.col("line_dollars").isNull()
-        | (F.abs(F.col("dollars") - F.col("line_dollars")) > 0.01)
+        | (F.abs(F.col("dollars").cast("decimal(24,6)") - F.col("line_dollars")) > F.lit(Decimal("0.01")))
     )
     return j.where(differs).select("po_number", "quantity", "dollars", "line_quantity",
-                                   "line_dollars")
+                                   F.col("line_dollars").cast("double").alias("line_dollars"))
 
 
 def vendor_payment_days(purchases: DataFrame) -> DataFrame:
@@ -205,7 +209,7 @@ def top_products_per_store(sales: DataFrame, k: int = 10) -> DataFrame:
     pairs = (
         sales.where(F.col("store_id").isNotNull() & F.col("product_id").isNotNull())
         .groupBy("store_id", "product_id")
-        .agg(F.sum("total_amount").alias("revenue"),
+        .agg(_money("total_amount").alias("revenue"),
              F.sum(F.col("quantity").cast("bigint")).alias("units"))
         .where(F.col("revenue").isNotNull())
     )
@@ -213,8 +217,8 @@ def top_products_per_store(sales: DataFrame, k: int = 10) -> DataFrame:
     return (
         pairs.withColumn("rank", F.row_number().over(w))
         .where(F.col("rank") <= k)
-        .select("store_id", F.col("rank").cast("int").alias("rank"), "product_id", "revenue",
-                "units")
+        .select("store_id", F.col("rank").cast("int").alias("rank"), "product_id",
+                F.col("revenue").cast("double").alias("revenue"), "units")
     )
 
 
@@ -286,11 +290,8 @@ def price_list_changes(price_list: DataFrame) -> DataFrame:
 def sales_by_size_band(sales: DataFrame, dim_product: DataFrame) -> DataFrame:
     """Units and revenue per size band of each product's current version."""
     current = dim_product.where(F.col("is_current")).select("product_id", "size_category")
-    return sales.join(current, "product_id", "left").groupBy("size_category").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.sum(F.col("quantity").cast("bigint")).alias("units"),
-        F.sum("total_amount").alias("revenue"),
-    )
+    return _sums(sales, "product_id").join(current, "product_id", "left").groupBy("size_category").agg(
+        *[F.sum(c).alias(c) for c in ("lines", "units", "revenue")])
 
 
 def products_as_of(dim_product: DataFrame, moment: dt.datetime) -> DataFrame:

@@ -12,14 +12,14 @@ Each micro-batch (``foreachBatch``, built-in aggregations only):
 3. adds the batch's counted lines, summed per (store, day), to the partial
    sums of the days still open;
 4. emits every open day whose close instant is at least ``delay`` behind the
-   clock, appending it once to the output, and keeps the rest open;
+   clock, appending it to the output, and keeps the rest open;
 5. appends the batch's late lines to the side output.
 
 The open state holds only days not yet closed (about a week of days per
 store), so each batch rewrites a small table however long the feed runs.
-A counted line whose day was already emitted (possible only when lines land
-out of order by more than ``delay``) is sent to the side output too, so no
-day is ever emitted twice.
+A counted line may be read after its day was emitted, when its file comes more
+than ``delay`` out of order. Its day then appends a further part at once, and
+readers of the output see the sum of a day's parts.
 """
 
 from __future__ import annotations
@@ -99,7 +99,8 @@ class OnTimeDaily:
         if not paths:
             return self.spark.createDataFrame(
                 [], "store_id int, sales_date date, lines long, units long, revenue double")
-        return self.spark.read.parquet(*paths).select(*OUTPUT_COLUMNS)
+        return self.spark.read.parquet(*paths).groupBy("store_id", "sales_date").agg(
+            *[F.sum(c).alias(c) for c in ("lines", "units", "revenue")]).select(*OUTPUT_COLUMNS)
 
     def late(self) -> DataFrame:
         paths = self._paths(f"{self.name}__late")
@@ -124,13 +125,9 @@ class OnTimeDaily:
         seen = batch.agg(F.max(F.unix_micros("landed_at"))).first()[0]
         clock = max(x for x in (previous_clock, seen) if x is not None) if (
             previous_clock is not None or seen is not None) else None
-        closed_before = (previous_clock - self.delay_us) if previous_clock is not None else None
 
         lines = dated_lines(batch)
-        counted = on_time()
-        if closed_before is not None:
-            counted = counted & (F.col("close_us") > F.lit(closed_before))
-        partials = lines.where(counted).groupBy("store_id", "sales_date", "close_us").agg(
+        partials = lines.where(on_time()).groupBy("store_id", "sales_date", "close_us").agg(
             F.count(F.lit(1)).alias("lines"),
             F.sum("units").alias("units"),
             F.sum("revenue").alias("revenue"),
@@ -147,7 +144,7 @@ class OnTimeDaily:
             f"{self.name}__closed", state.where(F.col("close_us") <= cutoff).select(*OUTPUT_COLUMNS),
             batch_id))
         w.record_version(f"{self.name}__late", batch_id, w.write_version(
-            f"{self.name}__late", lines.where(~counted).select(*LATE_COLUMNS), batch_id))
+            f"{self.name}__late", lines.where(~on_time()).select(*LATE_COLUMNS), batch_id))
         still_open = w.write_version(
             f"{self.name}__open", state.where(F.col("close_us") > cutoff), batch_id)
         # The open state's entry, carrying the clock, commits the batch.

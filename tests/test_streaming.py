@@ -60,3 +60,7 @@ def test_on_time_days_close_once_and_late_lines_go_aside(spark, workdir):
     table.process(spark.createDataFrame(second, schema), 1)  # a replay
     assert [tuple(r) for r in table.closed().collect()] == [(7, dt.date(2016, 1, 2), 2, 3, 15.0)]
     assert [r.line_no for r in table.late().collect()] == [3]
+    # on time, but in a file that is read after the day was emitted
+    table.process(spark.createDataFrame([(5, 7, 1, 2.5, "1/2/2016", t(2016, 1, 9, 23))], schema), 2)
+    assert [tuple(r) for r in table.closed().collect()] == [(7, dt.date(2016, 1, 2), 3, 4, 17.5)]
+    assert [r.line_no for r in table.late().collect()] == [3]
