@@ -23,6 +23,8 @@ from stockmart.llm.text import word_hashes, words
 BUCKETS = 1 << 20
 MAX_TRAINING = 20_000
 EPOCHS = 3
+# Words whose features are made together: about 20 MB.
+SLICE_WORDS = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -64,6 +66,14 @@ def features(found: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return of[order], index[order], np.concatenate([values, np.ones(len(found))])[order]
 
 
+def slices(found: pa.Array) -> Iterator[pa.Array]:
+    """The rows of a batch of word-hash arrays in parts of about ``SLICE_WORDS`` words."""
+    starts = found.offsets.to_numpy()[:-1]
+    cuts = np.flatnonzero(np.diff((starts - starts[:1]) // SLICE_WORDS)) + 1
+    for a, b in zip([0, *cuts], [*cuts, len(found)]):
+        yield found.slice(a, b - a)
+
+
 def fit(examples: list[tuple[np.ndarray, np.ndarray, float]], rates: Rates, epochs: int) -> np.ndarray:
     """The weights after ``epochs`` passes of per-example updates."""
     z, n = np.zeros(BUCKETS), np.zeros(BUCKETS)
@@ -93,11 +103,12 @@ def train(labelled: DataFrame, text: str = "text", label: str = "label", key: st
     def update(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         examples = []
         for batch in batches:
-            rows, index, values = features(batch.column("words"))
-            starts = np.searchsorted(rows, np.arange(batch.num_rows + 1))
-            for i, y in enumerate(batch.column("label").to_pylist()):
-                part = slice(starts[i], starts[i + 1])
-                examples.append((index[part].astype(np.int32), values[part].astype(np.float32), y))
+            labels = iter(batch.column("label").to_pylist())
+            for part in slices(batch.column("words")):
+                rows, index, values = features(part)
+                starts = np.searchsorted(rows, np.arange(len(part) + 1))
+                examples += [(index[a:b].astype(np.int32), values[a:b].astype(np.float32), next(labels))
+                             for a, b in zip(starts, starts[1:])]
         yield pa.record_batch({"weights": pa.array([fit(examples, rates, epochs).tobytes()], pa.binary())})
 
     usable = labelled.where(F.col(label).isNotNull()).select(
@@ -129,9 +140,11 @@ def score(docs: DataFrame, weights: np.ndarray, text: str = "text", name: str =
 
     @F.arrow_udf("double")
     def dot(found: pa.Array) -> pa.Array:
-        rows, index, values = features(found)
-        sums = np.bincount(rows, shared.value[index] * values, len(found))
-        return pa.array(1 / (1 + np.exp(-sums)))
+        sums = [np.empty(0)]
+        for part in slices(found):
+            rows, index, values = features(part)
+            sums.append(np.bincount(rows, shared.value[index] * values, len(part)))
+        return pa.array(1 / (1 + np.exp(-np.concatenate(sums))))
 
     return docs.withColumn(name, dot(feature_words(text)))
 
