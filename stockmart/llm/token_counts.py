@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from stockmart.llm.bpe import read_tokenizer
 
 PIECE_CHARS = 32_768
-BATCH_CHARS = 1_000_000
+BATCH_BYTES = 1_000_000
 CUT = re.compile(r"(?<=[^\s\x1c-\x1f\x85])[ \n]")
 
 
@@ -33,14 +33,14 @@ def pieces(text: str, size: int = PIECE_CHARS) -> Iterator[str]:
     yield text[start:]
 
 
-def balanced(texts: list[str | None], size: int = BATCH_CHARS) -> Iterator[tuple[list[int], list[str]]]:
-    """Batches of about ``size`` characters: the row of each piece, and the pieces."""
+def balanced(texts: list[str | None], size: int = BATCH_BYTES) -> Iterator[tuple[list[int], list[str]]]:
+    """Batches of about ``size`` bytes: the row of each piece, and the pieces."""
     rows, parts, held = [], [], 0
     for row, text in enumerate(texts):
         for part in pieces(text or ""):
             rows.append(row)
             parts.append(part)
-            held += len(part)
+            held += len(part) if part.isascii() else len(part.encode())
             if held >= size:
                 yield rows, parts
                 rows, parts, held = [], [], 0

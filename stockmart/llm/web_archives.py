@@ -48,8 +48,8 @@ def parse_arc(name: str, data: bytes) -> Iterator[tuple]:
     at, fields = 0, ARC_FIELDS["1"]
     while at < len(data):
         end = data.find(b"\n", at)
-        line = data[at : end if end >= 0 else len(data)].strip()
-        if not line:
+        line = data[at : end if end >= 0 else len(data)].rstrip(b"\r")
+        if not line.strip():
             at = end + 1 if end >= 0 else len(data)
             continue
         if line.startswith(b"filedesc:"):
@@ -135,7 +135,7 @@ def write_warc(records: DataFrame, path: str, order: Column | None = None) -> No
 
     Of several equal payloads, the one that comes first by ``order`` (by
     default its archive's name and its place there) is the full record. A date that
-    isn't 14 digits long is written as the start of 1970.
+    isn't 14 digits long is written as the start of 1970, and an empty address as ``unknown:``.
     """
     place = F.md5(F.concat_ws(" ", "archive", F.col("offset").cast("string")))
     uuid = F.regexp_replace(place, "^(.{8})(.{4}).(.{3}).(.{3})(.{12})$", "<urn:uuid:$1-$2-5$3-8$4-$5>")
@@ -156,7 +156,7 @@ def write_warc(records: DataFrame, path: str, order: Column | None = None) -> No
         _line("WARC-Type", F.when(F.col("info"), "warcinfo").when(revisit, "revisit").when(http, "response").otherwise("resource")),
         _line("WARC-Record-ID", F.col("id")),
         _line("WARC-Date", F.regexp_replace(digits, "(....)(..)(..)(..)(..)(..)", "$1-$2-$3T$4:$5:$6Z")),
-        _line("WARC-Target-URI", F.when(~F.col("info"), F.col("url"))),
+        _line("WARC-Target-URI", F.when(~F.col("info"), F.when(F.trim("url") == "", "unknown:").otherwise(F.col("url")))),
         _line("WARC-IP-Address", F.when(~F.col("info"), F.col("ip"))),
         _line("WARC-Payload-Digest", F.concat(F.lit("sha256:"), "digest")),
         _line("WARC-Profile", F.when(revisit, IDENTICAL_PAYLOAD)),

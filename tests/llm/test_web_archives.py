@@ -46,3 +46,11 @@ def test_damaged_archives_are_errors():
     for broken in (whole[:-20], whole.replace(b"1 0 Test", b"9 0 Test"), b"no header here\n"):
         with pytest.raises(ValueError):
             list(parse_arc("t.arc", broken))
+
+
+def test_empty_address(spark, tmp_path):
+    (tmp_path / "arc").mkdir()
+    (tmp_path / "arc/one.arc").write_bytes(arc(1, [(b"", b"page", 1)]) + arc(2, [(b"", b"other", 2)]))
+    write_warc(read_arc(spark, f"{tmp_path}/arc"), f"{tmp_path}/warc")
+    warc = read_warc(spark, f"{tmp_path}/warc").collect()
+    assert sorted(r.headers["warc-target-uri"] for r in warc if r.headers["warc-type"] == "response") == ["unknown:"] * 2
