@@ -29,6 +29,7 @@ from stockmart.functions.cleaning import (
     trim_unicode,
 )
 from stockmart.operators.sequence import with_sequence
+from stockmart.session import run_together
 from stockmart.sources.extracts import Extracts
 from stockmart.sources.storage import stored_copy
 
@@ -341,11 +342,12 @@ class BaseLoads:
     @cached_property
     def masters(self) -> tuple[DataFrame, DataFrame]:
         """Stores and products as stored tables, for joining purchase lines with."""
-        return stored_copy(self.stores), stored_copy(self.products)
+        return tuple(run_together(lambda: stored_copy(self.stores), lambda: stored_copy(self.products)))
 
     @cached_property
     def receipts(self) -> DataFrame:
-        return receipt_rows(self.extracts.purchase_lines, stored_copy(self.headers), *self.masters)
+        headers, masters = run_together(lambda: stored_copy(self.headers), lambda: self.masters)
+        return receipt_rows(self.extracts.purchase_lines, headers, *masters)
 
     @cached_property
     def purchase_items(self) -> DataFrame:

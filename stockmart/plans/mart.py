@@ -18,7 +18,6 @@ Its steps mirror the daily schedule:
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,22 +27,12 @@ from stockmart.plans import catalog, dimensions, facts, history, quality
 from stockmart.plans import loads as L
 from stockmart.plans.catalog import STAGING, staging_view
 from stockmart.plans.loads import BASE_KEYS, BASE_SCHEMAS, BASE_TABLES, BaseLoads
+from stockmart.session import run_together
 from stockmart.sources.csv_extract import CsvExtracts
 from stockmart.sources.extracts import Extracts
 from stockmart.sources.storage import Warehouse
 
 
-def run_together(*steps: Callable[[], object]) -> list:
-    """Run independent steps as concurrent Spark jobs; re-raise the first failure in order.
-
-    Spark schedules jobs submitted from several threads side by side, so
-    small steps fill the cluster together instead of one after another.
-    """
-    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
-        futures = [pool.submit(step) for step in steps]
-        return [f.result() for f in futures]
-
-
 class Mart:
     def __init__(
         self, spark: SparkSession, extracts: str | Extracts | CsvExtracts, warehouse: str | Warehouse,
