@@ -1,10 +1,10 @@
 """N-gram Jaccard join: documents whose sets of word n-grams are nearly equal.
 
 The n-grams of a document are hashed into groups. Two sets that are similar
-enough differ in at most k n-grams; with more than k groups, some group holds
-exactly the same n-grams in both. So documents meet in a block for each group's
-content, and no similar pair is missed. Blocks that share a document form a
-neighbourhood; every similar pair lies inside one.
+enough differ in at most k of them, so of the k + 1 fullest groups of each, one
+holds exactly the same n-grams in both. Documents meet in a block for each such
+group's content, and no similar pair is missed. Blocks that share a document
+form a neighbourhood; every similar pair lies inside one.
 
 Each neighbourhood is searched with a tree over count vectors: its leaves are
 boxes of points, and the sum of coordinate minima bounds the overlap, first of a
@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockmart.llm.components import components
@@ -52,36 +52,47 @@ def ngrams(hashes: np.ndarray, width: int) -> np.ndarray:
     return np.unique(mixed(found))
 
 
-def size_bands(percent: int, largest: int) -> list[int]:
-    """First sizes of the bands: similar sets lie in the same band or in neighbouring ones."""
-    starts = [1]
-    while starts[-1] <= largest:
-        starts.append(starts[-1] * 100 // percent + 1)
-    return [*starts, starts[-1] * 100 // percent + 1]
+def most_differing(size: int, other: int, percent: int) -> int:
+    """How many n-grams at most are in one of two similar sets and not in the other."""
+    return (size + other) * (100 - percent) // (100 + percent)
+
+
+def size_band(size: int, percent: int) -> tuple[int, int, int]:
+    """The band of a set size: its number, first size and first size of the next.
+
+    A band is wide enough that similar sets lie in one band or in two neighbouring ones.
+    """
+    number, first = 0, 1
+    while (following := first * 125 // percent + 1) <= size:
+        number, first = number + 1, following
+    return number, first, following
 
 
 def block_keys(grams: np.ndarray, percent: int) -> np.ndarray:
-    """A key for each group's content, in the bands where the set can meet similar ones.
+    """Keys of which two similar sets share at least one.
 
+    In each band where the set can meet similar ones, its n-grams are dealt into
+    more groups than can differ. Of two similar sets with at most k differing
+    groups, the first k + 1 group contents in any common order have one in
+    common. Full groups come first, since unlike sets seldom agree in them.
     The lowest bit of a key tells the two neighbouring bands apart.
     """
-    bands = size_bands(percent, len(grams))
-    keys = []
-    own = int(np.searchsorted(bands, len(grams), side="right")) - 1
-    for band in (own, own + 1):
-        largest = bands[band + 1] - 1 if band + 1 < len(bands) else bands[band] * 100 // percent
-        differing = 2 * largest * (100 - percent) // (100 + percent)
-        groups = differing + differing // 16 + 3
+    size, keys = len(grams), []
+    largest = size * 100 // percent
+    own, _, following = size_band(size, percent)
+    for band, end in ((own, following), (own + 1, following * 125 // percent + 1)):
+        if band > own and largest < following:
+            continue
+        groups = most_differing(end - 1, end - 1, percent) * 17 // 16 + 3
         group = (grams % np.uint64(groups)).astype(np.int64)
         parts = mixed(grams + np.uint64(band))
         low = np.bincount(group, (parts & np.uint64(0xFFFFFFFF)).astype(np.float64), groups)
         high = np.bincount(group, (parts >> np.uint64(32)).astype(np.float64), groups)
         content = mixed(low.astype(np.uint64)) + mixed(high.astype(np.uint64) + MIX)
         content = mixed(mixed(content + np.arange(groups, dtype=np.uint64)) + np.uint64(band))
-        full = np.bincount(group, minlength=groups) > 0
-        # An untouched group is sure to have content only where more than `differing` groups do.
-        content = content << np.uint64(1) | np.uint64(band % 2)
-        keys.append(content[full] if full.sum() > differing else content)
+        first = np.lexsort((content, -np.bincount(group, minlength=groups)))
+        chosen = content[first[: most_differing(size, min(largest, end - 1), percent) + 1]]
+        keys.append(chosen << np.uint64(1) | np.uint64(band % 2))
     return np.concatenate(keys).view(np.int64)
 
 
@@ -106,48 +117,58 @@ def can_overlap(most: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray
     return most * (100 + percent) >= percent * sizes
 
 
+def first_meetings(keys: np.ndarray, blocks: list[np.ndarray]) -> tuple[list[np.ndarray], list[np.ndarray], list[np.ndarray]]:
+    """For sets in the order of their keys: the blocks each is the first in, and the firsts it meets, with their bands."""
+    owner = np.repeat(np.arange(len(blocks)), [len(b) for b in blocks])
+    every = np.concatenate([np.empty(0, np.int64), *blocks])
+    found, begin, which = np.unique(every, return_index=True, return_inverse=True)
+    lead = owner[begin][which]
+    later = lead != owner
+    links = np.unique(np.stack([owner[later], lead[later], every[later] & 1]), axis=1)
+    begin = np.sort(begin)
+    places = np.arange(1, len(blocks))
+    cut = np.searchsorted(links[0], places)
+    return (np.split(every[begin], np.searchsorted(owner[begin], places)),
+            np.split(keys[links[1]], cut), np.split(links[2], cut))
+
+
 def described(docs: DataFrame, key: str, text: str, width: int, percent: int) -> DataFrame:
-    """For each row: key, set size, two hashes of the whole set, its point, block keys."""
+    """For each row: key, set size and two hashes of the whole set, and the blocks it takes part in.
+
+    Of each batch only the first document of a block names it in ``blocks``; the others name
+    that document in ``met``. So a block has at most one entry for each batch, however common it is.
+    """
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = lambda s, by: int((mixed(s + np.uint64(by))).sum(dtype=np.uint64).view(np.int64))
         for batch in batches:
+            batch = batch.sort_by("key")  # null keys come last
+            rows, blocks, seen = [], [], set()
             for start in range(0, batch.num_rows, 500):
                 part = batch.slice(start, 500)
-                sets = list(_ngram_sets(part.column("words"), width))
-                yield pa.record_batch({
-                    "key": part.column("key"),
-                    "size": pa.array([len(s) for s in sets], pa.int64()),
-                    "sum1": pa.array([total(s, 1) for s in sets], pa.int64()),
-                    "sum2": pa.array([total(s, 2) for s in sets], pa.int64()),
-                    "point": pa.array([counts(s).tobytes() for s in sets], pa.binary()),
-                    "blocks": pa.array([block_keys(s, percent) if len(s) else [] for s in sets], pa.list_(pa.int64())),
-                })
+                for own, grams in zip(part.column("key").to_pylist(), _ngram_sets(part.column("words"), width)):
+                    rows.append((own, len(grams), total(grams, 1), total(grams, 2)))
+                    takes_part = len(grams) and own is not None and rows[-1][1:] not in seen
+                    blocks.append(block_keys(grams, percent) if takes_part else np.empty(0, np.int64))
+                    seen.add(rows[-1][1:])
+            if not rows:
+                continue
+            columns = [pa.array(c, pa.int64()) for c in zip(*rows)]
+            lists = first_meetings(columns[0].fill_null(0).to_numpy(), blocks)
+            yield pa.record_batch(
+                [*columns, *(pa.array(x, pa.list_(pa.int64())) for x in lists)],
+                names=["key", "size", "sum1", "sum2", "blocks", "met", "bands"])
 
     return docs.select(F.col(key).cast("long").alias("key"), _document_words(text).alias("words")).mapInArrow(
-        describe, "key long, size long, sum1 long, sum2 long, point binary, blocks array<long>")
+        describe, "key long, size long, sum1 long, sum2 long, blocks array<long>, met array<long>, bands array<long>")
 
 
-def meetings(nodes: DataFrame, percent: int) -> DataFrame:
-    """Which documents share a block: (a, b, band), where a is the block's smallest document.
-
-    Where two documents meet only in blocks without a third, their points decide at once.
-    """
-    @F.arrow_udf("boolean")
-    def near(left: pa.Array, right: pa.Array) -> pa.Array:
-        x, y = (np.frombuffer(b"".join(side.to_pylist()), np.int32).reshape(-1, COORDINATES) for side in (left, right))
-        return pa.array(can_overlap(np.minimum(x, y).sum(1), x.sum(1) + y.sum(1), percent))
-
-    entries = nodes.select("node", F.explode("blocks").alias("block"))
-    # Near copies share most of their blocks; blocks with the same members count once.
-    blocks = entries.groupBy("block").agg(
-        F.min("node").alias("least"), F.max("node").alias("most"), F.count("*").alias("n"),
-        F.bit_xor(F.xxhash64("node")).alias("members"),
-    ).where("least != most").groupBy("least", "most", "n", "members", F.expr("block & 1").alias("band")).agg(F.min("block").alias("block"))
-    pairs = blocks.where("n = 2").select(F.col("least").alias("a"), F.col("most").alias("b"), "band")
-    points = nodes.select("node", "point").dropDuplicates(["node"])
-    close = pairs.join(points.toDF("a", "p"), "a").join(points.toDF("b", "q"), "b").where(near("p", "q"))
-    larger = entries.join(blocks.where("n > 2").select("block", "least", "band"), "block").where("node != least")
-    return close.select("a", "b", "band").union(larger.select("least", "node", "band")).distinct()
+def meetings(sets: DataFrame) -> DataFrame:
+    """Which documents share a block: (a, b, band), where a is the first document of the block or of a batch in it."""
+    entries = sets.select("key", F.explode("blocks").alias("block"))
+    least = F.min("key").over(Window.partitionBy("block"))
+    across = entries.withColumn("least", least).where("key != least").select("least", "key", F.expr("block & 1"))
+    within = sets.select("key", F.explode(F.arrays_zip("met", "bands")).alias("m")).select("m.met", "key", "m.bands")
+    return across.union(within).toDF("a", "b", "band").distinct()
 
 
 def search(keys: np.ndarray, sets: list[np.ndarray], parts: np.ndarray, percent: int) -> list[tuple[int, int]]:
@@ -192,8 +213,9 @@ def similar_pairs(members: DataFrame, docs: DataFrame, key: str, text: str, widt
         found = search(table.column("key").to_numpy(), sets, table.column("part").to_numpy(), percent)
         return pa.table({side: pa.array([link[i] for link in found], pa.int64()) for i, side in enumerate("ab")})
 
-    sums = members.groupBy("neighbourhood").agg(F.ceil(F.sum("size") / PART_NGRAMS).cast("int").alias("parts"))
-    dealt = lookup(members, sums, ["neighbourhood"]).withColumn("part", F.pmod(F.xxhash64("node"), "parts").cast("int"))
+    sums = members.groupBy("neighbourhood").agg(
+        F.count("*").alias("n"), F.ceil(F.sum("size") / PART_NGRAMS).cast("int").alias("parts")).where("n > 1").drop("n")
+    dealt = lookup(members, sums, ["neighbourhood"], "inner").withColumn("part", F.pmod(F.xxhash64("node"), "parts").cast("int"))
     # With one part it is searched alone; otherwise each two parts meet, a part's own pairs too.
     places = dealt.groupBy("node").agg(F.collect_list(F.struct("neighbourhood", "parts", "part")).alias("places"))
     texts = docs.select(F.col(key).cast("long").alias("key"), _document_words(text).alias("words"))
@@ -219,15 +241,15 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wi
     checkpoint_dir(spark)
     sets = described(docs, key, text, width, percent).checkpoint()
     classes = sets.where("size > 0").groupBy("size", "sum1", "sum2").agg(F.min("key").alias("node"))
-    nodes = sets.join(classes.select(F.col("node").alias("key")).distinct(), "key", "left_semi").where(
-        "size > 0").withColumnRenamed("key", "node")
-    # A document takes part once for each of its two bands, so neighbourhoods don't run on from size to size.
-    met = meetings(nodes, percent).checkpoint()
+    # A document takes part once for each of its bands, so neighbourhoods don't run on from size to size.
+    met = meetings(sets).checkpoint()
     place = lambda side: F.xxhash64(side, "band")
     near = components(met.select(place("a").alias("a"), place("b").alias("b"))).toDF("place", "neighbourhood")
-    ends = met.select(F.col("a").alias("node"), "band").union(met.select("b", "band")).distinct()
-    members = ends.withColumn("place", place("node")).join(near, "place").join(
-        nodes.groupBy("node").agg(F.sum("size").alias("size")), "node").select("node", "size", "neighbourhood")
+    ends = met.select(F.col("a").alias("key"), "band").union(met.select("b", "band")).distinct()
+    # Of equal sets in a neighbourhood one is compared.
+    members = ends.withColumn("place", place("key")).join(near, "place").join(
+        sets.where("size > 0").select("key", "size", "sum1", "sum2"), "key").join(
+        classes, ["size", "sum1", "sum2"]).select("node", "size", "neighbourhood").distinct()
     found = components(similar_pairs(members, docs, key, text, width, percent))
     resolved = classes.join(found, "node", "left").select(
         "size", "sum1", "sum2", F.coalesce("component", "node").alias("component"))
