@@ -52,12 +52,10 @@ def _shifted(positions: str, by: int) -> Column:
     return F.transform(positions, lambda i: i + by)
 
 
-def _count(found: str, word: str) -> Column:
-    return F.size(F.filter(found, lambda w: w == word))
-
-
-def _length_without(text: Column, pattern: str) -> Column:
-    return F.length(F.regexp_replace(text, pattern, ""))
+def _count(joined: str, word: str) -> Column:
+    """How often a word occurs among words that each stand between two blanks of their own."""
+    left = F.length(F.replace(F.col(joined), F.lit(f" {word} "), F.lit("")))
+    return ((F.length(joined) - left) / (len(word) + 2)).cast("int")
 
 
 def base_counts(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -84,22 +82,29 @@ def histograms(docs: DataFrame, text: str = "text") -> DataFrame:
     """Add ``_classes`` and ``_common``: shares of character classes and of common words."""
     value = F.coalesce(F.col(text), F.lit(""))
     size = F.length(value)
-    counts = F.array(*[(size - _length_without(value, p)).cast("double") for p in CLASSES])
+    # Each class is taken out of what the classes before it left, which soon is little.
+    found, sizes = docs.withColumn("_left", value), [size]
+    for n, pattern in enumerate(CLASSES):
+        found = found.withColumn("_left", once(F.regexp_replace("_left", pattern, ""))).withColumn(f"_left{n}", F.length("_left"))
+        sizes.append(F.col(f"_left{n}"))
+    counts = F.array(*[(before - after).cast("double") for before, after in zip(sizes, sizes[1:])])
     plain = F.translate(F.lower(value), "\t\n\x0b\x0c\r.,;:!?'\"()", " " * 15)
     every = list(dict.fromkeys(w for found in COMMON_WORDS.values() for w in found))
     found = (
-        docs.withColumn("_counts", once(counts))
+        found.withColumn("_counts", once(counts))
+        .drop("_left", *[f"_left{n}" for n in range(len(CLASSES))])
         .withColumn("_plain", once(F.array_remove(F.split(plain, " "), "")))
         .withColumn("_known", once(F.filter("_plain", lambda w: w.isin(every))))
+        .withColumn("_joined", once(F.concat(F.lit(" "), F.array_join("_known", "  "), F.lit(" "))))
     )
     rest = size - F.aggregate("_counts", F.lit(0.0), lambda a, x: a + x)
-    each = [_count("_known", word) for word in every]
+    each = [_count("_joined", word) for word in every]
     return found.withColumn(
         "_classes", once(F.transform(F.concat("_counts", F.array(rest)), lambda x: x / F.greatest(size, F.lit(1))))
     ).withColumn(
         "_common", once(F.transform(F.array(*each, F.size("_plain") - F.size("_known")),
                                     lambda x: x / F.greatest(F.size("_plain"), F.lit(1)))),
-    ).drop("_counts", "_plain", "_known")
+    ).drop("_counts", "_plain", "_known", "_joined")
 
 
 def distance(p: Column, q: Column) -> Column:
