@@ -1,8 +1,14 @@
-"""Integer arrays as bytes that a shuffle compresses well."""
+"""Integer arrays as bytes that a shuffle compresses well, and answers that find back to the batch that asked."""
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+from itertools import groupby
+
 import numpy as np
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
 
 
 def pack(values: np.ndarray) -> bytes:
@@ -17,3 +23,20 @@ def unpack(data: bytes) -> np.ndarray:
     planes = np.frombuffer(data, np.uint8).reshape(8, -1)
     steps = np.ascontiguousarray(planes.T).view(np.uint64).ravel()
     return np.cumsum((steps >> np.uint64(1)).view(np.int64) ^ -(steps & np.uint64(1)).view(np.int64))
+
+
+def numbered(parts: Iterable) -> Iterator[tuple[int, object]]:
+    """A task's parts, each with a number that no part of another task has."""
+    return enumerate(parts, TaskContext.get().partitionId() << 32)
+
+
+def back_to_batches(answers: DataFrame) -> DataFrame:
+    """Bring the rows of each ``batch`` together, one after another."""
+    return answers.repartition("batch").sortWithinPartitions("batch")
+
+
+def each_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[list[dict]]:
+    """The rows of one ``batch`` after the other, where they stand together."""
+    rows = (row for batch in batches for row in batch.to_pylist())
+    for _, own in groupby(rows, key=lambda row: row["batch"]):
+        yield list(own)

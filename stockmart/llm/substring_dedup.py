@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stockmart.llm.packing import pack, unpack
+from stockmart.llm.packing import back_to_batches, each_batch, numbered, pack, unpack
 from stockmart.llm.text import once, word_hashes, words
 
 BATCH_WORDS = 4_000_000
@@ -91,7 +91,8 @@ def _batches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np
 def repeated_places(docs: DataFrame, width: int, groups: int) -> DataFrame:
     """For rows (id, key, words): where windows start that a document with a smaller id has too.
 
-    A document can have several rows in the result, with different places.
+    A document can have two rows in the result: places found in its own batch, and those
+    found across batches. Each group answers a batch with one row for all its documents.
     """
     schema = "id long, key long, places array<int>"
 
@@ -103,7 +104,7 @@ def repeated_places(docs: DataFrame, width: int, groups: int) -> DataFrame:
             yield _flagged(document[again], (at - starts[document])[again], ids, keys)
 
     def subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for hashes, starts, ids, keys in _batches(batches):
+        for number, (hashes, starts, ids, keys) in numbered(_batches(batches)):
             at, nodes = suffixes(hashes, starts, width)
             document = np.searchsorted(starts, at, side="right") - 1
             own = smallest_document(nodes, ids[document]) == ids[document]
@@ -114,7 +115,7 @@ def repeated_places(docs: DataFrame, width: int, groups: int) -> DataFrame:
             for g, part in zip(numbers.tolist(), np.split(order, begin[1:])):
                 present, which = np.unique(document[part], return_inverse=True)
                 yield pa.record_batch({
-                    "group": pa.array([g], pa.int32()), "nodes": pa.array([nodes[part].tobytes()], pa.binary()),
+                    "batch": pa.array([number]), "group": pa.array([g], pa.int32()), "nodes": pa.array([nodes[part].tobytes()], pa.binary()),
                     **{name: pa.array([pack(x)], pa.binary()) for name, x in (
                         ("document", which), ("place", place[part]), ("ids", ids[present]), ("keys", keys[present]))}})
 
@@ -129,12 +130,26 @@ def repeated_places(docs: DataFrame, width: int, groups: int) -> DataFrame:
             again = smallest_document(np.concatenate([np.frombuffer(p["nodes"], np.uint64) for p in parts]), owner) < owner
             for p, d, own in zip(parts, documents, np.split(again, np.cumsum([len(d) for d in documents])[:-1])):
                 if own.any():
-                    yield _flagged(d[own], unpack(p["place"])[own], unpack(p["ids"]), unpack(p["keys"]))
+                    present, which = np.unique(d[own], return_inverse=True)
+                    yield pa.record_batch({"batch": pa.array([p["batch"]]), **{name: pa.array([pack(x)], pa.binary()) for name, x in (
+                        ("document", which), ("place", unpack(p["place"])[own]),
+                        ("ids", unpack(p["ids"])[present]), ("keys", unpack(p["keys"])[present]))}})
+
+    def gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for answers in each_batch(batches):
+            documents = [unpack(a["document"]) for a in answers]
+            ids, keys = (np.concatenate([unpack(a[c])[d] for a, d in zip(answers, documents)]) for c in ("ids", "keys"))
+            place = np.concatenate([unpack(a["place"]) for a in answers])
+            order = np.lexsort((place, keys, ids))
+            ids, keys = ids[order], keys[order]
+            new = np.concatenate([[True], (ids[1:] != ids[:-1]) | (keys[1:] != keys[:-1])])
+            yield _flagged(np.cumsum(new) - 1, place[order], ids[new], keys[new])
 
     shared = docs.mapInArrow(
-        subtrees, "group int, nodes binary, document binary, place binary, ids binary, keys binary"
-    ).repartition(groups, "group")
-    return docs.mapInArrow(within, schema).union(shared.mapInArrow(across, schema))
+        subtrees, "batch long, group int, nodes binary, document binary, place binary, ids binary, keys binary"
+    ).repartitionById(groups, F.col("group"))
+    answers = shared.mapInArrow(across, "batch long, document binary, place binary, ids binary, keys binary")
+    return docs.mapInArrow(within, schema).union(back_to_batches(answers).mapInArrow(gathered, schema))
 
 
 @F.arrow_udf(StructType().add("text", "string").add("removed", "long"))
