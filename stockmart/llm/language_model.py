@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockmart.llm.packing import pack, unpack
+from stockmart.llm.packing import back_to_batches, each_batch, numbered, pack, unpack
 from stockmart.llm.text import ascii_lower, word_hashes, words
 from stockmart.session import checkpoint_dir
 
@@ -33,7 +33,7 @@ BATCH_WORDS = 2_000_000
 GROUP_WORDS = 4_000_000
 END = np.uint64(0x2545F4914F6CDD1D)  # the token after a text's last word, and the context of its first
 NO_KEY = int(np.iinfo(np.int64).max)
-PART = "group int, kind int, words binary, sizes binary, contexts binary, others binary, ids binary"
+PART = "batch long, group int, kind int, words binary, sizes binary, contexts binary, others binary, ids binary"
 
 
 @dataclass(frozen=True)
@@ -64,11 +64,11 @@ def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray,
 
 
 def _part(group: int, kind: int, tokens: np.ndarray, contexts: np.ndarray, others: np.ndarray,
-          ids: np.ndarray) -> pa.RecordBatch:
+          ids: np.ndarray, batch: int = 0) -> pa.RecordBatch:
     """Entries sorted by token: each token once, its number of entries, and the entries."""
     begin = np.flatnonzero(np.concatenate([[True], tokens[1:] != tokens[:-1]]))
     return pa.record_batch({
-        "group": pa.array([group], pa.int32()), "kind": pa.array([kind], pa.int32()),
+        "batch": pa.array([batch]), "group": pa.array([group], pa.int32()), "kind": pa.array([kind], pa.int32()),
         "words": pa.array([tokens[begin].tobytes()], pa.binary()),
         "sizes": pa.array([pack(np.diff(np.append(begin, len(tokens))))], pa.binary()),
         "contexts": pa.array([contexts.astype(np.uint16).tobytes()], pa.binary()),
@@ -207,12 +207,12 @@ def fit(model: DataFrame, rates: Restaurants) -> dict:
 def scores(hashed: DataFrame, model: DataFrame, totals: dict, groups: int, rates: Restaurants) -> DataFrame:
     """For each row (id, key, words): tokens, known tokens, and the two log10 probabilities."""
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for tokens, contexts, document, ids in _documents(batches):
+        for number, (tokens, contexts, document, ids) in numbered(_documents(batches)):
             order = np.lexsort((document, tokens))
             tokens, contexts, document = tokens[order], contexts[order], document[order]
             for g, part in _by_group(tokens, groups):
                 present, place = np.unique(document[part], return_inverse=True)
-                yield _part(g, 1, tokens[part], contexts[part], place, ids[:, present].ravel())
+                yield _part(g, 1, tokens[part], contexts[part], place, ids[:, present].ravel(), number)
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         n, v, r = totals["tokens"], totals["words"], rates
@@ -243,17 +243,28 @@ def scores(hashed: DataFrame, model: DataFrame, totals: dict, groups: int, rates
                 chance += (own_tables + (r.strength + r.discount * total[context]) * share) / (
                     r.strength + totals["customers"][context])
             count = pick(group.total, seen, word)
-            ids, keys = unpack(row["ids"]).reshape(2, -1)
-            total = lambda x: np.bincount(document, x, len(ids))
+            documents = unpack(row["ids"]).size // 2
+            total = lambda x: np.bincount(document, x, documents)
+            sums = np.stack([total(np.ones(len(document))), total(count > 0), total(np.log10((count + 1) / (n + v + 1))),
+                             total(np.log10(chance / SAMPLES))])
+            yield pa.record_batch({"batch": pa.array([row["batch"]]), "ids": pa.array([row["ids"]], pa.binary()),
+                                   "sums": pa.array([sums.tobytes()], pa.binary())})
+
+    def gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for answers in each_batch(batches):
+            ids, keys = np.concatenate([unpack(a["ids"]).reshape(2, -1) for a in answers], axis=1)
+            sums = np.concatenate([np.frombuffer(a["sums"]).reshape(4, -1) for a in answers], axis=1)
+            ids, first, which = np.unique(ids, return_index=True, return_inverse=True)
+            tokens, known, base, score = (np.bincount(which, x) for x in sums)
             yield pa.record_batch({
-                "id": pa.array(ids), "key": pa.array(keys), "n_tokens": pa.array(np.bincount(document, minlength=len(ids))),
-                "n_known": pa.array(total(count > 0).astype(np.int64)),
-                "base_score": pa.array(total(np.log10((count + 1) / (n + v + 1)))),
-                "score": pa.array(total(np.log10(chance / SAMPLES)))})
+                "id": pa.array(ids), "key": pa.array(keys[first]), "n_tokens": pa.array(tokens.astype(np.int64)),
+                "n_known": pa.array(known.astype(np.int64)), "base_score": pa.array(base), "score": pa.array(score)})
 
+    # Each group answers a batch with one row for all its documents; the batch then adds up the answers.
     dealt = hashed.mapInArrow(deal, PART).union(model).repartition(groups, "group").sortWithinPartitions("group", "kind")
-    parts = dealt.mapInArrow(look_up, "id long, key long, n_tokens long, n_known long, base_score double, score double")
-    return parts.groupBy("id", "key").agg(*[F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")])
+    answers = dealt.mapInArrow(look_up, "batch long, ids binary, sums binary")
+    return back_to_batches(answers).mapInArrow(
+        gathered, "id long, key long, n_tokens long, n_known long, base_score double, score double")
 
 
 def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: str = "text",
