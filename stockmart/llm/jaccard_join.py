@@ -218,8 +218,10 @@ def similar_pairs(members: DataFrame, docs: DataFrame, key: str, text: str, widt
     dealt = lookup(members, sums, ["neighbourhood"], "inner").withColumn("part", F.pmod(F.xxhash64("node"), "parts").cast("int"))
     # With one part it is searched alone; otherwise each two parts meet, a part's own pairs too.
     places = dealt.groupBy("node").agg(F.collect_list(F.struct("neighbourhood", "parts", "part")).alias("places"))
-    texts = docs.select(F.col(key).cast("long").alias("key"), _document_words(text).alias("words"))
-    sets = texts.join(places.withColumnRenamed("node", "key"), "key").mapInArrow(
+    # Texts travel smaller than the hashes of their words.
+    texts = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
+    sets = texts.join(places.withColumnRenamed("node", "key"), "key").select(
+        "key", "places", _document_words("text").alias("words")).mapInArrow(
         sets_of, "key long, places array<struct<neighbourhood:long,parts:int,part:int>>, grams binary")
     placed = sets.select("key", "grams", F.explode("places").alias("place")).select("key", "grams", "place.*")
     met = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
