@@ -7,6 +7,10 @@ and appends to a Parquet sink. The sink's commit log together with the
 query's checkpoint makes the ingest exactly-once: a restarted query resumes
 after the last committed batch, and readers of the sink only see committed
 files. Late lines are ordinary lines; they are appended whenever they land.
+
+A micro-batch takes files up to a total size, not a number of files. Each batch has costs of
+its own (it plans its jobs and sends the master tables to all tasks again), so a feed that lands
+as many small files is read in a few batches whose files are read side by side.
 """
 
 from __future__ import annotations
@@ -23,13 +27,24 @@ RECEIPTS_SINK_COLUMNS = ["line_no", "purchase_id", "store_id", "product_id", "qu
                          "purchase_price", "total_amount", "receiving_date"]
 
 
+# Size of the files that one micro-batch reads.
+BATCH_BYTES = 512 * 1024 * 1024
+
+
 def extract_stream(
-    spark: SparkSession, landing_dir: str, name: str, max_files_per_trigger: int | None = None
+    spark: SparkSession, landing_dir: str, name: str, max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int = BATCH_BYTES,
 ) -> DataFrame:
-    """A streaming DataFrame over the Parquet files landing for extract ``name``."""
+    """A streaming DataFrame over the Parquet files landing for extract ``name``.
+
+    A micro-batch reads files of ``max_bytes_per_trigger`` in all, at least one, or
+    ``max_files_per_trigger`` files where that is given.
+    """
     reader = spark.readStream.schema(EXTRACT_SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    else:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     return reader.parquet(landing_dir)
 
 

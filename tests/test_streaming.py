@@ -4,7 +4,9 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from stockmart.sources.extracts import EXTRACT_SCHEMAS
 from stockmart.sources.storage import Warehouse
+from stockmart.streaming.ingest import extract_stream, sales_stream_rows, start_append
 from stockmart.streaming.maintained import balance_table, movement_rows
 from stockmart.streaming.on_time import OnTimeDaily
 
@@ -64,3 +66,21 @@ def test_on_time_days_close_once_and_late_lines_go_aside(spark, workdir):
     table.process(spark.createDataFrame([(5, 7, 1, 2.5, "1/2/2016", t(2016, 1, 9, 23))], schema), 2)
     assert [tuple(r) for r in table.closed().collect()] == [(7, dt.date(2016, 1, 2), 3, 4, 17.5)]
     assert [r.line_no for r in table.late().collect()] == [3]
+
+
+def test_small_files_share_micro_batches(spark, workdir):
+    # made-up sales lines, landing as eight files of about the same size
+    landing = f"{workdir}/landing"
+    columns = [F.lit(None).cast(f.dataType).alias(f.name) for f in EXTRACT_SCHEMAS["daily_sales"] if f.name != "line_no"]
+    spark.range(80).repartition(8).select(F.col("id").alias("line_no"), *columns).write.parquet(landing)
+    largest = max(f.length for f in spark.read.format("binaryFile").load(landing).select("length").collect())
+
+    def ingest(name, **limit):
+        rows = sales_stream_rows(extract_stream(spark, landing, "daily_sales", **limit))
+        query = start_append(rows, f"{workdir}/{name}", f"{workdir}/{name}-checkpoint")
+        query.awaitTermination()
+        assert sorted(r.line_no for r in spark.read.parquet(f"{workdir}/{name}").collect()) == list(range(80))
+        return query.lastProgress["batchId"] + 1
+
+    assert ingest("whole") == 1
+    assert 2 <= ingest("limited", max_bytes_per_trigger=4 * largest) <= 3
