@@ -35,6 +35,7 @@ from stockmart.sources.storage import Warehouse
 CLOSE_AFTER_DAYS = 8
 MICROS_PER_DAY = 86_400_000_000
 
+LINE_COLUMNS = ["line_no", "store", "sales_date", "sales_quantity", "sales_dollars", "landed_at"]
 OUTPUT_COLUMNS = ["store_id", "sales_date", "lines", "units", "revenue"]
 LATE_COLUMNS = ["line_no", "store_id", "sales_date", "landed_at"]
 
@@ -154,7 +155,8 @@ class OnTimeDaily:
 
 def start_on_time_daily(lines: DataFrame, table: OnTimeDaily, checkpoint_dir: str,
                         available_now: bool = True):
-    writer = lines.writeStream.foreachBatch(table.process).option(
+    # Each batch is kept while it is processed; only these columns are read for it.
+    writer = lines.select(*LINE_COLUMNS).writeStream.foreachBatch(table.process).option(
         "checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime="1 minute")
