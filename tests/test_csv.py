@@ -43,6 +43,14 @@ def test_records_over_several_lines_in_file_order(spark, tmp_path, end, split_by
     assert [tuple(r) for r in got] == [(i + 1, i, None if n in missing else n) for i, (n, _, _) in enumerate(rows)]
 
 
+def test_lines_are_counted_once(spark, tmp_path):
+    write_file(tmp_path / "a.csv", [(note, "", i) for i, note in enumerate(NOTES)])
+    rows = csv_rows(spark, str(tmp_path / "a.csv"), COLUMNS)
+    assert rows.count() == len(NOTES)
+    # Reading the rows takes stored places of the splits and does not count lines again.
+    assert "count(" not in rows._jdf.queryExecution().optimizedPlan().toString()
+
+
 @pytest.mark.parametrize("text,message", [
     ("Id,Note\n1,\"never closed\n2,x\n", "does not end"),
     ("Id,Text\n1,x\n", "missing columns"),
