@@ -29,6 +29,8 @@ RECEIPTS_SINK_COLUMNS = ["line_no", "purchase_id", "store_id", "product_id", "qu
 
 # Size of the files that one micro-batch reads.
 BATCH_BYTES = 512 * 1024 * 1024
+# Rows up to which a master table is small enough to be sent to every task.
+BROADCAST_ROWS = 100_000
 
 
 def extract_stream(
@@ -57,7 +59,17 @@ def receipts_stream_rows(
     lines: DataFrame, purchases: DataFrame, stores: DataFrame, products: DataFrame
 ) -> DataFrame:
     """Purchase-item rows keyed by (line_no, purchase_id); the masters are static tables."""
-    return receipt_rows(lines, purchases, stores, products).select(*RECEIPTS_SINK_COLUMNS)
+    masters = [_joined_by_size(table) for table in (purchases, stores, products)]
+    return receipt_rows(lines, *masters).select(*RECEIPTS_SINK_COLUMNS)
+
+
+def _joined_by_size(master: DataFrame) -> DataFrame:
+    """The master table, to be shuffled with the lines if it has many rows.
+
+    Spark decides by the size of the files, but ids take little room there and many times
+    as much in memory, and every micro-batch would collect them on the driver again.
+    """
+    return master.hint("merge") if master.count() > BROADCAST_ROWS else master
 
 
 def start_append(

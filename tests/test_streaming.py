@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from stockmart.sources.extracts import EXTRACT_SCHEMAS
 from stockmart.sources.storage import Warehouse
-from stockmart.streaming.ingest import extract_stream, sales_stream_rows, start_append
+from stockmart.streaming.ingest import extract_stream, receipts_stream_rows, sales_stream_rows, start_append
 from stockmart.streaming.maintained import balance_table, movement_rows
 from stockmart.streaming.on_time import OnTimeDaily
 
@@ -84,3 +84,18 @@ def test_small_files_share_micro_batches(spark, workdir):
 
     assert ingest("whole") == 1
     assert 2 <= ingest("limited", max_bytes_per_trigger=4 * largest) <= 3
+
+
+def test_large_masters_are_not_sent_to_every_task(spark, workdir):
+    ids = spark.range(150_000).select(F.col("id").cast("int").alias("n"))
+    ids.select(F.col("n").alias("product_id")).write.parquet(f"{workdir}/products")
+    ids.select(F.col("n").cast("long").alias("purchase_id"), F.col("n").alias("po_number"), F.lit(1).alias("vendor_id"),
+               F.lit("2024-01-01").cast("date").alias("po_date")).write.parquet(f"{workdir}/purchases")
+    stores = spark.createDataFrame([(1,), (2,)], "store_id int")
+    purchases, products = (spark.read.parquet(f"{workdir}/{name}") for name in ("purchases", "products"))
+    line = {"line_no": 7, "store": 2, "brand": 149_999, "po_number": 5, "quantity": 3, "receiving_date": "2024-01-09"}
+    lines = spark.createDataFrame([line], EXTRACT_SCHEMAS["purchase_lines"])
+    rows = receipts_stream_rows(lines, purchases, stores, products)
+    assert [(r.line_no, r.purchase_id, r.product_id) for r in rows.collect()] == [(7, 5, 149_999)]
+    plan = rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("SortMergeJoin") == 2 and plan.count("BroadcastExchange") <= 1
