@@ -30,7 +30,7 @@ def with_pairs(docs: DataFrame, text: str) -> DataFrame:
             F.xxhash64(F.slice("_lines", p["line"] + 1, p["size"])).alias("digest"))))).drop("_full")
 
 
-def repeated_pairs(docs: DataFrame, text: str) -> DataFrame:
+def repeated_pairs(docs: DataFrame, key: str, text: str) -> DataFrame:
     """For rows with ``_id`` and ``_hash``: the pairs that an earlier place has, and those kept for later ones."""
     cut = with_pairs(docs.select("_id", "_hash", text), text)
     every = cut.select("_id", "_hash", F.explode("_pairs").alias("pair")).select("_id", "_hash", "pair.*")
@@ -39,7 +39,8 @@ def repeated_pairs(docs: DataFrame, text: str) -> DataFrame:
     # Texts are only sent around for pairs whose hash repeats.
     wanted = lookup(every, again.select("digest"), ["digest"], "inner").groupBy("_id", "_hash").agg(
         F.collect_set(F.struct("line", "size", "digest")).alias("_wanted"))
-    texts = docs.select("_id", "_hash", text).join(wanted, ["_id", "_hash"]).withColumn(
+    # They keep their key: with the columns that the documents have in the last join, one shuffle serves both.
+    texts = keyed(docs.select(key, text, "_id", "_hash").join(wanted, ["_id", "_hash"]), key, text).withColumn(
         "_lines", once(F.split(text, "\n"))).select("_id", "_hash", F.explode(F.transform("_wanted", lambda p: F.struct(
             p["line"].alias("line"), p["size"].alias("size"), p["digest"].alias("digest"),
             F.array_join(F.slice("_lines", p["line"] + 1, p["size"]), "\n").alias("passage")))).alias("pair")).select(
@@ -71,7 +72,7 @@ def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "
     occur again.
     """
     named = keyed(docs, key, text)
-    found = named.join(repeated_pairs(named, text), ["_id", "_hash"], "left").withColumn(
+    found = named.join(repeated_pairs(named, key, text), ["_id", "_hash"], "left").withColumn(
         "_gone", once(F.array_except(_lines_of("_later"), _lines_of("_first"))))
     lines = F.when(F.size("_gone") > 0, F.split(text, "\n"))
     kept = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), F.col("_gone"))

@@ -1,6 +1,7 @@
 """Repeated passages across documents, on lines made up for the test."""
 
 import random
+import re
 
 from stockmart.llm.line_dedup import remove_repeated_passages
 
@@ -63,3 +64,13 @@ def test_equals_the_rule_in_plain_python(spark):
     texts.append("\n".join(f"a{i % 97}" if i % 5 else "" for i in range(15_000)))
     docs = spark.createDataFrame([(100 + i, t) for i, t in enumerate(texts)], "doc_id long, text string")
     assert [r.text for r in remove_repeated_passages(docs).orderBy("doc_id").collect()] == without_repeats(texts)
+
+
+def test_texts_are_shuffled_once(spark, workdir):
+    rows = [(i, "\n".join(passage("shared", 3) + passage(f"own{i}", 2))) for i in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    docs.write.parquet(f"{workdir}/docs")
+    found = remove_repeated_passages(spark.read.parquet(f"{workdir}/docs"))
+    found.collect()
+    plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert re.search(r"ReusedExchange \[doc_id#\d+L, text#", plan)
