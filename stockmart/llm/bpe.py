@@ -35,6 +35,7 @@ ASCII_WORDS = re.compile(
 )
 CACHED_WORDS = 400_000
 CACHED_LENGTH = 64
+ROWS_AT_ONCE = 500
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -141,37 +142,27 @@ def read_tokenizer(path: str) -> str:
         return file.read()
 
 
-def _shared(spark: SparkSession, definition: str):
-    return spark.sparkContext.broadcast(definition)
+def round_trip_column(spark: SparkSession, definition: str, text: Column) -> Column:
+    """A struct with the token ids of each text and the text that these decode to; null counts as empty.
 
+    One function does both, so that each task needs one Python worker with one tokenizer. It goes
+    through a batch in small parts, as ids and texts of a whole batch would be held several times.
+    """
+    shared = spark.sparkContext.broadcast(definition)
 
-def encode_column(spark: SparkSession, definition: str, text: Column) -> Column:
-    """array<int> with the token ids of each text; null and empty texts give an empty array."""
-    shared = _shared(spark, definition)
-
-    @F.arrow_udf("array<int>")
-    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        bpe = _tokenizer(shared.value)
-        for batch in batches:
-            packed = [bpe.encode(t.as_py() or "") for t in batch]
-            ends = np.cumsum([0, *(len(p) // 4 for p in packed)], dtype=np.int32)
-            yield pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(packed), np.int32))
-
-    return encode(text)
-
-
-def decode_column(spark: SparkSession, definition: str, ids: Column) -> Column:
-    """The text of each array of token ids; null gives an empty text."""
-    shared = _shared(spark, definition)
-
-    @F.arrow_udf("string")
-    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    @F.arrow_udf("struct<ids: array<int>, decoded: string>")
+    def round_trip(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bpe = _tokenizer(shared.value)
         for batch in batches:
-            found, ends = batch.values.to_numpy(zero_copy_only=False), batch.offsets.to_numpy()
-            yield pa.array([bpe.decode(found[a:b].tolist()) for a, b in zip(ends, ends[1:])], pa.string())
+            for start in range(0, len(batch), ROWS_AT_ONCE):
+                packed = [bpe.encode(t.as_py() or "") for t in batch.slice(start, ROWS_AT_ONCE)]
+                ends = np.cumsum([0, *(len(p) // 4 for p in packed)], dtype=np.int32)
+                ids = np.frombuffer(b"".join(packed), np.int32)
+                decoded = [bpe.decode(ids[a:b].tolist()) for a, b in zip(ends, ends[1:])]
+                yield pa.StructArray.from_arrays(
+                    [pa.ListArray.from_arrays(ends, ids), pa.array(decoded, pa.string())], ["ids", "decoded"])
 
-    return decode(ids)
+    return round_trip(text)
 
 
 def encode_and_decode(
@@ -183,9 +174,9 @@ def encode_and_decode(
     Every row stays, with its other columns; columns already named like the two
     new ones are replaced. A null text counts as empty: no ids, empty decoded text.
     """
-    spark = docs.sparkSession
-    encoded = docs.withColumn(ids, encode_column(spark, definition, F.col(text)))
-    return encoded.withColumn(decoded, decode_column(spark, definition, F.col(ids)))
+    both = docs.withColumn("_round_trip", round_trip_column(docs.sparkSession, definition, F.col(text)))
+    return both.withColumn(ids, F.col("_round_trip.ids")).withColumn(
+        decoded, F.col("_round_trip.decoded")).drop("_round_trip")
 
 
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:

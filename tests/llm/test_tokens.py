@@ -47,6 +47,12 @@ def test_columns_keep_every_row_and_replace_clashing_names(spark, library):
     assert encode_and_decode(docs.limit(0), read_tokenizer(PATH)).count() == 0
 
 
+def test_one_worker_encodes_and_decodes(spark, capsys):
+    docs = spark.createDataFrame([(1, "a")], "doc_id long, text string")
+    encode_and_decode(docs, read_tokenizer(PATH)).explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 def test_counts_equal_the_library(spark, library):
     docs = spark.createDataFrame([(t, 7) for t in [*ODD, None]], "text string, n_tokens int")
     found = count_tokens(docs, read_tokenizer(PATH)).collect()
