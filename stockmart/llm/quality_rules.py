@@ -61,7 +61,7 @@ def _count(joined: str, word: str) -> Column:
 def base_counts(docs: DataFrame, text: str = "text") -> DataFrame:
     """Add ``_base``: the counts that the simple rules use, as one struct."""
     value = F.coalesce(F.col(text), F.lit(""))
-    lines = F.filter(F.split(value, "\n"), lambda x: F.length(F.translate(x, SPACES, "")) > 0)
+    lines = F.filter(F.split(value, "\n"), lambda x: F.ltrim(x, F.lit(SPACES)) != "")
     found = docs.withColumn("_words", once(words(text))).withColumn("_lines", once(lines))
     found = found.withColumn("_windows", once(sorted_windows(F.col("_words"))))
     windows = F.col("_windows")
@@ -71,8 +71,8 @@ def base_counts(docs: DataFrame, text: str = "text") -> DataFrame:
     covered = F.array_union(F.array_union("_at", _shifted("_at", 1)), _shifted("_at", 2))
     return found.withColumn("_base", once(F.struct(
         F.size("_words").cast("long").alias("n_words"),
-        F.length(F.translate(value, SPACES, "")).cast("long").alias("word_chars"),
-        (F.length(value) - F.length(F.translate(value, SYMBOLS, ""))).cast("long").alias("n_symbols"),
+        F.length(F.array_join("_words", "")).cast("long").alias("word_chars"),
+        (F.length(value) - F.length(F.regexp_replace(value, f"[{SYMBOLS}]+", ""))).cast("long").alias("n_symbols"),
         (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
         F.size(covered).cast("long").alias("n_repeat_words"),
     ))).drop("_words", "_lines", "_windows", "_at")
@@ -88,12 +88,11 @@ def histograms(docs: DataFrame, text: str = "text") -> DataFrame:
         found = found.withColumn("_left", once(F.regexp_replace("_left", pattern, ""))).withColumn(f"_left{n}", F.length("_left"))
         sizes.append(F.col(f"_left{n}"))
     counts = F.array(*[(before - after).cast("double") for before, after in zip(sizes, sizes[1:])])
-    plain = F.translate(F.lower(value), "\t\n\x0b\x0c\r.,;:!?'\"()", " " * 15)
     every = list(dict.fromkeys(w for found in COMMON_WORDS.values() for w in found))
     found = (
         found.withColumn("_counts", once(counts))
         .drop("_left", *[f"_left{n}" for n in range(len(CLASSES))])
-        .withColumn("_plain", once(F.array_remove(F.split(plain, " "), "")))
+        .withColumn("_plain", once(F.array_remove(F.split(F.lower(value), f"[{SPACES}.,;:!?'\"()]+"), "")))
         .withColumn("_known", once(F.filter("_plain", lambda w: w.isin(every))))
         .withColumn("_joined", once(F.concat(F.lit(" "), F.array_join("_known", "  "), F.lit(" "))))
     )

@@ -12,8 +12,7 @@ SALTS = 8
 def words(text: Column | str) -> Column:
     """The words of a text: runs without blanks, tabs or line ends. Null gives no words."""
     text = F.col(text) if isinstance(text, str) else text
-    flat = F.translate(F.coalesce(text, F.lit("")), SPACES[1:], " " * (len(SPACES) - 1))
-    return F.array_remove(F.split(flat, " "), "")
+    return F.array_remove(F.split(F.coalesce(text, F.lit("")), f"[{SPACES}]+"), "")
 
 
 def once(value: Column | str) -> Column:

@@ -72,3 +72,8 @@ def test_other_languages_are_not_held_against_known_ones(spark):
     rows = [(i, prose(rng, "en", 200), "en") for i in range(20)] + [(50, made, "he"), (51, made, "en")]
     kept = rate(spark.createDataFrame(rows, "doc_id long, text string, lang string")).where("quality.kept").collect()
     assert {r.doc_id for r in kept} == {*range(20), 50}
+
+
+def test_texts_are_not_translated_character_by_character(spark, capsys):
+    rate(spark.createDataFrame([(1, "a b", "en")], "doc_id long, text string, lang string")).explain()
+    assert "translate(" not in capsys.readouterr().out
