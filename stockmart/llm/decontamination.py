@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from stockmart.llm.text import keyed, once, words
 
-WINDOW = 8
+WINDOW = 8  # a power of two
 ENOUGH = 13  # matching words that give an item away, or half of a shorter item
 MAX_SLOTS = 4  # in a window that is joined by its template
 BROADCAST_WINDOWS = 2_000_000  # 16 bytes each
@@ -54,9 +54,11 @@ UNITS = ["mm", "cm", "m", "km", "g", "kg", "l", "ml", "inch", "inches", "feet",
 def plain_words(text: Column | str) -> Column:
     """The words without punctuation; a ^ marks capitals that only open a sentence."""
     text = F.col(text) if isinstance(text, str) else text
-    marked = F.regexp_replace(F.translate(text, "^", " "), r"(^\s*|[.!?][\s\"')]+|\n\s*)(\p{Lu})", "$1^$2")
-    spaced = F.regexp_replace(marked, r"([%$€])", " $1 ")
-    return words(F.regexp_replace(spaced, r"[.,:](?!\p{Nd})|(?<!\p{Nd})[.,:]|[^\p{L}\p{M}\p{N}\s.,:%$€^]", " "))
+    marked = F.regexp_replace(F.replace(text, F.lit("^"), F.lit(" ")), r"(^\s*|[.!?][\s\"')]+|\n\s*)(\p{Lu})", "$1^$2")
+    for sign in "%$€":
+        marked = F.replace(marked, F.lit(sign), F.lit(f" {sign} "))
+    parts = F.split(marked, r"[^\p{L}\p{M}\p{N}.,:%$€^]+|[.,:](?!\p{Nd})|(?<!\p{Nd})[.,:]")
+    return F.array_remove(F.coalesce(parts, F.array().cast("array<string>")), "")
 
 
 def bare(word: Column) -> Column:
@@ -64,11 +66,12 @@ def bare(word: Column) -> Column:
     return F.lower(F.ltrim(word, F.lit("^")))
 
 
-def template(word: Column) -> Column:
-    """NUMBER, UNIT or NAME; the hash of any other word."""
-    small = bare(word)
+def template(word: Column, small: Column) -> Column:
+    """NUMBER, UNIT or NAME; the hash of any other word. ``small`` is the bare word."""
+    ordinary = (word >= "a") & (word < "{") & ~small.isin(NUMBER_WORDS + UNITS)  # most words, told without patterns
     return (
-        F.when(word.rlike(r"^\p{Nd}") | small.isin(NUMBER_WORDS), F.lit(NUMBER))
+        F.when(ordinary, F.xxhash64(small))
+        .when(word.rlike(r"^\p{Nd}") | small.isin(NUMBER_WORDS), F.lit(NUMBER))
         .when(small.isin(UNITS), F.lit(UNIT))
         .when(word.rlike(r"^\p{Lu}\p{Ll}"), F.lit(NAME))
         .otherwise(F.xxhash64(small))
@@ -81,41 +84,45 @@ def _is_slot(code: Column) -> Column:
 
 def with_templates(texts: DataFrame, text: str) -> DataFrame:
     """Add ``_words``, ``_plain`` (the first template), and ``_joined`` with ``_places`` (the second, and where its words begin)."""
-    opens = lambda i: F.get("_words", i).startswith("^")
-    named = F.transform("_plain", lambda code, i: F.when(~_is_slot(code) & opens(i), F.lit(OPENING)).otherwise(code))
+    named = F.zip_with("_plain", "_words", lambda code, word: F.when(
+        ~_is_slot(code) & word.startswith("^"), F.lit(OPENING)).otherwise(code))
     before = lambda i: F.coalesce(F.get("_named", i - 1), F.lit(0))
-    goes_on = lambda i: F.when(F.get("_named", i) == NAME, before(i).isin(NAME, OPENING)).when(
-        F.get("_named", i) == NUMBER, (before(i) == NUMBER) & ~F.get("_words", i).rlike(r"^\p{Nd}")).otherwise(False)
-    every = F.when(F.size("_words") > 0, F.sequence(F.lit(0), F.size("_words") - 1)).otherwise(F.array().cast("array<int>"))
-    joined = F.transform("_places", lambda i: F.when(F.get("_named", i) == OPENING, F.lit(NAME)).otherwise(F.get("_named", i)))
+    goes_on = lambda code, i: _is_slot(code) & F.when(code == NAME, before(i).isin(NAME, OPENING)).when(
+        code == NUMBER, (before(i) == NUMBER) & ~F.get("_words", i).rlike(r"^\p{Nd}")).otherwise(False)
+    places = F.filter(F.transform("_named", lambda code, i: F.when(~goes_on(code, i), i)), lambda i: i.isNotNull())
+    joined = F.transform(F.filter("_named", lambda code, i: ~goes_on(code, i)),
+                         lambda code: F.when(code == OPENING, F.lit(NAME)).otherwise(code))
     return (
         texts.withColumn("_words", once(plain_words(text)))
-        .withColumn("_plain", once(F.transform("_words", template)))
+        .withColumn("_small", once(F.transform("_words", bare)))
+        .withColumn("_plain", once(F.zip_with("_words", "_small", template)))
         .withColumn("_named", once(named))
-        .withColumn("_places", once(F.filter(every, lambda i: ~goes_on(i))))
+        .withColumn("_places", once(places))
         .withColumn("_joined", once(joined)).drop("_named")
     )
 
 
-def _starts(codes: str) -> Column:
-    last = F.size(codes) - WINDOW
-    return F.when(last >= 0, F.sequence(F.lit(0), last)).otherwise(F.array().cast("array<int>"))
+def _count_windows(codes: str) -> Column:
+    return F.greatest(F.size(codes) - (WINDOW - 1), F.lit(0))
 
 
-def _windows(codes: str, joined: bool) -> Column:
-    return F.transform(_starts(codes), lambda i: F.struct(F.lit(joined).alias("joined"), i.alias("at"), F.xxhash64(
-        *[F.get(F.col(codes), i + k) for k in range(WINDOW)]).alias("window")))
+def _with_window_hashes(texts: DataFrame, codes: str, name: str, seed: int) -> DataFrame:
+    """Add the hash of each window: neighbours are hashed in pairs, then pairs of pairs, up to the whole window."""
+    found, width = texts.withColumn(name, F.col(codes)), 1
+    while width < WINDOW:
+        pair = (lambda a, b: F.xxhash64(a, b)) if 2 * width < WINDOW else (lambda a, b: F.xxhash64(a, b, F.lit(seed)))
+        found = found.withColumn(name, once(F.zip_with(name, F.slice(name, width + 1, F.size(name)), pair)))
+        width *= 2
+    return found.withColumn(name, F.slice(name, F.lit(1), _count_windows(codes)))
 
 
-def _crowded_windows() -> Column:
-    """Windows with more than ``MAX_SLOTS`` slots, by their words: they begin up to the first of so many slots and end from the last on."""
+def _crowded_starts() -> Column:
+    """Where windows with more than ``MAX_SLOTS`` slots start: they begin up to the first of so many slots and end from the last on."""
     last = F.size("_words") - WINDOW
     begin = lambda at, k: F.greatest(F.get("_slots", k + MAX_SLOTS) - WINDOW + 1, F.lit(0))
     near = F.filter(F.transform("_slots", lambda at, k: F.struct(begin(at, k).alias("a"), F.least(at, last).alias("b"))),
                     lambda p: p["a"] <= p["b"])
-    starts = F.array_distinct(F.flatten(F.transform(near, lambda p: F.sequence(p["a"], p["b"]))))
-    return F.transform(starts, lambda i: F.struct(F.lit(False).alias("joined"), i.alias("at"), F.xxhash64(
-        F.transform(F.slice("_words", i + 1, WINDOW), bare)).alias("window")))
+    return F.array_distinct(F.flatten(F.transform(near, lambda p: F.sequence(p["a"], p["b"]))))
 
 
 def template_windows(texts: DataFrame, text: str, keep: list[str], asked: bool = False) -> DataFrame:
@@ -124,12 +131,22 @@ def template_windows(texts: DataFrame, text: str, keep: list[str], asked: bool =
     Crowded windows come by their words; those of the benchmark (``asked``) by nothing else.
     """
     slots = F.filter(F.transform("_plain", lambda code, i: F.when(_is_slot(code), i)), lambda i: i.isNotNull())
-    found = with_templates(texts, text).withColumn("_slots", once(slots))
-    windows = [_windows("_plain", False), _windows("_joined", True)]
+    found = with_templates(texts, text).withColumn("_slots", once(slots)).withColumn("_crowded", once(_crowded_starts()))
+    found = _with_window_hashes(_with_window_hashes(found, "_plain", "_first", 1), "_joined", "_second", 2)
+    hashes = [F.col("_first"), F.col("_second")]
     if asked:
-        few = lambda codes: lambda w: F.size(F.filter(F.slice(codes, w["at"] + 1, WINDOW), _is_slot)) <= MAX_SLOTS
-        windows = [F.filter(w, few(codes)) for w, codes in zip(windows, ("_plain", "_joined"))]
-    return found.select(*keep, F.explode(F.concat(*windows, _crowded_windows())).alias("w")).select(*keep, "w.*")
+        few = lambda codes: lambda h, at: F.when(
+            F.size(F.filter(F.slice(codes, at + 1, WINDOW), _is_slot)) <= MAX_SLOTS, h)
+        hashes = [F.transform(h, few(codes)) for h, codes in zip(hashes, ("_plain", "_joined"))]
+    by_words = F.transform("_crowded", lambda at: F.xxhash64(F.slice("_small", at + 1, WINDOW)))
+    # Only hashes become rows; what else a row needs follows from its position, for the few that match.
+    every = found.select(
+        *keep, "_crowded", _count_windows("_plain").alias("_n_first"), _count_windows("_joined").alias("_n_second"),
+        once(F.concat(*hashes, by_words)).alias("_hashes"))
+    second, rest = F.col("_n") - F.col("_n_first"), F.col("_n") - F.col("_n_first") - F.col("_n_second")
+    return every.select("*", F.posexplode("_hashes").alias("_n", "window")).where("window is not null").select(
+        *keep, ((second >= 0) & (rest < 0)).alias("joined"),
+        F.when(second < 0, F.col("_n")).when(rest < 0, second).otherwise(F.get("_crowded", rest)).alias("at"), "window")
 
 
 def _tokens(joined: str) -> Column:
@@ -152,10 +169,10 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id"
     """
     items = benchmark.select(F.col(item).alias("_item"), F.col(item_text).alias("_asked")).where(
         "_asked is not null").distinct()
-    asked = template_windows(items, "_asked", ["_item"], asked=True).withColumnRenamed("at", "_asked_at")
+    asked = template_windows(items, "_asked", ["_item"], asked=True).select("_item", F.col("at").alias("_asked_at"), "window")
     asked = F.broadcast(asked) if asked.count() <= BROADCAST_WINDOWS else asked
     slim = keyed(docs.select(key, text), key, text)
-    joined = template_windows(slim, text, ["_id", "_hash"]).join(asked, ["joined", "window"])
+    joined = template_windows(slim, text, ["_id", "_hash"]).join(asked, "window")
     aligned = joined.groupBy("_id", "_hash", "_item", "joined", (F.col("at") - F.col("_asked_at")).alias("shift")).agg(
         F.min("_asked_at").alias("start"), F.max("_asked_at").alias("end"),
         F.count_distinct("_asked_at").alias("n"))

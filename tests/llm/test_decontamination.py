@@ -1,5 +1,7 @@
 """Benchmark questions in documents: copied, with other values, and with muddled ones."""
 
+import re
+
 import pytest
 
 from stockmart.llm.decontamination import benchmark_matches, remove_contaminated
@@ -70,3 +72,9 @@ def test_finds_copies_with_marked_many_or_equal_values(spark, asked, text):
 
 def test_other_series_are_no_copies(spark):
     assert not found_in(spark, SERIES, "Find the next number: " + ", ".join(str(2**i) for i in range(1, 21)))
+
+
+def test_windows_are_joined_by_one_number(spark, benchmark, capsys):
+    docs = spark.createDataFrame([(1, ASKED)], "doc_id long, text string")
+    benchmark_matches(docs, benchmark).explain()
+    assert re.search(r"BroadcastHashJoin \[window#\d+L\], \[window#\d+L\]", capsys.readouterr().out)
