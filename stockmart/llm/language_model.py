@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockmart.llm.packing import back_to_batches, each_batch, numbered, pack, unpack
+from stockmart.llm.packing import back_to_batches, each_batch, each_row, numbered, pack, unpack
 from stockmart.llm.text import ascii_lower, word_hashes, words
 from stockmart.session import checkpoint_dir
 
@@ -47,7 +47,7 @@ class Restaurants:
 
 
 def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """Tokens, their contexts, their document's place in the batch, and the documents' ids and keys."""
+    """Tokens in order, their contexts, their document's place in the batch, and the documents' ids and keys."""
     for batch in batches:
         found = batch.column("words")
         values, ends = found.flatten().to_numpy(zero_copy_only=False).view(np.uint64), found.offsets.to_numpy()
@@ -55,14 +55,22 @@ def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray,
         ids, row = np.stack([batch.column(c).to_numpy(zero_copy_only=False) for c in ("id", "key")]), 0
         while row < len(found):
             until = max(row + 1, int(np.searchsorted(ends, ends[row] + BATCH_WORDS, side="right")) - 1)
-            tokens = np.insert(values[ends[row] : ends[until]], ends[row + 1 : until + 1] - ends[row], END)
-            before = np.concatenate([[END], tokens[:-1]])
-            mixed = (before ^ (before >> np.uint64(32))) * np.uint64(0x9E3779B97F4A7C15)
-            document = np.repeat(np.arange(until - row), np.diff(ends[row : until + 1]) + 1)
-            yield tokens, (mixed >> np.uint64(52)).astype(np.int64) % CONTEXTS, document, ids[:, row:until]
+            yield *_in_order(values[ends[row] : ends[until]], ends[row : until + 1] - ends[row]), ids[:, row:until]
             row = until
 
 
+def _in_order(values: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The tokens of texts that end at ``ends``, sorted, each with its context and its text's place."""
+    tokens = np.insert(values, ends[1:], END)
+    before = np.concatenate([[END], tokens[:-1]])
+    before ^= before >> np.uint64(32)
+    before *= np.uint64(0x9E3779B97F4A7C15)
+    contexts = ((before >> np.uint64(52)) % np.uint64(CONTEXTS)).astype(np.uint16)
+    document = np.repeat(np.arange(len(ends) - 1, dtype=np.int32), np.diff(ends) + 1)
+    order = np.argsort(tokens, kind="stable")
+    return tokens[order], contexts[order], document[order]
+
+
 def _part(group: int, kind: int, tokens: np.ndarray, contexts: np.ndarray, others: np.ndarray,
           ids: np.ndarray, batch: int = 0) -> pa.RecordBatch:
     """Entries sorted by token: each token once, its number of entries, and the entries."""
@@ -77,10 +85,9 @@ def _part(group: int, kind: int, tokens: np.ndarray, contexts: np.ndarray, other
 
 def _by_group(tokens: np.ndarray, groups: int) -> Iterator[tuple[int, np.ndarray]]:
     """Of each group with tokens: its number and where they are."""
-    group = (tokens % np.uint64(groups)).astype(np.int64)
-    order = np.argsort(group, kind="stable")
-    found, begin = np.unique(group[order], return_index=True)
-    yield from zip(found.tolist(), np.split(order, begin[1:]))
+    group = (tokens % np.uint64(groups)).astype(np.min_scalar_type(groups))
+    parts = np.split(np.argsort(group, kind="stable"), np.cumsum(np.bincount(group))[:-1])
+    yield from ((g, part) for g, part in enumerate(parts) if len(part))
 
 
 def _counted(tokens: np.ndarray, contexts: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -95,24 +102,28 @@ def customers(hashed: DataFrame, groups: int) -> DataFrame:
     """One row for each group of words: how often each follows each context in the texts."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tokens, contexts, _, _ in _documents(batches):
-            found = _counted(tokens, contexts, np.ones(len(tokens), np.int64))
+            found = _counted(tokens, contexts, np.ones(len(tokens), np.int32))
             for g, part in _by_group(found[0], groups):
                 yield _part(g, 0, *(x[part] for x in found), np.empty(0, np.int64))
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[int, list] = {}
-        for batch in batches:
-            for row in batch.to_pylist():
-                held.setdefault(row["group"], []).append(_entries(row))
+        for row in each_row(batches):
+            parts = held.setdefault(row["group"], [])
+            parts.append(_entries(row))
+            # Pairs repeat from part to part, so sums take less room than the parts.
+            if sum(len(p[0]) for p in parts[1:]) > len(parts[0][0]):
+                parts[:] = [_counted(*map(np.concatenate, zip(*parts)))]
         for g, parts in held.items():
             yield _part(g, 0, *_counted(*map(np.concatenate, zip(*parts))), np.empty(0, np.int64))
 
-    return hashed.mapInArrow(count, PART).repartition(groups, "group").mapInArrow(add, PART)
+    # One group a partition: a hash of the number would bring several to one task, which holds them in memory.
+    return hashed.mapInArrow(count, PART).repartitionById(groups, "group").mapInArrow(add, PART)
 
 
 def _entries(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return (np.repeat(np.frombuffer(row["words"], np.uint64), unpack(row["sizes"])),
-            np.frombuffer(row["contexts"], np.uint16).astype(np.int64), unpack(row["others"]))
+            np.frombuffer(row["contexts"], np.uint16), unpack(row["others"]))
 
 
 def seat(customers: np.ndarray, weight: np.ndarray, discount: float, rng: np.random.Generator) -> np.ndarray:
@@ -147,7 +158,7 @@ class Group:
     def __init__(self, row: dict, totals: dict, rates: Restaurants) -> None:
         self.words = np.frombuffer(row["words"], np.uint64)
         self.word = np.repeat(np.arange(len(self.words)), unpack(row["sizes"]))
-        self.context = np.frombuffer(row["contexts"], np.uint16).astype(np.int64)
+        self.context = np.frombuffer(row["contexts"], np.uint16)
         self.count = unpack(row["others"])
         self.total = np.bincount(self.word, self.count, len(self.words))
         self.totals, self.rates, self.seed = totals, rates, row["group"]
@@ -208,8 +219,6 @@ def scores(hashed: DataFrame, model: DataFrame, totals: dict, groups: int, rates
     """For each row (id, key, words): tokens, known tokens, and the two log10 probabilities."""
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, (tokens, contexts, document, ids) in numbered(_documents(batches)):
-            order = np.lexsort((document, tokens))
-            tokens, contexts, document = tokens[order], contexts[order], document[order]
             for g, part in _by_group(tokens, groups):
                 present, place = np.unique(document[part], return_inverse=True)
                 yield _part(g, 1, tokens[part], contexts[part], place, ids[:, present].ravel(), number)
@@ -217,12 +226,13 @@ def scores(hashed: DataFrame, model: DataFrame, totals: dict, groups: int, rates
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         n, v, r = totals["tokens"], totals["words"], rates
         held, known = None, None
-        for row in (row for batch in batches for row in batch.to_pylist()):
+        for row in each_row(batches):
             if held != row["group"]:
                 held = row["group"]
                 empty = {"group": held, "words": b"", "sizes": b"", "contexts": b"", "others": b""}
                 group = Group(row if row["kind"] == 0 else empty, totals, rates)
-                seatings, known = list(group.seatings()), group.word * CONTEXTS + group.context
+                seatings = [tuple(x.astype(np.int32) for x in found) for found in group.seatings()]
+                known = group.word * CONTEXTS + group.context
             if row["kind"] == 0:
                 continue
             own, sizes = np.frombuffer(row["words"], np.uint64), unpack(row["sizes"])
@@ -238,8 +248,8 @@ def scores(hashed: DataFrame, model: DataFrame, totals: dict, groups: int, rates
             chance = np.zeros(len(word))
             for (tables, customers, parent), total in zip(seatings, totals["samples"]):
                 base = (r.parent_strength + r.parent_discount * total[-1]) / (v + 1)
-                share = (pick(customers - r.parent_discount * parent, seen, word) + base) / (r.parent_strength + total[-2])
-                own_tables = pick(group.count - r.discount * tables, both, pair)
+                share = (pick(customers, seen, word) - r.parent_discount * pick(parent, seen, word) + base) / (r.parent_strength + total[-2])
+                own_tables = pick(group.count, both, pair) - r.discount * pick(tables, both, pair)
                 chance += (own_tables + (r.strength + r.discount * total[context]) * share) / (
                     r.strength + totals["customers"][context])
             count = pick(group.total, seen, word)
@@ -261,7 +271,7 @@ def scores(hashed: DataFrame, model: DataFrame, totals: dict, groups: int, rates
                 "n_known": pa.array(known.astype(np.int64)), "base_score": pa.array(base), "score": pa.array(score)})
 
     # Each group answers a batch with one row for all its documents; the batch then adds up the answers.
-    dealt = hashed.mapInArrow(deal, PART).union(model).repartition(groups, "group").sortWithinPartitions("group", "kind")
+    dealt = hashed.mapInArrow(deal, PART).union(model).repartitionById(groups, "group").sortWithinPartitions("group", "kind")
     answers = dealt.mapInArrow(look_up, "batch long, ids binary, sums binary")
     return back_to_batches(answers).mapInArrow(
         gathered, "id long, key long, n_tokens long, n_known long, base_score double, score double")

@@ -35,6 +35,13 @@ def back_to_batches(answers: DataFrame) -> DataFrame:
     return answers.repartition("batch").sortWithinPartitions("batch")
 
 
+def each_row(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """One row after the other, so that long binary values are not copied for all rows at once."""
+    for batch in batches:
+        for at in range(batch.num_rows):
+            yield batch.slice(at, 1).to_pylist()[0]
+
+
 def each_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[list[dict]]:
     """The rows of one ``batch`` after the other, where they stand together."""
     rows = (row for batch in batches for row in batch.to_pylist())

@@ -64,6 +64,13 @@ def test_probabilities_sum_to_one(spark, rows):
         assert every == pytest.approx(np.ones(CONTEXTS))
 
 
+def test_a_task_holds_one_group_of_words(spark, rows):
+    docs = spark.createDataFrame(rows, "key long, text string").na.fill(0).selectExpr(
+        "key as id", "key", "transform(filter(split(text, ' '), w -> w != ''), w -> xxhash64(w)) as words")
+    held = customers(docs, 12).select("group", F.spark_partition_id().alias("task")).collect()
+    assert len({r.group for r in held}) == len({r.task for r in held}) == len(held) == 12
+
+
 def test_seating_long_queues_equals_seating_one_by_one():
     rng, weight, discount, n = np.random.default_rng(1), 3.0, 0.5, 400
     fast = seat(np.full(4000, n), np.full(4000, weight), discount, rng).mean()
